@@ -33,8 +33,12 @@ def _matches(v: Column, expected: Any) -> Column:
 
 def json_contains(doc: str | Column, fragment: Mapping[str, Any] | str) -> Column:
     """True when the JSON object ``doc`` holds every pair of the flat ``fragment``."""
+    return map_contains(payload_variant_map(doc), fragment)
+
+
+def map_contains(m: Column, fragment: Mapping[str, Any] | str) -> Column:
+    """True when a typed payload map holds every pair of the flat ``fragment``."""
     frag = json.loads(fragment) if isinstance(fragment, str) else dict(fragment)
-    m = payload_variant_map(doc)
     cond = m.isNotNull()
     for k, expected in frag.items():
         v = F.try_element_at(m, F.lit(k))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,6 @@ EXPECTED_KEYS: dict[int, list[str]] = {
 }
 COMMON_KEYS = ["bateria"]
 
-NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def _col(c: str | Column) -> Column:
@@ -54,31 +53,46 @@ def payload_value(payload: str | Column, key: str) -> Column:
     return payload_values(payload, [key])[key]
 
 
-def _last_wins(entries: Column) -> Column:
-    """Drop every map entry whose key appears again later in the object."""
-    return F.filter(
+def _last_wins(m: Column) -> Column:
+    """``m`` without earlier copies of repeated keys; ``m`` itself when no key repeats.
+
+    ``m`` should be a column reference: the lambda re-reads it per element.
+    """
+    keys = F.map_keys(m)
+    entries = F.map_entries(m)
+    dedup = F.map_from_entries(F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
             lambda later: later["key"] == e["key"],
         ),
-    )
+    ))
+    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), m).otherwise(dedup)
 
 
-def payload_text_map(payload: str | Column) -> Column:
-    """``map<string,string>`` of the payload; null when it is not a JSON object.
+def with_payload_map(df: DataFrame, name: str = "_p", src: str = "valores_medidos",
+                     typed: bool = False) -> DataFrame:
+    """Add the payload as a map, parsed once per row; repeated keys keep the last value.
 
-    Numbers keep their text, strings their content; repeated keys keep the
-    last value.
+    ``typed`` gives ``map<string,variant>`` (JSON types kept), otherwise
+    ``map<string,string>`` (numbers keep their text, strings their content).
+    A payload that is not a JSON object gives null.
     """
-    entries = F.map_entries(F.from_json(_col(payload), _TEXT_MAP))
-    return F.map_from_entries(_last_wins(entries))
+    raw = f"{name}_raw"
+    schema = _VARIANT_MAP if typed else _TEXT_MAP
+    return (df.withColumn(raw, F.from_json(F.col(src), schema))
+            .withColumn(name, _last_wins(F.col(raw)))
+            .drop(raw))
+
+
+def payload_text_map(payload: str | Column) -> Column:
+    """Column form of the text map, for small tables (parses inside the expression)."""
+    return _last_wins(F.from_json(_col(payload), _TEXT_MAP))
 
 
 def payload_variant_map(payload: str | Column) -> Column:
-    """``map<string,variant>`` of the payload, keeping each value's JSON type."""
-    entries = F.map_entries(F.from_json(_col(payload), _VARIANT_MAP))
-    return F.map_from_entries(_last_wins(entries))
+    """Column form of the typed map, for small tables such as the change log."""
+    return _last_wins(F.from_json(_col(payload), _VARIANT_MAP))
 
 
 def counted_value(text_map: Column, key: str | Column) -> Column:
@@ -102,6 +116,5 @@ def is_json_object(payload: str | Column) -> Column:
 
 
 def variant_is_number(v: Column) -> Column:
-    """True when a variant holds a JSON number."""
-    kind = F.schema_of_variant(v)
-    return kind.isin(NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
+    """True when a variant holds a JSON number (its JSON text starts with a digit or '-')."""
+    return F.substring(F.to_json(v), 1, 1).isin(list("-0123456789"))

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surco.functions.payload import counted_value, payload_text_map
+from surco.functions.payload import counted_value, with_payload_map
 from surco.functions.timeutil import between, since
 from surco.operators.readings import distinct_readings
 from surco.operators.temporal import locate
@@ -47,8 +47,8 @@ def evaluate_readings(readings: DataFrame, devices: DataFrame, rules: DataFrame)
     """Alarm events of already deduplicated readings against the enabled rules."""
     enabled = rules.where(F.col("habilitada")).select(
         "id_regla", "id_tipo", "clave_json", "umbral_inferior", "umbral_superior")
-    r = readings.select("id_medicion", "id_dispositivo", "fecha_hora",
-                        payload_text_map("valores_medidos").alias("_p"))
+    r = with_payload_map(readings.select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"),
+                         "_p").drop("valores_medidos")
     typed = _with_rule_keys(r.join(devices.select("id_dispositivo", "id_tipo"), "id_dispositivo"))
     bound = _rules_on(enabled, typed)
     valued = bound.withColumn("valor_detectado", counted_value(F.col("_p"), F.col("clave_json")))

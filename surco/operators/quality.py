@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surco.functions.payload import COMMON_KEYS, EXPECTED_KEYS, payload_variant_map, variant_is_number
+from surco.functions.payload import COMMON_KEYS, EXPECTED_KEYS, variant_is_number, with_payload_map
 from surco.operators.temporal import current_rows
 from surco.sources.tables import Tables
 
@@ -255,28 +255,44 @@ def check_catalog(t: Tables) -> DataFrame:
               F.concat(F.lit("id_tipo="), F.col("id_tipo").cast("string")))
 
 
+def _tagged(keys: Column, regla: Column | None, values: Column | None) -> Column:
+    """array<struct<k, r, v>> zipping keys with a rule name (or null) and values (or null)."""
+    n = F.size(keys)
+    r = F.array_repeat(regla, n) if regla is not None else F.array_repeat(F.lit(None).cast("string"), n)
+    v = values if values is not None else F.array_repeat(F.lit(None).cast("variant"), n)
+    return F.arrays_zip(keys, r, v).cast("array<struct<k:string,r:string,v:variant>>")
+
+
 def check_payloads(t: Tables) -> DataFrame:
-    """Unknown, missing, repeated, non-numeric keys and non-JSON payloads per reading."""
+    """Unknown, missing, repeated, non-numeric keys and non-JSON payloads per reading.
+
+    Each reading's problems are one array built without per-element lambdas
+    (only readings that repeat a key search for the repeats), exploded once.
+    """
     expected = F.create_map(*[x for tipo, keys in EXPECTED_KEYS.items()
                               for x in (F.lit(tipo), F.array(*[F.lit(k) for k in keys + COMMON_KEYS]))])
     m = t.medicion.join(t.dispositivo.select("id_dispositivo", "id_tipo"), "id_dispositivo")
     m = m.select("id_medicion", F.col("valores_medidos").alias("_j"),
-                 F.try_element_at(expected, F.col("id_tipo")).alias("_exp"))
-    m = m.select("id_medicion", "_exp", payload_variant_map("_j").alias("_m"),
+                 F.coalesce(F.try_element_at(expected, F.col("id_tipo")),
+                            F.array().cast("array<string>")).alias("_exp"))
+    m = with_payload_map(m, "_m", "_j", typed=True)
+    m = m.select("id_medicion", "_exp", "_m",
                  F.coalesce(F.json_object_keys("_j"), F.array().cast("array<string>")).alias("_keys"))
-    exp = F.coalesce(F.col("_exp"), F.array().cast("array<string>"))
+    exp, keys = F.col("_exp"), F.col("_keys")
     present = F.map_keys("_m")
-    tag = lambda regla, arr: F.transform(arr, lambda k: F.struct(F.lit(regla).alias("r"), k.alias("d")))
-    repeated = F.array_distinct(F.filter(F.col("_keys"), lambda k: F.size(F.filter(F.col("_keys"), lambda x: x == k)) > 1))
-    not_number = F.filter(F.array_intersect(present, exp),
-                          lambda k: ~variant_is_number(F.element_at(F.col("_m"), k)))
-    problems = F.when(F.col("_m").isNull(), F.array(F.struct(F.lit("payload_not_json").alias("r"), F.lit("").alias("d")))).otherwise(
-        F.concat(tag("payload_unknown_key", F.array_except(present, exp)),
-                 tag("payload_missing_key", F.array_except(exp, present)),
-                 tag("payload_repeated_key", repeated),
-                 tag("payload_not_number", not_number)))
-    rows = m.select("id_medicion", F.explode(problems).alias("_p"))
-    return _v(rows, F.col("_p.r"), "medicion", F.col("id_medicion"), F.col("_p.d"))
+    repeated = F.when(F.size(keys) == F.size(F.array_distinct(keys)), F.array().cast("array<string>")).otherwise(
+        F.array_distinct(F.filter(keys, lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)))
+    problems = F.when(F.col("_m").isNull(), _tagged(F.array(F.lit("")), F.lit("payload_not_json"), None)).otherwise(
+        F.concat(_tagged(present, None, F.map_values("_m")),
+                 _tagged(F.array_except(exp, present), F.lit("payload_missing_key"), None),
+                 _tagged(repeated, F.lit("payload_repeated_key"), None)))
+    rows = m.select("id_medicion", "_exp", F.explode(problems).alias("_p"))
+    # A present key is unknown for the type, or else must hold a JSON number.
+    regla = F.coalesce(F.col("_p.r"),
+                       F.when(~F.array_contains(exp, F.col("_p.k")), F.lit("payload_unknown_key"))
+                        .when(~variant_is_number(F.col("_p.v")), F.lit("payload_not_number")))
+    rows = rows.select("id_medicion", regla.alias("_r"), F.col("_p.k").alias("_d")).where(F.col("_r").isNotNull())
+    return _v(rows, F.col("_r"), "medicion", F.col("id_medicion"), F.col("_d"))
 
 
 def find_plaintext_secrets(t: Tables) -> DataFrame:

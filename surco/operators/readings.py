@@ -53,6 +53,8 @@ def dedupe_readings(medicion: DataFrame) -> DataFrame:
 
 def json_contains_search(medicion: DataFrame, fragment: str = '{"caudal": 0.0}') -> DataFrame:
     """Stored readings (repeats included) whose payload contains every pair of ``fragment``."""
-    from surco.functions.jsonops import json_contains
-    return (medicion.where(json_contains("valores_medidos", fragment))
-            .select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"))
+    from surco.functions.jsonops import map_contains
+    from surco.functions.payload import with_payload_map
+    m = with_payload_map(medicion.select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"),
+                         "_m", typed=True)
+    return m.where(map_contains(F.col("_m"), fragment)).drop("_m")

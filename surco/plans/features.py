@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surco.functions.payload import VALUE, payload_text_map, payload_value, payload_values
+from surco.functions.payload import VALUE, payload_value, payload_values, with_payload_map
 from surco.functions.timeutil import MICROS_PER_HOUR, day
 from surco.operators.readings import distinct_readings
 from surco.operators.sequences import time_chunk, with_running_sum, with_trailing_mean
@@ -60,7 +60,7 @@ def degree_days(t: Tables, base: float = 10) -> DataFrame:
 def depth_profile(t: Tables) -> DataFrame:
     """One row per reading and depth level of ``humedad_n<level>`` payload keys."""
     r = distinct_readings(t.medicion)
-    m = r.select("id_medicion", "id_dispositivo", "fecha_hora", payload_text_map("valores_medidos").alias("_m"))
+    m = with_payload_map(r.select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"), "_m")
     levels = F.filter(F.map_entries("_m"), lambda e: e["key"].rlike(r"^humedad_n[1-9][0-9]*$"))
     e = m.select("id_medicion", "id_dispositivo", "fecha_hora", F.explode(levels).alias("_e"))
     return (e.select("id_medicion", "id_dispositivo", "fecha_hora",

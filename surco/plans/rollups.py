@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surco.functions.payload import counted_entries, payload_text_map
+from surco.functions.payload import counted_entries, with_payload_map
 from surco.functions.timeutil import instant, ts_lit
 from surco.operators.readings import distinct_readings
 from surco.sources.store import TableStore
@@ -30,8 +30,9 @@ def rollup(readings: DataFrame, grain: str = "hour") -> DataFrame:
     rows, so the shuffle carries one row per (device, bucket, key) per task.
     """
     unit = GRAINS[grain]
-    e = readings.select("id_dispositivo", F.date_trunc(unit, "fecha_hora").alias("bucket"),
-                        F.explode(counted_entries(payload_text_map("valores_medidos"))).alias("_e"))
+    m = with_payload_map(readings.select("id_dispositivo", "fecha_hora", "valores_medidos"), "_m")
+    e = m.select("id_dispositivo", F.date_trunc(unit, "fecha_hora").alias("bucket"),
+                 F.explode(counted_entries(F.col("_m"))).alias("_e"))
     return (e.groupBy("id_dispositivo", "bucket", F.col("_e.clave").alias("clave"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.col("_e.valor")).cast("decimal(38,6)").alias("suma"),

@@ -25,8 +25,21 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @staticmethod
+    def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+        """Range-partition on the partition columns so each task writes few folders.
+
+        Hash partitioning would make every task write a file into every
+        folder; range partitioning keeps a folder's rows in neighbouring tasks
+        while still splitting a large folder over several of them.
+        """
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(n, *partition_by)
+
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
+        if partition_by:
+            df = self._clustered(df, partition_by)
         w = df.write.mode(mode).format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -38,7 +51,7 @@ class TableStore:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-        (df.write.mode("overwrite").format("parquet")
+        (self._clustered(df, partition_by).write.mode("overwrite").format("parquet")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).save(self.path(name)))
         return self.read(name)
