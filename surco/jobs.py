@@ -123,6 +123,8 @@ def scope_devices(spark, folder): return tenancy.scope_devices(tables(spark, fol
 def scope_readings(spark, folder): return tenancy.scope_readings(tables(spark, folder))
 def scope_alarm_events(spark, folder): return tenancy.scope_alarm_events(tables(spark, folder))
 def project_for_role(spark, folder): return tenancy.project_for_role(tables(spark, folder))
+def scoped_recent_readings(spark, folder): return tenancy.scoped_recent_readings(tables(spark, folder))
+def daily_field_profiles(spark, folder): return features.daily_field_profiles(tables(spark, folder))
 
 
 def split_writes_by_scope(spark, folder):

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import counted_value, with_payload_map
-from surco.functions.timeutil import between, since
-from surco.operators.readings import distinct_readings
+from surco.functions.timeutil import instant
+from surco.operators.readings import distinct_readings, in_time_range
 from surco.operators.temporal import locate
 from surco.sources.tables import Tables
 
@@ -56,15 +56,19 @@ def evaluate_readings(readings: DataFrame, devices: DataFrame, rules: DataFrame)
             .select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado"))
 
 
-def evaluate_alarms(t: Tables, where: Column | None = None) -> DataFrame:
-    """One event per distinct reading and enabled bound rule whose threshold it breaks."""
-    return evaluate_readings(distinct_readings(t.medicion, where), t.dispositivo, t.regla_alarma)
+def evaluate_alarms(t: Tables, start=None, end=None) -> DataFrame:
+    """One event per distinct reading and enabled bound rule whose threshold it breaks.
+
+    Optional ``[start, end)`` bounds are applied at the scan, before the dedupe.
+    """
+    readings = distinct_readings(in_time_range(t.medicion, start, end))
+    return evaluate_readings(readings, t.dispositivo, t.regla_alarma)
 
 
 def alarms_in_period(t: Tables, start: str | datetime = "2025-11-23T00:00:00Z",
                      end: str | datetime = "2025-11-30T00:00:00Z") -> DataFrame:
     """Alarm events in ``[start, end)`` with their rule."""
-    ev = evaluate_alarms(t, between("fecha_hora", start, end))
+    ev = evaluate_alarms(t, start, end)
     rules = t.regla_alarma.select("id_regla", "descripcion", "clave_json", "umbral_inferior", "umbral_superior")
     return ev.join(F.broadcast(rules), "id_regla").select(
         "id_medicion", "id_regla", "descripcion", "clave_json", "umbral_inferior", "umbral_superior",
@@ -73,7 +77,7 @@ def alarms_in_period(t: Tables, start: str | datetime = "2025-11-23T00:00:00Z",
 
 def alarm_counts_by_rule(t: Tables, as_of: str | datetime = AS_OF, days: int = 30) -> DataFrame:
     """Events per rule over the trailing days, most first."""
-    ev = evaluate_alarms(t, since("fecha_hora", as_of, timedelta(days=days)))
+    ev = evaluate_alarms(t, instant(as_of) - timedelta(days=days))
     counts = ev.groupBy("id_regla").agg(F.count(F.lit(1)).alias("total_eventos"))
     return (counts.join(F.broadcast(t.regla_alarma.select("id_regla", "descripcion")), "id_regla")
             .select("id_regla", "descripcion", "total_eventos")
@@ -86,7 +90,7 @@ def alarms_by_plot(t: Tables, as_of: str | datetime = AS_OF, days: int = 30) ->
     An event placed in several plots counts in each; events with no plot are
     grouped under a null plot.
     """
-    ev = evaluate_alarms(t, since("fecha_hora", as_of, timedelta(days=days)))
+    ev = evaluate_alarms(t, instant(as_of) - timedelta(days=days))
     placed = locate(ev, t)
     return (placed.groupBy("id_lote", "id_regla")
             .agg(F.count_distinct("id_medicion").alias("eventos"),

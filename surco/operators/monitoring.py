@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import payload_value
-from surco.functions.timeutil import between, micros_between, ts_lit
-from surco.operators.readings import distinct_readings
+from surco.functions.timeutil import micros_between, ts_lit
+from surco.operators.readings import distinct_readings, in_time_range
 from surco.operators.sequences import time_chunk, with_previous
 from surco.operators.temporal import current_device_field, in_period
 from surco.sources.tables import Tables
@@ -76,10 +76,10 @@ def variable_history(t: Tables, key: str = "humedad_suelo", devices: list[int] |
                      start: str | datetime = "2025-11-01T00:00:00Z",
                      end: str | datetime = "2025-11-08T00:00:00Z") -> DataFrame:
     """One payload variable for chosen devices over ``[start, end)``."""
-    cond = between("fecha_hora", start, end)
+    m = in_time_range(t.medicion, start, end)
     if devices is not None:
-        cond = cond & F.col("id_dispositivo").isin([int(x) for x in devices])
-    r = distinct_readings(t.medicion, cond)
+        m = m.where(F.col("id_dispositivo").isin([int(x) for x in devices]))
+    r = distinct_readings(m)
     return (r.select("id_dispositivo", "fecha_hora", "id_medicion",
                      payload_value("valores_medidos", key).alias("valor"))
             .where(F.col("valor").isNotNull()))

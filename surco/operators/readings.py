@@ -58,3 +58,24 @@ def json_contains_search(medicion: DataFrame, fragment: str = '{"caudal": 0.0}')
     m = with_payload_map(medicion.select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"),
                          "_m", typed=True)
     return m.where(map_contains(F.col("_m"), fragment)).drop("_m")
+
+
+def in_time_range(df: DataFrame, start=None, end=None, ts: str = "fecha_hora", day: str = "fecha") -> DataFrame:
+    """Rows with ``start <= ts < end`` (either bound optional).
+
+    On a day-partitioned table (a ``fecha`` column) the bounds are repeated
+    on the day, since a timestamp predicate alone prunes no partition.
+    """
+    from datetime import timedelta
+
+    from surco.functions.timeutil import instant, ts_lit
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(ts) >= ts_lit(start))
+        if day in df.columns:
+            cond = cond & (F.col(day) >= F.lit(instant(start).date()))
+    if end is not None:
+        cond = cond & (F.col(ts) < ts_lit(end))
+        if day in df.columns:
+            cond = cond & (F.col(day) <= F.lit((instant(end) - timedelta(microseconds=1)).date()))
+    return df.where(cond)

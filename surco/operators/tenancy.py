@@ -191,3 +191,17 @@ def extract_for_role(df: DataFrame, table: str, role: str) -> DataFrame:
     if not allowed:
         raise PermissionError(f"role {role} may not read {table}")
     return df.select(*allowed)
+
+
+def scoped_recent_readings(t: Tables, user=DEFAULT_OPERATOR, as_of="2025-11-30T00:00:00Z", days: int = 7) -> DataFrame:
+    """Readings of the last ``days`` the principal may see, counted per visible device.
+
+    The row filter is resolved once (visible devices, a small semi-join side)
+    rather than tested per reading.
+    """
+    from datetime import timedelta
+    from surco.functions.timeutil import since
+    vis = visible_devices(t, user).select("id_dispositivo")
+    recent = t.medicion.where(since("fecha_hora", as_of, timedelta(days=days)))
+    return (recent.join(vis, "id_dispositivo", "left_semi")
+            .groupBy("id_dispositivo").agg(F.count(F.lit(1)).alias("lecturas")))

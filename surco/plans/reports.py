@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import payload_values
-from surco.functions.timeutil import since, ts_lit
-from surco.operators.readings import distinct_readings
+from surco.functions.timeutil import instant, ts_lit
+from surco.operators.readings import distinct_readings, in_time_range
 from surco.operators.temporal import current_rows, located_readings
 from surco.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def _current_sector_devices(t: Tables) -> DataFrame:
 
 def _recent_device_sums(t: Tables, as_of, span: timedelta, keys: list[str]) -> DataFrame:
     """Per device: readings in the trailing span and sum/count of each key's values."""
-    r = distinct_readings(t.medicion, since("fecha_hora", as_of, span))
+    r = distinct_readings(in_time_range(t.medicion, instant(as_of) - span))
     vals = r.select("id_dispositivo", payload_values("valores_medidos", keys).alias("v"))
     aggs = [F.count(F.lit(1)).alias("n_lecturas")]
     for k in keys:
