@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surco.functions.payload import COMMON_KEYS, EXPECTED_KEYS, variant_is_number, with_payload_map
 from surco.operators.temporal import current_rows
@@ -70,7 +71,11 @@ def _dupes(df: DataFrame, tabla: str, keys: list[Column], names: list[str]) -> D
     g = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     kc = [f"_k{i}" for i in range(len(keys))]
     counts = g.groupBy(*kc).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    clave = F.concat_ws("|", *[F.col(c).cast("string") for c in kc])
+    def text(c: str) -> Column:
+        if isinstance(g.schema[c].dataType, T.TimestampType):
+            return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.col(c).cast("string")
+    clave = F.concat_ws("|", *[text(c) for c in kc])
     det = F.concat(F.lit(",".join(names) + ":"), F.col("_n").cast("string"))
     return _v(counts, "unique", tabla, clave, det)
 

@@ -1,0 +1,6 @@
+SELECT 'campo' AS tabla, id_campo AS id,
+       CASE WHEN id_campo IN (SELECT id_campo FROM lote WHERE id_campo IS NOT NULL)
+              OR id_campo IN (SELECT id_campo FROM pivote WHERE id_campo IS NOT NULL)
+              OR id_campo IN (SELECT id_campo FROM instalacion_dispositivo WHERE id_campo IS NOT NULL)
+            THEN 'refused' ELSE 'deleted' END AS resultado
+FROM (SELECT DISTINCT id_campo FROM campo)
