@@ -94,8 +94,13 @@ def placed_installations(t: Tables) -> DataFrame:
 
 
 def locate(readings: DataFrame, t: Tables) -> DataFrame:
-    """Readings joined to the placement in force when each was taken (left join)."""
-    placed = placed_installations(t).drop("id_instalacion")
+    """Readings joined to the placement in force when each was taken (left join).
+
+    Placements have one row per installation, so the installation count
+    decides whether they are broadcast.
+    """
+    from surco.operators.sizing import broadcast_if_bounded
+    placed = broadcast_if_bounded(placed_installations(t).drop("id_instalacion"), t.instalacion_dispositivo)
     r = readings.alias("_r")
     p = placed.alias("_p")
     cond = (F.col("_r.id_dispositivo") == F.col("_p.id_dispositivo")) & in_period(

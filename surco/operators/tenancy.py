@@ -111,9 +111,15 @@ def scope_devices(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
         _tag(inst, "instalacion_dispositivo", "id_instalacion"))
 
 
+def _visible_ids(t: Tables, user) -> DataFrame:
+    """Visible device ids, broadcast when the device table is small enough."""
+    from surco.operators.sizing import broadcast_if_bounded
+    return broadcast_if_bounded(visible_devices(t, user).select("id_dispositivo"), t.dispositivo, 16)
+
+
 def scope_readings(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
     """Every stored reading (past included) of the visible devices."""
-    vis = visible_devices(t, user).select("id_dispositivo")
+    vis = _visible_ids(t, user)
     m = t.medicion
     return m.join(vis, "id_dispositivo", "left_semi").select(*m.columns)
 
@@ -201,7 +207,7 @@ def scoped_recent_readings(t: Tables, user=DEFAULT_OPERATOR, as_of="2025-11-30T0
     """
     from datetime import timedelta
     from surco.functions.timeutil import since
-    vis = visible_devices(t, user).select("id_dispositivo")
+    vis = _visible_ids(t, user)
     recent = t.medicion.where(since("fecha_hora", as_of, timedelta(days=days)))
     return (recent.join(vis, "id_dispositivo", "left_semi")
             .groupBy("id_dispositivo").agg(F.count(F.lit(1)).alias("lecturas")))
