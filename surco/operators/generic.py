@@ -1,0 +1,122 @@
+"""General table operators used across the jobs, named for what they compute.
+
+Each is a short composition of built-in DataFrame operations with the
+semantics the telemetry model needs (NULL order, empty aggregates, JSON
+merges, seeded picks).  None moves all rows through one task: totals are
+scalar subqueries, numbering uses per-partition offsets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from surco.operators.keys import with_sequential_ids
+
+
+def append_rows(target_columns: DataFrame, rows: DataFrame, defaults: Mapping[str, Column | Any] | None = None) -> DataFrame:
+    """Rows shaped like the target: missing columns take a default (a timestamp column defaults to now)."""
+    defaults = dict(defaults or {})
+    out = []
+    for f in target_columns.schema.fields:
+        if f.name in rows.columns:
+            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            v = defaults[f.name]
+            out.append((v if isinstance(v, Column) else F.lit(v)).cast(f.dataType).alias(f.name))
+        elif f.dataType.typeName() == "timestamp":
+            out.append(F.current_timestamp().alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return rows.select(*out)
+
+
+def load_catalog(rows: DataFrame, lookups: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Resolve name columns to ids through lookup tables; rows whose name is unknown drop out.
+
+    Each lookup is ``(name column in rows, lookup table, its name column, its id column)``;
+    the name column is replaced by the id column.
+    """
+    out = rows
+    for name_col, table, t_name, t_id in lookups:
+        lk = table.select(F.col(t_name).alias(name_col), F.col(t_id))
+        out = out.join(lk, name_col, "inner").drop(name_col)
+    return out
+
+
+def json_set(doc: Column, values: Mapping[str, Column | Any]) -> Column:
+    """The JSON object with the given keys set (the right side wins), as JSON text."""
+    m = F.from_json(doc, "map<string,string>")
+    new = F.map_from_arrays(F.array(*[F.lit(k) for k in values]),
+                            F.array(*[(v if isinstance(v, Column) else F.lit(v)).cast("string") for v in values.values()]))
+    kept = F.map_filter(m, lambda k, _: ~F.array_contains(F.map_keys(new), k))
+    return F.to_json(F.map_concat(kept, new))
+
+
+def json_entries(df: DataFrame, doc: str, key: str = "clave", value: str = "valor") -> DataFrame:
+    """One row per top-level key of a JSON object column (value as text)."""
+    return df.select("*", F.explode(F.from_json(F.col(doc), "map<string,string>")).alias(key, value))
+
+
+def ordered_array_agg(col: str) -> Column:
+    """Aggregate: the sorted list of non-null values, NULL when there are none."""
+    arr = F.sort_array(F.collect_list(col))
+    return F.when(F.size(arr) > 0, arr)
+
+
+def string_agg(col: str, sep: str) -> Column:
+    """Aggregate: sorted values joined with ``sep``, NULL when there are none."""
+    return F.array_join(ordered_array_agg(col), sep)
+
+
+def attach_total(df: DataFrame, name: str = "total") -> DataFrame:
+    """Every row with the total row count (a scalar subquery, not a global window)."""
+    return df.withColumn(name, df.agg(F.count(F.lit(1))).scalar())
+
+
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "rn") -> DataFrame:
+    """Global 1-based numbering in ``order``: a range-partitioned sort, then per-partition offsets."""
+    return with_sequential_ids(df.orderBy(*order), name, 1)
+
+
+def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Sort with NULL as the largest value: ascending puts NULLs last, descending first."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first() for c, asc in keys])
+
+
+def top_k(df: DataFrame, keys: list[tuple[str, bool]], k: int) -> DataFrame:
+    """The first ``k`` rows in order (a bounded top-k)."""
+    return sort_rows(df, keys).limit(int(k))
+
+
+def random_pick(df: DataFrame, key: str, k: int = 1, seed: int = 0) -> DataFrame:
+    """``k`` rows chosen by a seeded hash of ``key``: repeatable, unlike ``ORDER BY random()``."""
+    return df.orderBy(F.xxhash64(F.col(key), F.lit(seed))).limit(int(k))
+
+
+def pick_per_row(rows: DataFrame, candidates: DataFrame, key: str, row_id: str, cand_id: str,
+                 seed: int = 0) -> DataFrame:
+    """For each row, one candidate sharing ``key``, chosen by a seeded hash of (row, candidate)."""
+    j = rows.select(row_id, key).join(candidates.select(key, cand_id), key, "left")
+    pick = j.groupBy(row_id).agg(F.min_by(cand_id, F.xxhash64(F.col(row_id), F.col(cand_id), F.lit(seed))).alias(cand_id))
+    return rows.join(pick, row_id, "left")
+
+
+def round_robin_assign(rows: DataFrame, row_seq: str, dim: DataFrame, dim_seq: str, stride: int) -> DataFrame:
+    """Row n gets the dimension row numbered ``((n - 1) * stride % count) + 1``, as an equi-join."""
+    count = dim.agg(F.count(F.lit(1))).scalar()
+    slot = F.pmod((F.col(row_seq) - 1) * F.lit(stride), count) + 1
+    return rows.withColumn("_slot", slot).join(dim.withColumnRenamed(dim_seq, "_slot"), "_slot").drop("_slot")
+
+
+def is_distinct(a: Column, b: Column) -> Column:
+    """NULL-safe inequality."""
+    return ~a.eqNullSafe(b)
+
+
+def count_present(*cols: str) -> Column:
+    """How many of the columns are non-null."""
+    return sum(F.col(c).isNotNull().cast("int") for c in cols)

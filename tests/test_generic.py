@@ -1,0 +1,52 @@
+"""General operators: defaults, catalogue lookups, JSON merge, aggregates, numbering, picks."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import functions as F
+
+from surco.operators import generic
+
+
+def test_append_rows_and_catalog(spark):
+    target = spark.createDataFrame([], "id long, nombre string, alta timestamp, activo boolean")
+    rows = spark.createDataFrame([(1, "a")], "id long, nombre string")
+    out = generic.append_rows(target, rows, {"activo": True}).collect()[0]
+    assert out.id == 1 and out.alta is not None and out.activo is True
+    types = spark.createDataFrame([(1, "Sonda"), (2, "Estación")], "id_tipo long, nombre string")
+    rows = spark.createDataFrame([("d1", "Sonda"), ("d2", "Desconocido")], "dev string, tipo string")
+    got = generic.load_catalog(rows, [("tipo", types, "nombre", "id_tipo")]).collect()
+    assert [(r.dev, r.id_tipo) for r in got] == [("d1", 1)]
+
+
+def test_json_set_and_entries(spark):
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',)], "j string")
+    merged = json.loads(df.select(generic.json_set(F.col("j"), {"b": "y", "c": 3})).first()[0])
+    assert merged == {"a": "1", "b": "y", "c": "3"}
+    assert sorted((r.clave, r.valor) for r in generic.json_entries(df, "j").collect()) == [("a", "1"), ("b", "x")]
+
+
+def test_ordered_aggregates(spark):
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (2, None)], "k long, v string")
+    got = {r.k: (r.l, r.s) for r in df.groupBy("k").agg(generic.ordered_array_agg("v").alias("l"),
+                                                         generic.string_agg("v", ", ").alias("s")).collect()}
+    assert got == {1: (["a", "b"], "a, b"), 2: (None, None)}
+
+
+def test_numbering_totals_and_picks(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(200)], "id long, g long")
+    rn = generic.number_rows(df, [F.col("g"), F.col("id")]).orderBy("rn").collect()
+    assert [r.rn for r in rn] == list(range(1, 201))
+    assert [(r.g, r.id) for r in rn] == sorted((r.g, r.id) for r in df.collect())
+    assert {r.total for r in generic.attach_total(df).collect()} == {200}
+    a = generic.random_pick(df, "id", 3, seed=5).collect()
+    assert a == generic.random_pick(df, "id", 3, seed=5).collect() and len(a) == 3
+    dim = spark.createDataFrame([(i, f"s{i}") for i in range(1, 4)], "n long, nombre string")
+    rows = spark.createDataFrame([(i,) for i in range(1, 7)], "seq long")
+    got = sorted((r.seq, r.nombre) for r in generic.round_robin_assign(rows, "seq", dim, "n", 2).collect())
+    assert got == [(1, "s1"), (2, "s3"), (3, "s2"), (4, "s1"), (5, "s3"), (6, "s2")]
+    cands = spark.createDataFrame([(1, 10), (1, 11), (2, 20)], "campo long, lote long")
+    piv = spark.createDataFrame([(100, 1), (101, 2), (102, 3)], "pivote long, campo long")
+    got = {r.pivote: r.lote for r in generic.pick_per_row(piv, cands, "campo", "pivote", "lote").collect()}
+    assert got[100] in (10, 11) and got[101] == 20 and got[102] is None
