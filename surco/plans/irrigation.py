@@ -66,4 +66,4 @@ def moisture_during_irrigation(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("lecturas"))
 
 
-__all__ = ["latest_irrigation", "irrigation_effect", "moisture_during_irrigation", "MICROS_PER_HOUR"]
+__all__ = ["latest_irrigation", "irrigation_effect", "moisture_during_irrigation"]

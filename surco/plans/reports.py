@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import payload_values
-from surco.functions.timeutil import instant, ts_lit
+from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
 from surco.operators.temporal import current_rows, located_readings
 from surco.sources.tables import Tables
@@ -114,9 +114,7 @@ def low_battery_devices(t: Tables, below: float = 20) -> DataFrame:
 
 def hourly_summary(t: Tables) -> DataFrame:
     """Unrounded mean soil moisture, soil temperature and flow per device and UTC hour."""
-    keys = ["humedad_suelo", "temperatura_suelo", "caudal"]
-    r = distinct_readings(t.medicion)
-    return hourly_means(r)
+    return hourly_means(distinct_readings(t.medicion))
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -149,5 +147,4 @@ def user_directory(t: Tables) -> DataFrame:
 
 
 __all__ = ["plot_moisture", "sector_conditions", "active_pivots", "low_battery_devices",
-           "hourly_summary", "hourly_means", "device_directory", "user_directory",
-           "located_readings", "ts_lit"]
+           "hourly_summary", "hourly_means", "device_directory", "user_directory", "located_readings"]
