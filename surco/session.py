@@ -12,9 +12,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Adaptive execution: re-plan joins from runtime sizes, split skewed shuffle
+# partitions (a hot device) and coalesce small ones.
+ADAPTIVE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for k, v in ADAPTIVE.items():
+        spark.conf.set(k, v)
     return spark
 
 
