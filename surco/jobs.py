@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from surco.operators import alarms, audit, monitoring, quality, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
 from surco.operators.temporal import current_device_field as _cdf, located_readings as _located
-from surco.plans import features, irrigation, reports, rollups
+from surco.plans import extracts, features, irrigation, reports, rollups
 from surco.session import prepare_session
 from surco.sources import readings_io
 from surco.sources.store import TableStore
@@ -133,6 +133,12 @@ def split_writes_by_scope(spark, folder):
     return tenancy.split_writes_by_scope(t.dispositivo, "dispositivo", t)
 
 
+def per_tenant_extract(spark, folder):
+    """Write one governed extract per field into a fresh store; report rows per field and table."""
+    t = tables(spark, folder)
+    return extracts.write_field_extracts(t, TableStore.fresh(spark, "per_tenant_extract"))
+
+
 def grant_field_access(spark, folder):
     """Build the user-field access table and store it as a new snapshot."""
     t = tables(spark, folder)

@@ -21,6 +21,8 @@ from surco.sources.tables import Tables
 
 ROLLUP_COLUMNS = ["id_dispositivo", "bucket", "clave", "n", "suma", "minimo", "maximo"]
 GRAINS = {"hour": "hour", "day": "day"}
+# Sort keys inside a day folder, so one busy day is written by several tasks.
+ROLLUP_KEY = ["id_dispositivo", "bucket", "clave"]
 
 
 def rollup(readings: DataFrame, grain: str = "hour") -> DataFrame:
@@ -59,8 +61,10 @@ def rollup_readings(t: Tables, grain: str = "hour") -> DataFrame:
 
 def write_rollups(store: TableStore, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write hourly and daily rollup tables partitioned by day; daily merges hourly."""
-    hourly = store.write("rollup_hora", with_day(rollup(readings, "hour")), partition_by=["dia"])
-    daily = store.write("rollup_dia", with_day(merge_to_day(hourly.drop("dia"))), partition_by=["dia"])
+    hourly = store.write("rollup_hora", with_day(rollup(readings, "hour")), partition_by=["dia"],
+                         cluster_by=ROLLUP_KEY)
+    daily = store.write("rollup_dia", with_day(merge_to_day(hourly.drop("dia"))), partition_by=["dia"],
+                        cluster_by=ROLLUP_KEY)
     return hourly, daily
 
 
@@ -80,9 +84,11 @@ def apply_retention(t: Tables, store: TableStore, as_of: str | datetime = "2025-
     """
     cut = ts_lit(retention_cut(as_of, horizon_days))
     old = t.medicion.where(F.col("fecha_hora") < cut)
-    store.write("rollup_dia_retenido", with_day(rollup(distinct_readings(old), "day")), partition_by=["dia"])
+    store.write("rollup_dia_retenido", with_day(rollup(distinct_readings(old), "day")), partition_by=["dia"],
+                cluster_by=ROLLUP_KEY)
     kept = t.medicion.where(F.col("fecha_hora") >= cut)
-    stored = store.write("medicion", kept.withColumn("fecha", F.to_date("fecha_hora")), partition_by=["fecha"])
+    stored = store.write("medicion", kept.withColumn("fecha", F.to_date("fecha_hora")), partition_by=["fecha"],
+                         cluster_by=["id_dispositivo", "fecha_hora"])
     log_cut = ts_lit(instant(as_of) - timedelta(days=log_horizon_days))
     store.write("registro_cambios", t.registro_cambios.where(F.col("fecha_hora") >= log_cut))
     return stored.drop("fecha")
@@ -106,6 +112,6 @@ def repair_late_buckets(store: TableStore, readings: DataFrame, late: DataFrame,
         day_rows = (readings.withColumn("dia", F.to_date("fecha_hora"))
                     .join(touched_days, "dia", "left_semi").drop("dia"))
     rebuilt = with_day(rollup(distinct_readings(day_rows), "hour"))
-    stored = store.overwrite_partitions(name, rebuilt, ["dia"])
+    stored = store.overwrite_partitions(name, rebuilt, ["dia"], cluster_by=ROLLUP_KEY)
     touched = late.select("id_dispositivo", F.date_trunc("hour", "fecha_hora").alias("bucket")).distinct()
     return stored.join(touched, ["id_dispositivo", "bucket"], "left_semi").select(*ROLLUP_COLUMNS)

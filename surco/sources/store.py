@@ -26,32 +26,42 @@ class TableStore:
         return f"{self.root}/{name}"
 
     @staticmethod
-    def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    def _clustered(df: DataFrame, partition_by: list[str], cluster_by: list[str] | None = None) -> DataFrame:
         """Range-partition on the partition columns so each task writes few folders.
 
         Hash partitioning would make every task write a file into every
-        folder; range partitioning keeps a folder's rows in neighbouring tasks
-        while still splitting a large folder over several of them.
+        folder; range partitioning keeps a folder's rows in neighbouring tasks.
+        ``cluster_by`` adds finer sort keys after the partition columns so the
+        range bounds can fall inside one folder: a folder holding a third of
+        all rows is then split over many tasks instead of landing in one.
         """
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartitionByRange(n, *partition_by)
+        return df.repartitionByRange(n, *partition_by, *(cluster_by or []))
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
+              keep_schema: bool = False) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the stored rows.
+
+        With ``keep_schema`` the table is read back with ``df``'s schema rather
+        than an inferred one, so a table that came out empty reads as empty.
+        """
         if partition_by:
-            df = self._clustered(df, partition_by)
+            df = self._clustered(df, partition_by, cluster_by)
         w = df.write.mode(mode).format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.path(name))
-        return self.read(name)
+        return self.read(name, schema=df.schema if keep_schema else None)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        return self.write(name, df, "append", partition_by)
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+               cluster_by: list[str] | None = None) -> DataFrame:
+        return self.write(name, df, "append", partition_by, cluster_by)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                             cluster_by: list[str] | None = None) -> DataFrame:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-        (self._clustered(df, partition_by).write.mode("overwrite").format("parquet")
+        (self._clustered(df, partition_by, cluster_by).write.mode("overwrite").format("parquet")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).save(self.path(name)))
         return self.read(name)
