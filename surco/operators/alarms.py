@@ -1,7 +1,9 @@
 """Threshold alarms: rule bindings, evaluation and alarm reports.
 
-The rule table is small and fixed, so it is broadcast; readings meet it
-through the device type.  A global rule (null id_tipo) applies to every device:
+The rule table is a small configuration table: it is broadcast after one row
+count shows it fits the broadcast threshold, and left to the optimizer's
+skew-splitting shuffle join otherwise.  Readings meet it through the device
+type.  A global rule (null id_tipo) applies to every device:
 each reading carries two join keys, its device type and "any type", which turns
 the binding into an equi-join instead of a product.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from surco.functions.payload import counted_value, with_payload_map
 from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
+from surco.operators.sizing import broadcast_if_bounded
 from surco.operators.temporal import locate
 from surco.sources.tables import Tables
 
@@ -27,8 +30,14 @@ def _with_rule_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.explode(F.array_distinct(F.array(F.col("id_tipo"), F.lit(None).cast("long")))))
 
 
+def _small_rules(rules: DataFrame) -> DataFrame:
+    """Rule rows (a selection of the rule table), broadcast when their count fits."""
+    return broadcast_if_bounded(rules, rules, 256)
+
+
 def _rules_on(rules: DataFrame, df: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(rules), df["_k"].eqNullSafe(rules["id_tipo"])).drop(rules["id_tipo"])
+    rules = _small_rules(rules)
+    return df.join(rules, df["_k"].eqNullSafe(rules["id_tipo"])).drop(rules["id_tipo"])
 
 
 def rules_for_devices(t: Tables) -> DataFrame:
@@ -70,7 +79,7 @@ def alarms_in_period(t: Tables, start: str | datetime = "2025-11-23T00:00:00Z",
     """Alarm events in ``[start, end)`` with their rule."""
     ev = evaluate_alarms(t, start, end)
     rules = t.regla_alarma.select("id_regla", "descripcion", "clave_json", "umbral_inferior", "umbral_superior")
-    return ev.join(F.broadcast(rules), "id_regla").select(
+    return ev.join(_small_rules(rules), "id_regla").select(
         "id_medicion", "id_regla", "descripcion", "clave_json", "umbral_inferior", "umbral_superior",
         "id_dispositivo", "fecha_hora", "valor_detectado")
 
@@ -79,7 +88,7 @@ def alarm_counts_by_rule(t: Tables, as_of: str | datetime = AS_OF, days: int = 3
     """Events per rule over the trailing days, most first."""
     ev = evaluate_alarms(t, instant(as_of) - timedelta(days=days))
     counts = ev.groupBy("id_regla").agg(F.count(F.lit(1)).alias("total_eventos"))
-    return (counts.join(F.broadcast(t.regla_alarma.select("id_regla", "descripcion")), "id_regla")
+    return (counts.join(_small_rules(t.regla_alarma.select("id_regla", "descripcion")), "id_regla")
             .select("id_regla", "descripcion", "total_eventos")
             .orderBy(F.col("total_eventos").desc(), F.col("id_regla").asc()))
 
