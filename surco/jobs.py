@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from surco.operators import alarms, audit, monitoring, quality, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
-from surco.operators.temporal import current_device_field as _cdf, located_readings as _located
+from surco.operators.temporal import current_device_field as _cdf, device_moves as _moves, located_readings as _located
 from surco.plans import extracts, features, irrigation, reports, rollups
 from surco.session import prepare_session
 from surco.sources import readings_io
@@ -41,6 +41,7 @@ def device_directory(spark, folder): return reports.device_directory(tables(spar
 def user_directory(spark, folder): return reports.user_directory(tables(spark, folder))
 def located_readings(spark, folder): return _located(tables(spark, folder))
 def current_device_field(spark, folder): return _cdf(tables(spark, folder))
+def device_moves_history(spark, folder): return _moves(tables(spark, folder))
 
 
 # Alarms

@@ -45,7 +45,12 @@ def current_device_field(t: Tables) -> DataFrame:
     field place is its own field; a sector resolves through its plot; a pivot
     through pivote.id_campo.  Missing places or parents give a null field.
     """
-    inst = current_rows(t.instalacion_dispositivo)
+    return (place_fields(t, current_rows(t.instalacion_dispositivo))
+            .select("id_instalacion", "id_dispositivo", "tipo_lugar", "id_lugar", "id_campo"))
+
+
+def place_fields(t: Tables, inst: DataFrame) -> DataFrame:
+    """Installation rows resolved to their place and field, as in ``current_device_field``."""
     sector_field = (t.sector.select("id_sector", "id_lote")
                     .join(t.lote.select("id_lote", F.col("id_campo").alias("_campo_lote")), "id_lote")
                     .select("id_sector", "_campo_lote"))
@@ -56,7 +61,7 @@ def current_device_field(t: Tables) -> DataFrame:
     return (inst.join(sector_field, "id_sector", "left")
             .join(pivot_field, "id_pivote", "left")
             .select(
-                "id_instalacion", "id_dispositivo",
+                "id_instalacion", "id_dispositivo", "fecha_inicio", "fecha_fin",
                 kind.alias("tipo_lugar"),
                 F.coalesce("id_campo", "id_sector", "id_pivote").alias("id_lugar"),
                 F.when(F.col("id_campo").isNotNull(), F.col("id_campo"))
@@ -119,3 +124,46 @@ def located_readings(t: Tables) -> DataFrame:
         "id_medicion", "fecha_hora", "id_dispositivo", "tipo_dispositivo", "categoria_dispositivo",
         "id_campo", "campo", "id_lote", "lote", "id_sector", "sector",
         "valores_medidos", "rssi", "snr")
+
+
+# Order of a device's periods; later keys break ties between equal starts.
+MOVE_ORDER = ["fecha_inicio", "id_instalacion", "fecha_fin", "tipo_lugar", "id_lugar", "id_campo"]
+
+
+def device_moves(t: Tables) -> DataFrame:
+    """Every move of a device: one installation period and the period before it.
+
+    Periods are ordered per device by start (then id); each period after the
+    first is a move from the previous period's place and field to its own.
+    ``cambia_de_campo`` flags moves between fields (tenants) and
+    ``anterior_abierto`` a previous period that was never closed.  Periods
+    without a device, id or start cannot be placed in the sequence and are
+    left out; exact repeats count once, and a period whose place resolves to
+    several fields takes the smallest.
+
+    The previous period is found per (device, 30-day chunk) and stitched
+    across chunks, so a device with a very long history is not one task.
+    """
+    from surco.functions.timeutil import MICROS_PER_DAY
+    from surco.operators.sequences import time_chunk, with_previous
+    inst = (t.instalacion_dispositivo
+            .where(F.col("id_dispositivo").isNotNull() & F.col("id_instalacion").isNotNull()
+                   & F.col("fecha_inicio").isNotNull())
+            .distinct())
+    periods = (place_fields(t, inst)
+               .groupBy("id_instalacion", "id_dispositivo", "fecha_inicio", "fecha_fin", "tipo_lugar", "id_lugar")
+               .agg(F.min("id_campo").alias("id_campo")))
+    cols = ["id_instalacion", "tipo_lugar", "id_lugar", "id_campo", "fecha_fin"]
+    paired = with_previous(periods, ["id_dispositivo"], MOVE_ORDER, cols,
+                           time_chunk("fecha_inicio", 30 * MICROS_PER_DAY))
+    return (paired.where(F.col("prev_id_instalacion").isNotNull())
+            .select("id_dispositivo",
+                    F.col("fecha_inicio").alias("fecha_movimiento"),
+                    F.col("prev_id_instalacion").alias("id_instalacion_anterior"),
+                    "id_instalacion",
+                    F.col("prev_tipo_lugar").alias("tipo_lugar_anterior"),
+                    F.col("prev_id_lugar").alias("id_lugar_anterior"),
+                    "tipo_lugar", "id_lugar",
+                    F.col("prev_id_campo").alias("id_campo_anterior"), "id_campo",
+                    (~F.col("prev_id_campo").eqNullSafe(F.col("id_campo"))).alias("cambia_de_campo"),
+                    F.col("prev_fecha_fin").isNull().alias("anterior_abierto")))
