@@ -203,6 +203,14 @@ def apply_retention(spark, folder):
     return rollups.apply_retention(t, TableStore.fresh(spark, "apply_retention"))
 
 
+def rollup_from_retention(spark, folder):
+    """Apply the default retention, then rebuild all-history daily rollups from what it kept."""
+    t = tables(spark, folder)
+    store = TableStore.fresh(spark, "rollup_from_retention")
+    rollups.apply_retention(t, store)
+    return rollups.rollup_from_retention(store)
+
+
 def update_where(spark, folder):
     """Switch off devices that are on but report disconnected; store the new snapshot."""
     t = tables(spark, folder)

@@ -62,9 +62,9 @@ def rollup_readings(t: Tables, grain: str = "hour") -> DataFrame:
 def write_rollups(store: TableStore, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write hourly and daily rollup tables partitioned by day; daily merges hourly."""
     hourly = store.write("rollup_hora", with_day(rollup(readings, "hour")), partition_by=["dia"],
-                         cluster_by=ROLLUP_KEY)
+                         cluster_by=ROLLUP_KEY, keep_schema=True)
     daily = store.write("rollup_dia", with_day(merge_to_day(hourly.drop("dia"))), partition_by=["dia"],
-                        cluster_by=ROLLUP_KEY)
+                        cluster_by=ROLLUP_KEY, keep_schema=True)
     return hourly, daily
 
 
@@ -85,15 +85,33 @@ def apply_retention(t: Tables, store: TableStore, as_of: str | datetime = "2025-
     cut = ts_lit(retention_cut(as_of, horizon_days))
     old = t.medicion.where(F.col("fecha_hora") < cut)
     store.write("rollup_dia_retenido", with_day(rollup(distinct_readings(old), "day")), partition_by=["dia"],
-                cluster_by=ROLLUP_KEY)
+                cluster_by=ROLLUP_KEY, keep_schema=True)
     kept = t.medicion.where(F.col("fecha_hora") >= cut)
     stored = store.write("medicion", kept.withColumn("fecha", F.to_date("fecha_hora")), partition_by=["fecha"],
-                         cluster_by=["id_dispositivo", "fecha_hora"])
+                         cluster_by=["id_dispositivo", "fecha_hora"], keep_schema=True)
     log_cut = ts_lit(instant(as_of) - timedelta(days=log_horizon_days))
-    store.write("registro_cambios", t.registro_cambios.where(F.col("fecha_hora") >= log_cut))
+    store.write("registro_cambios", t.registro_cambios.where(F.col("fecha_hora") >= log_cut), keep_schema=True)
     return stored.drop("fecha")
 
 
+def rollup_from_retention(store: TableStore, detail: str = "medicion",
+                          retained: str = "rollup_dia_retenido") -> DataFrame:
+    """Daily rollups over all history from what retention kept.
+
+    Days from the cut on come from the kept detail (rolled up by day); days
+    before it from the retained daily rollups.  The cut is a UTC midnight, so
+    the two sets of days are disjoint and the result equals the daily rollup
+    of the full readings table.
+    """
+    kept = store.read(detail)
+    kept = kept.drop("fecha") if "fecha" in kept.columns else kept
+    recent = rollup(distinct_readings(kept), "day")
+    # The retained table is partitioned by day; read it with the rollup's own
+    # schema so an empty one (nothing was old enough) reads as empty.
+    old = store.read(retained, schema=with_day(recent).schema).drop("dia")
+    return recent.unionByName(old).select(*ROLLUP_COLUMNS)
+
+
 def repair_late_buckets(store: TableStore, readings: DataFrame, late: DataFrame,
                         name: str = "rollup_hora") -> DataFrame:
     """Fold late readings into a stored hourly rollup, recomputing only the days they touch.

@@ -33,3 +33,24 @@ def test_repair_late_buckets_matches_full_rollup(spark, sf001):
     touched = late.select("id_dispositivo", F.date_trunc("hour", "fecha_hora").alias("bucket")).distinct()
     exp = full.join(touched, ["id_dispositivo", "bucket"], "left_semi")
     assert repaired_touched.exceptAll(exp).count() == 0 and exp.exceptAll(repaired_touched).count() == 0
+
+
+def test_history_from_retention_equals_full_daily_rollup(spark, data_root):
+    from surco import Tables
+    for scale in ["sf0.01", "odd"]:
+        t = Tables(spark, str(data_root / scale))
+        store = TableStore.fresh(spark, "test_retention_history")
+        rollups.apply_retention(t, store)
+        rebuilt = rollups.rollup_from_retention(store)
+        full = rollups.rollup(distinct_readings(t.medicion), "day").select(*rollups.ROLLUP_COLUMNS)
+        assert rebuilt.exceptAll(full).count() == 0 and full.exceptAll(rebuilt).count() == 0, scale
+
+
+def test_history_from_retention_when_nothing_is_old(spark, sf001):
+    from surco import Tables
+    t = Tables(spark, sf001)
+    store = TableStore.fresh(spark, "test_retention_history")
+    rollups.apply_retention(t, store, as_of="2000-01-01T00:00:00Z")
+    rebuilt = rollups.rollup_from_retention(store)
+    full = rollups.rollup(distinct_readings(t.medicion), "day").select(*rollups.ROLLUP_COLUMNS)
+    assert rebuilt.exceptAll(full).count() == 0 and full.exceptAll(rebuilt).count() == 0
