@@ -58,6 +58,13 @@ def evaluate_alarms(spark, folder):
     return store.append("evento_alarma", alarms.evaluate_alarms(t))
 
 
+def store_alarm_events(spark, folder):
+    """Evaluate every reading and store the events with their own event ids."""
+    t = tables(spark, folder)
+    store = TableStore.fresh(spark, "store_alarm_events")
+    return alarms.store_alarm_events(store, alarms.evaluate_alarms(t))
+
+
 # Monitoring and inventory
 def inventory_by_location(spark, folder): return monitoring.inventory_by_location(tables(spark, folder))
 def network_status(spark, folder): return monitoring.network_status(tables(spark, folder))

@@ -104,3 +104,30 @@ def alarms_by_plot(t: Tables, as_of: str | datetime = AS_OF, days: int = 30) ->
     return (placed.groupBy("id_lote", "id_regla")
             .agg(F.count_distinct("id_medicion").alias("eventos"),
                  F.count_distinct("id_dispositivo").alias("dispositivos")))
+
+
+EVENT_COLUMNS = ["id_evento_alarma", "id_regla", "id_medicion", "id_dispositivo", "fecha_hora", "valor_detectado"]
+EVENT_KEY = ["id_medicion", "id_regla"]
+
+
+def store_alarm_events(store, events: DataFrame, name: str = "evento_alarma") -> DataFrame:
+    """Append events not stored yet to the alarm-event table, with their own ids.
+
+    An event is identified by (reading, rule): loading the same readings
+    again adds nothing.  New events are numbered above the largest stored id
+    in (time, reading, rule) order: a range-partitioned sort followed by
+    per-partition offsets, so no task holds all events.  The table is
+    partitioned by UTC day of the event.  Returns the whole stored table.
+    """
+    from surco.operators.keys import assign_keys
+    schema = (events.select(F.lit(None).cast("long").alias("id_evento_alarma"), *EVENT_COLUMNS[1:])
+              .withColumn("dia", F.to_date("fecha_hora")).schema)
+    stored = (store.read(name, schema=schema) if store.exists(name)
+              else events.sparkSession.createDataFrame([], schema))
+    fresh = (events.select(*EVENT_COLUMNS[1:]).dropDuplicates(EVENT_KEY)
+             .join(stored.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+             .orderBy("fecha_hora", "id_medicion", "id_regla"))
+    numbered = assign_keys(fresh, "id_evento_alarma", stored).select(*EVENT_COLUMNS)
+    stored = store.append(name, numbered.withColumn("dia", F.to_date("fecha_hora")), partition_by=["dia"],
+                          cluster_by=["fecha_hora", "id_medicion"], keep_schema=True)
+    return stored.select(*EVENT_COLUMNS)

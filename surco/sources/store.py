@@ -55,8 +55,8 @@ class TableStore:
         return self.read(name, schema=df.schema if keep_schema else None)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-               cluster_by: list[str] | None = None) -> DataFrame:
-        return self.write(name, df, "append", partition_by, cluster_by)
+               cluster_by: list[str] | None = None, keep_schema: bool = False) -> DataFrame:
+        return self.write(name, df, "append", partition_by, cluster_by, keep_schema)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                              cluster_by: list[str] | None = None) -> DataFrame:
