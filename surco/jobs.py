@@ -70,6 +70,7 @@ def inventory_by_location(spark, folder): return monitoring.inventory_by_locatio
 def network_status(spark, folder): return monitoring.network_status(tables(spark, folder))
 def link_quality(spark, folder): return monitoring.link_quality(tables(spark, folder))
 def silent_devices(spark, folder): return monitoring.silent_devices(tables(spark, folder))
+def daily_connected_time(spark, folder): return monitoring.daily_connected_time(tables(spark, folder))
 def variable_history(spark, folder): return monitoring.variable_history(tables(spark, folder))
 def pivot_at(spark, folder): return monitoring.pivot_at(tables(spark, folder))
 

@@ -91,3 +91,25 @@ def pivot_at(t: Tables, instant: str | datetime = "2025-11-15T12:00:00Z") -> Dat
     a = t.asignacion_pivote.where(in_period(at, F.col("fecha_inicio"), F.col("fecha_fin")))
     return (a.join(t.lote.select("id_lote", F.col("nombre").alias("lote")), "id_lote")
             .select("id_lote", "lote", "id_pivote", "id_asignacion"))
+
+
+def daily_connected_time(t: Tables, as_of: str | datetime = AS_OF) -> DataFrame:
+    """Per device and UTC day: sessions that touch the day and the seconds of it they cover.
+
+    Sessions are the connected periods of known devices (a silence over two
+    hours ends one).  A session spanning several days is split at each UTC
+    midnight; a session's first to last reading counts as connected, so a
+    lone reading touches its day with zero seconds.  ``fraccion_dia`` is the
+    covered share of the day's 86,400 seconds.
+    """
+    from surco.streaming.readings_streams import sessions
+    known = t.medicion.join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi")
+    s = sessions(known, as_of)
+    days = s.select("id_dispositivo", "inicio", "fin",
+                    F.explode(F.sequence(F.to_date("inicio"), F.to_date("fin"))).alias("dia"))
+    day_start = F.to_timestamp(F.col("dia"))
+    day_end = F.to_timestamp(F.date_add(F.col("dia"), 1))
+    covered = micros_between(F.greatest(F.col("inicio"), day_start), F.least(F.col("fin"), day_end))
+    return (days.groupBy("id_dispositivo", "dia")
+            .agg(F.count(F.lit(1)).alias("sesiones"), (F.sum(covered) / F.lit(1e6)).alias("segundos_conectado"))
+            .withColumn("fraccion_dia", F.col("segundos_conectado") / F.lit(86400.0)))
