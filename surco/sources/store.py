@@ -60,11 +60,15 @@ class TableStore:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                              cluster_by: list[str] | None = None) -> DataFrame:
-        """Replace only the partitions present in ``df`` (dynamic overwrite)."""
+        """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+        The table is read back with ``df``'s schema, so a table whose first
+        write was empty reads as empty.
+        """
         (self._clustered(df, partition_by, cluster_by).write.mode("overwrite").format("parquet")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).save(self.path(name)))
-        return self.read(name)
+        return self.read(name, schema=df.schema)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         r = self.spark.read.format("parquet")

@@ -58,7 +58,7 @@ def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[Da
             staged = batch.withColumn(PART, part(batch)).withColumn(BATCH, F.lit(int(batch_id)))
             store.overwrite_partitions(staged_name, staged, [PART, BATCH])
             touched = staged.select(PART).distinct()
-            rows = store.read(staged_name).join(touched, PART, "left_semi").drop(BATCH)
+            rows = store.read(staged_name, schema=staged.schema).join(touched, PART, "left_semi").drop(BATCH)
             store.overwrite_partitions(name, derive(rows), [PART])
         finally:
             batch.unpersist()

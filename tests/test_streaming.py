@@ -91,3 +91,22 @@ def test_store_new_readings_is_idempotent(spark, sf001):
     assert first.where("origin = 'new'").count() == n1 - t.medicion.count()
     ids = store.read("medicion").groupBy("id_medicion").count().where("count > 1")
     assert ids.count() == t.medicion.groupBy("id_medicion").count().where("count > 1").count()
+
+
+def test_alarm_stream_whose_first_batch_raises_nothing(spark, sf001):
+    t = Tables(spark, sf001)
+    # The first file holds only devices that never raise an alarm, copies included.
+    fired = alarms.evaluate_alarms(t).select("id_dispositivo").distinct()
+    quiet = t.medicion.join(fired, "id_dispositivo", "left_anti")
+    loud = t.medicion.join(fired, "id_dispositivo", "left_semi")
+    assert quiet.count() > 0
+    tmp = tempfile.mkdtemp(prefix="surco-stream-")
+    src = f"{tmp}/src"
+    quiet.coalesce(1).write.parquet(src)
+    loud.coalesce(1).write.mode("append").parquet(src)
+    store = TableStore.fresh(spark, "test_alarm_stream_quiet")
+    q = readings_streams.alarm_stream(spark, src, table_path(sf001, "regla_alarma"),
+                                      table_path(sf001, "dispositivo"), store, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = store.read("evento_alarma").select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado")
+    _same(got, alarms.evaluate_alarms(t))
