@@ -58,14 +58,22 @@ def visible_plots(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
             .select("id_lote", "id_campo"))
 
 
-def visible_devices(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
-    """Devices placed now in a visible field, plus every device with no open installation."""
+def visible_devices(t: Tables, user=DEFAULT_OPERATOR, include_uninstalled: bool = True) -> DataFrame:
+    """Devices placed now in a visible field, plus every device with no open installation.
+
+    The second group is visible to every principal, even one with no user,
+    together with all its past readings: that is the source model's row
+    filter.  ``include_uninstalled=False`` keeps only the devices placed in a
+    visible field.
+    """
     fields = granted_fields(t, user)
     in_field = (current_device_field(t).join(fields, "id_campo", "left_semi")
                 .select("id_dispositivo").distinct())
-    open_devices = current_rows(t.instalacion_dispositivo).select("id_dispositivo")
     d = t.dispositivo.select("id_dispositivo")
     by_field = d.join(in_field, "id_dispositivo", "left_semi").withColumn("motivo", F.lit("campo"))
+    if not include_uninstalled:
+        return by_field
+    open_devices = current_rows(t.instalacion_dispositivo).select("id_dispositivo")
     loose = d.join(open_devices, "id_dispositivo", "left_anti").withColumn("motivo", F.lit("sin_instalacion"))
     return by_field.unionByName(loose)
 
@@ -102,31 +110,32 @@ def scope_hierarchy(t: Tables, user=DEFAULT_OPERATOR, role: str | None = None) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def scope_devices(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
+def scope_devices(t: Tables, user=DEFAULT_OPERATOR, include_uninstalled: bool = True) -> DataFrame:
     """Visible devices and all their installation periods, as (tabla, id)."""
-    vis = visible_devices(t, user).select("id_dispositivo")
+    vis = visible_devices(t, user, include_uninstalled).select("id_dispositivo")
     devices = t.dispositivo.join(vis, "id_dispositivo", "left_semi")
     inst = t.instalacion_dispositivo.join(vis, "id_dispositivo", "left_semi")
     return _tag(devices, "dispositivo", "id_dispositivo").unionByName(
         _tag(inst, "instalacion_dispositivo", "id_instalacion"))
 
 
-def _visible_ids(t: Tables, user) -> DataFrame:
+def _visible_ids(t: Tables, user, include_uninstalled: bool = True) -> DataFrame:
     """Visible device ids, broadcast when the device table is small enough."""
     from surco.operators.sizing import broadcast_if_bounded
-    return broadcast_if_bounded(visible_devices(t, user).select("id_dispositivo"), t.dispositivo, 16)
+    return broadcast_if_bounded(visible_devices(t, user, include_uninstalled).select("id_dispositivo"),
+                                t.dispositivo, 16)
 
 
-def scope_readings(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
+def scope_readings(t: Tables, user=DEFAULT_OPERATOR, include_uninstalled: bool = True) -> DataFrame:
     """Every stored reading (past included) of the visible devices."""
-    vis = _visible_ids(t, user)
+    vis = _visible_ids(t, user, include_uninstalled)
     m = t.medicion
     return m.join(vis, "id_dispositivo", "left_semi").select(*m.columns)
 
 
-def scope_alarm_events(t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
+def scope_alarm_events(t: Tables, user=DEFAULT_OPERATOR, include_uninstalled: bool = True) -> DataFrame:
     """Events of any rule bound to at least one visible device, whichever device fired."""
-    vis = visible_devices(t, user).select("id_dispositivo")
+    vis = visible_devices(t, user, include_uninstalled).select("id_dispositivo")
     rules = rules_for_devices(t).join(vis, "id_dispositivo", "left_semi").select("id_regla").distinct()
     return evaluate_alarms(t).join(rules, "id_regla", "left_semi").select("id_medicion", "id_regla")
 

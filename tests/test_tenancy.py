@@ -57,3 +57,13 @@ def test_grants_and_role_columns(spark):
     assert ("administrador", "dispositivo", "app_key") in cols
     assert not any(r == "analitico" for r, _, _ in cols)
     assert not any(tb == "medicion" for r, tb, _ in cols if r == "administrador")
+
+
+def test_uninstalled_devices_can_be_left_out(spark):
+    t = _world(spark)
+    assert _ids(tenancy.visible_devices(t, None, include_uninstalled=False)) == []
+    assert _ids(tenancy.visible_devices(t, 2, include_uninstalled=False)) == [2, 3]
+    assert _ids(tenancy.scope_readings(t, 2, include_uninstalled=False)) == [2, 3]
+    assert _ids(tenancy.scope_readings(t, 2)) == [2, 3, 4]
+    kept = tenancy.scope_devices(t, 1, include_uninstalled=False).collect()
+    assert sorted((r.tabla, r.id) for r in kept) == [("dispositivo", 1), ("instalacion_dispositivo", 1)]
