@@ -71,12 +71,13 @@ def place_fields(t: Tables, inst: DataFrame) -> DataFrame:
             ))
 
 
-def placed_installations(t: Tables) -> DataFrame:
+def placed_installations(t: Tables, resolve_pivots: bool = False) -> DataFrame:
     """All installation periods with their sector, plot and field names.
 
     Dimensions are joined together first so the fact table is joined once.
     A field placement shows its field; a sector placement its plot's field;
-    a pivot placement resolves to nothing, as in the analytic view.
+    a pivot placement resolves to nothing, as in the analytic view, unless
+    ``resolve_pivots`` gives it the pivot's field (plot and sector stay null).
     """
     sector = t.sector.select("id_sector", F.col("id_lote").alias("_lote_sector"),
                              F.col("nombre").alias("sector"))
@@ -85,10 +86,14 @@ def placed_installations(t: Tables) -> DataFrame:
     campo = t.campo.select(F.col("id_campo").alias("_campo"), F.col("nombre").alias("campo"))
     inst = t.instalacion_dispositivo.select(
         "id_instalacion", "id_dispositivo", F.col("id_campo").alias("_campo_inst"),
-        "id_sector", "fecha_inicio", "fecha_fin")
-    placed = (inst.join(sector, "id_sector", "left")
-              .join(lote, "_lote_sector", "left")
-              .withColumn("_campo_ref", F.coalesce("_campo_lote", "_campo_inst"))
+        "id_sector", "id_pivote", "fecha_inicio", "fecha_fin")
+    placed = inst.join(sector, "id_sector", "left").join(lote, "_lote_sector", "left")
+    refs = [F.col("_campo_lote"), F.col("_campo_inst")]
+    if resolve_pivots:
+        pivot = t.pivote.select(F.col("id_pivote").alias("_pivote"), F.col("id_campo").alias("_campo_pivote"))
+        placed = placed.join(pivot, F.col("id_pivote") == F.col("_pivote"), "left")
+        refs.append(F.col("_campo_pivote"))
+    placed = (placed.withColumn("_campo_ref", F.coalesce(*refs))
               .join(campo, F.col("_campo_ref") == F.col("_campo"), "left"))
     return placed.select(
         "id_instalacion", "id_dispositivo", "fecha_inicio", "fecha_fin",
@@ -98,14 +103,15 @@ def placed_installations(t: Tables) -> DataFrame:
     )
 
 
-def locate(readings: DataFrame, t: Tables) -> DataFrame:
+def locate(readings: DataFrame, t: Tables, resolve_pivots: bool = False) -> DataFrame:
     """Readings joined to the placement in force when each was taken (left join).
 
     Placements have one row per installation, so the installation count
     decides whether they are broadcast.
     """
     from surco.operators.sizing import broadcast_if_bounded
-    placed = broadcast_if_bounded(placed_installations(t).drop("id_instalacion"), t.instalacion_dispositivo)
+    placed = broadcast_if_bounded(placed_installations(t, resolve_pivots).drop("id_instalacion"),
+                                  t.instalacion_dispositivo)
     r = readings.alias("_r")
     p = placed.alias("_p")
     cond = (F.col("_r.id_dispositivo") == F.col("_p.id_dispositivo")) & in_period(
@@ -114,12 +120,16 @@ def locate(readings: DataFrame, t: Tables) -> DataFrame:
         "_r.*", "_p.id_campo", "_p.campo", "_p.id_lote", "_p.lote", "_p.id_sector", "_p.sector")
 
 
-def located_readings(t: Tables) -> DataFrame:
-    """Each stored reading of a known device with its location at that time."""
+def located_readings(t: Tables, resolve_pivots: bool = False) -> DataFrame:
+    """Each stored reading of a known device with its location at that time.
+
+    As in the analytic view, a pivot-mounted device has no field unless
+    ``resolve_pivots`` is set.
+    """
     dev = t.dispositivo.select("id_dispositivo", F.col("tipo").alias("tipo_dispositivo"),
                                F.col("categoria").alias("categoria_dispositivo"))
     readings = t.medicion.join(dev, "id_dispositivo")
-    located = locate(readings, t)
+    located = locate(readings, t, resolve_pivots)
     return located.select(
         "id_medicion", "fecha_hora", "id_dispositivo", "tipo_dispositivo", "categoria_dispositivo",
         "id_campo", "campo", "id_lote", "lote", "id_sector", "sector",

@@ -48,3 +48,26 @@ def test_current_device_field(spark):
     got = sorted((r.id_instalacion, r.tipo_lugar, r.id_lugar, r.id_campo) for r in rows)
     assert got == [(2, "sector", 200, 2), (4, "sector", 100, 1), (5, "campo", 2, 2), (6, "pivote", 7, 2),
                    (7, "sector", 999, None)]
+
+
+def test_pivot_mounted_devices_resolve_only_on_request(spark):
+    from surco.operators.temporal import located_readings
+    from tests.frames import device, reading, tables, ts
+    t = tables(
+        spark,
+        campo=[(1, "A", "x", None), (2, "B", "y", None)],
+        lote=[(10, 1, "LA", None)],
+        sector=[(100, 10, "SA")],
+        pivote=[(7, 2, "PB", "F", "M")],
+        dispositivo=[device(1), device(2)],
+        instalacion_dispositivo=[
+            (1, 1, None, None, 7, ts("2025-10-01 00:00:00"), None),      # on a pivot of field 2
+            (2, 2, None, 100, None, ts("2025-10-01 00:00:00"), None),
+        ],
+        medicion=[reading(1, 1, "2025-10-02 00:00:00", "{}"), reading(2, 2, "2025-10-02 00:00:00", "{}")],
+    )
+    cols = ["id_medicion", "id_campo", "campo", "id_lote", "id_sector"]
+    plain = sorted(tuple(r) for r in located_readings(t).select(*cols).collect())
+    resolved = sorted(tuple(r) for r in located_readings(t, resolve_pivots=True).select(*cols).collect())
+    assert plain == [(1, None, None, None, None), (2, 1, "A", 10, 100)]
+    assert resolved == [(1, 2, "B", None, None), (2, 1, "A", 10, 100)]
