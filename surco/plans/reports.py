@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from surco.functions.payload import payload_values
 from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
-from surco.operators.temporal import current_rows, located_readings
+from surco.operators.temporal import current_rows, locate, located_readings
 from surco.sources.tables import Tables
 
 AS_OF = "2025-11-30T00:00:00Z"
@@ -51,34 +51,75 @@ def _recent_device_sums(t: Tables, as_of, span: timedelta, keys: list[str]) -> D
     return vals.groupBy("id_dispositivo").agg(*aggs)
 
 
-def plot_moisture(t: Tables, as_of: str | datetime = AS_OF, days: int = 7) -> DataFrame:
+def _historical_sector_sums(t: Tables, as_of, span: timedelta, keys: list[str], group: list[str]) -> DataFrame:
+    """Sum and count of each key per ``group``, crediting each reading to the sector it was in then.
+
+    Readings meet the installation periods in a point-in-time join (the
+    periods are broadcast when their count allows); a reading taken while its
+    device was in no sector is left out.
+    """
+    r = distinct_readings(in_time_range(t.medicion, instant(as_of) - span))
+    vals = r.select("id_dispositivo", "fecha_hora", payload_values("valores_medidos", keys).alias("v"))
+    placed = locate(vals, t).where(F.col("id_sector").isNotNull() & F.col("id_lote").isNotNull())
+    aggs = []
+    for k in keys:
+        aggs += [F.sum(F.col("v")[k]).alias(f"s_{k}"), F.count(F.col("v")[k]).alias(f"c_{k}")]
+    return placed.groupBy(*group).agg(*aggs)
+
+
+def _check_location(location: str) -> None:
+    if location not in ("current", "historical"):
+        raise ValueError(f"location must be 'current' or 'historical', not {location!r}")
+
+
+def plot_moisture(t: Tables, as_of: str | datetime = AS_OF, days: int = 7, location: str = "current") -> DataFrame:
     """Mean soil moisture per plot over the trailing days, driest first.
 
-    Readings are credited to each device's current sector (every open
-    installation in a sector counts), as the standing report does.
+    With ``location="current"`` readings are credited to each device's
+    current sector (every open installation in a sector counts), as the
+    standing report does; ``"historical"`` credits each reading to the sector
+    the device stood in when it was taken.
     """
-    per_device = _recent_device_sums(t, as_of, timedelta(days=days), ["humedad_suelo"])
-    places = (_current_sector_devices(t)
-              .join(t.sector.select("id_sector", "id_lote"), "id_sector")
-              .join(t.lote.select("id_lote", F.col("nombre").alias("lote")), "id_lote"))
-    per_plot = (places.join(per_device, "id_dispositivo")
-                .groupBy("id_lote", "lote")
-                .agg(F.sum("s_humedad_suelo").alias("s"), F.sum("c_humedad_suelo").alias("c")))
+    _check_location(location)
+    span = timedelta(days=days)
+    if location == "historical":
+        per_plot = (_historical_sector_sums(t, as_of, span, ["humedad_suelo"], ["id_lote", "lote"])
+                    .select("id_lote", "lote", F.col("s_humedad_suelo").alias("s"),
+                            F.col("c_humedad_suelo").alias("c")))
+    else:
+        per_device = _recent_device_sums(t, as_of, span, ["humedad_suelo"])
+        places = (_current_sector_devices(t)
+                  .join(t.sector.select("id_sector", "id_lote"), "id_sector")
+                  .join(t.lote.select("id_lote", F.col("nombre").alias("lote")), "id_lote"))
+        per_plot = (places.join(per_device, "id_dispositivo")
+                    .groupBy("id_lote", "lote")
+                    .agg(F.sum("s_humedad_suelo").alias("s"), F.sum("c_humedad_suelo").alias("c")))
     return (per_plot
             .select("id_lote", "lote", exact_mean_2dp(F.col("s"), F.col("c")).alias("humedad_promedio"))
             .orderBy(F.col("humedad_promedio").asc_nulls_last(), F.col("id_lote").asc()))
 
 
-def sector_conditions(t: Tables, as_of: str | datetime = AS_OF, hours: int = 24) -> DataFrame:
-    """Mean soil temperature and moisture per current sector over the trailing hours."""
+def sector_conditions(t: Tables, as_of: str | datetime = AS_OF, hours: int = 24,
+                      location: str = "current") -> DataFrame:
+    """Mean soil temperature and moisture per sector over the trailing hours.
+
+    ``location`` credits readings to the device's current sector (the
+    standing report) or, with ``"historical"``, to the sector it was in then.
+    """
+    _check_location(location)
     keys = ["temperatura_suelo", "humedad_suelo"]
-    per_device = _recent_device_sums(t, as_of, timedelta(hours=hours), keys)
-    places = (_current_sector_devices(t)
-              .join(t.sector.select("id_sector", "id_lote", F.col("nombre").alias("sector")), "id_sector")
-              .join(t.lote.select("id_lote", F.col("nombre").alias("lote")), "id_lote"))
-    per_sector = (places.join(per_device, "id_dispositivo")
-                  .groupBy("id_sector", "sector", "id_lote", "lote")
-                  .agg(*[F.sum(f"{p}_{k}").alias(f"{p}_{k}") for k in keys for p in ("s", "c")]))
+    span = timedelta(hours=hours)
+    group = ["id_sector", "sector", "id_lote", "lote"]
+    if location == "historical":
+        per_sector = _historical_sector_sums(t, as_of, span, keys, group)
+    else:
+        per_device = _recent_device_sums(t, as_of, span, keys)
+        places = (_current_sector_devices(t)
+                  .join(t.sector.select("id_sector", "id_lote", F.col("nombre").alias("sector")), "id_sector")
+                  .join(t.lote.select("id_lote", F.col("nombre").alias("lote")), "id_lote"))
+        per_sector = (places.join(per_device, "id_dispositivo")
+                      .groupBy(*group)
+                      .agg(*[F.sum(f"{p}_{k}").alias(f"{p}_{k}") for k in keys for p in ("s", "c")]))
     return (per_sector
             .select("id_sector", "sector", "id_lote", "lote",
                     exact_mean_2dp(F.col("s_temperatura_suelo"), F.col("c_temperatura_suelo")).alias("temp_promedio"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from decimal import Decimal
 
 from surco.operators import alarms
@@ -64,3 +66,33 @@ def test_alarm_evaluation(spark):
     assert got == [(1, 1, Decimal("19.900000")), (2, 2, Decimal("50.100000")), (3, 1, Decimal("10.000000"))]
     bind = sorted((r.id_regla, r.id_dispositivo) for r in alarms.rules_for_devices(t).collect())
     assert bind == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1), (3, 2)]
+
+
+def test_historical_location_credits_the_sector_of_the_time(spark):
+    from surco.plans import reports
+    from tests.frames import device, reading, tables, ts
+    t = tables(
+        spark,
+        campo=[(1, "A", "x", None)],
+        lote=[(10, 1, "LA", None), (20, 1, "LB", None)],
+        sector=[(100, 10, "SA"), (200, 20, "SB")],
+        dispositivo=[device(1)],
+        instalacion_dispositivo=[
+            (1, 1, None, 100, None, ts("2025-11-01 00:00:00"), ts("2025-11-28 00:00:00")),
+            (2, 1, None, 200, None, ts("2025-11-28 00:00:00"), None),      # moved within the week
+        ],
+        medicion=[
+            reading(1, 1, "2025-11-27 12:00:00", '{"humedad_suelo": 20, "temperatura_suelo": 10}'),
+            reading(2, 1, "2025-11-29 12:00:00", '{"humedad_suelo": 40, "temperatura_suelo": 12}'),
+            reading(3, 1, "2025-11-29 23:00:00", '{"humedad_suelo": 30, "temperatura_suelo": 14}'),
+        ],
+    )
+    now = [(r.id_lote, float(r.humedad_promedio)) for r in reports.plot_moisture(t).collect()]
+    then = [(r.id_lote, float(r.humedad_promedio)) for r in reports.plot_moisture(t, location="historical").collect()]
+    assert now == [(20, 30.0)]
+    assert then == [(10, 20.0), (20, 35.0)]
+    day = [(r.id_sector, float(r.humedad_promedio), float(r.temp_promedio))
+           for r in reports.sector_conditions(t, location="historical").collect()]
+    assert day == [(200, 35.0, 13.0)]
+    with pytest.raises(ValueError):
+        reports.plot_moisture(t, location="everywhere")
