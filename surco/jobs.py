@@ -259,7 +259,9 @@ def ingest_uplinks(spark, folder):
     store = TableStore.fresh(spark, "ingest_uplinks")
     q = uplinks.ingest_stream(spark, table_path(folder, "uplink"), table_path(folder, "dispositivo"), store)
     q.awaitTermination()
-    return store.read("lecturas").select(*uplinks.READING_COLUMNS)
+    t = tables(spark, folder)
+    return store.read_or_empty("lecturas", lambda: uplinks.accepted_readings(t.uplink, t.dispositivo)).select(
+        *uplinks.READING_COLUMNS)
 
 
 def store_new_readings(spark, folder):
@@ -277,8 +279,8 @@ def stream_alarms(spark, folder):
     q = readings_streams.alarm_stream(spark, table_path(folder, "medicion"), table_path(folder, "regla_alarma"),
                                       table_path(folder, "dispositivo"), store)
     q.awaitTermination()
-    return store.read("evento_alarma").select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora",
-                                              "valor_detectado")
+    cols = ["id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado"]
+    return store.read_or_empty("evento_alarma", lambda: alarms.evaluate_alarms(tables(spark, folder))).select(*cols)
 
 
 def continuous_rollup(spark, folder):
@@ -287,8 +289,8 @@ def continuous_rollup(spark, folder):
     store = TableStore.fresh(spark, "continuous_rollup")
     q = readings_streams.rollup_stream(spark, table_path(folder, "medicion"), store)
     q.awaitTermination()
-    return store.read("resumen_horario").select("id_dispositivo", "hora", "humedad_promedio",
-                                                "temp_promedio", "caudal_promedio")
+    cols = ["id_dispositivo", "hora", "humedad_promedio", "temp_promedio", "caudal_promedio"]
+    return store.read_or_empty("resumen_horario", lambda: reports.hourly_summary(tables(spark, folder))).select(*cols)
 
 
 def track_connectivity(spark, folder):
@@ -298,6 +300,7 @@ def track_connectivity(spark, folder):
     q = readings_streams.connectivity_stream(spark, table_path(folder, "medicion"),
                                              table_path(folder, "dispositivo"), store)
     q.awaitTermination()
-    sesiones = store.read("sesiones").select("id_dispositivo", "inicio", "fin", "lecturas", "estado")
+    sesiones = (store.read_or_empty("sesiones", lambda: readings_streams.sessions(t.medicion))
+                .select("id_dispositivo", "inicio", "fin", "lecturas", "estado"))
     store.write("dispositivo", readings_streams.update_link_state(t.dispositivo, sesiones))
     return sesiones

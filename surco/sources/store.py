@@ -7,7 +7,10 @@ table back after writing also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surco.session import new_workspace
@@ -76,6 +79,29 @@ class TableStore:
             r = r.schema(schema)
         return r.load(self.path(name))
 
+    def has_data(self, name: str) -> bool:
+        """True when the table's folder holds at least one data file (stops at the first)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return False
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            if not files.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
+    def read_or_empty(self, name: str, like: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table, or no rows shaped like ``like()`` when nothing was stored.
+
+        A stream whose batches all derived no rows leaves a folder without
+        data files; ``like`` builds a plan with the table's columns, only in
+        that case, and the plan is never run.
+        """
+        return self.read(name) if self.has_data(name) else like().where(F.lit(False))
+
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

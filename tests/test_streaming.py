@@ -110,3 +110,26 @@ def test_alarm_stream_whose_first_batch_raises_nothing(spark, sf001):
     q.awaitTermination()
     got = store.read("evento_alarma").select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado")
     _same(got, alarms.evaluate_alarms(t))
+
+
+def test_stream_that_derives_nothing_reads_as_empty(spark, sf001):
+    t = Tables(spark, sf001)
+    # Only devices that never raise an alarm: the stream stores no event at all.
+    fired = alarms.evaluate_alarms(t).select("id_dispositivo").distinct()
+    quiet = t.medicion.join(fired, "id_dispositivo", "left_anti")
+    tmp = tempfile.mkdtemp(prefix="surco-stream-")
+    quiet.coalesce(1).write.parquet(f"{tmp}/src")
+    store = TableStore.fresh(spark, "test_alarm_stream_empty")
+    readings_streams.alarm_stream(spark, f"{tmp}/src", table_path(sf001, "regla_alarma"),
+                                  table_path(sf001, "dispositivo"), store).awaitTermination()
+    assert not store.has_data("evento_alarma")
+    got = store.read_or_empty("evento_alarma", lambda: alarms.evaluate_alarms(t))
+    assert got.count() == 0 and got.columns == alarms.evaluate_alarms(t).columns
+
+
+def test_read_or_empty_prefers_stored_rows(spark):
+    store = TableStore.fresh(spark, "test_read_or_empty")
+    store.write("x", spark.range(3))
+    assert store.has_data("x") and not store.has_data("missing")
+    assert store.read_or_empty("x", lambda: spark.range(0)).count() == 3
+    assert store.read_or_empty("missing", lambda: spark.range(5)).count() == 0
