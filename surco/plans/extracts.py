@@ -135,9 +135,9 @@ def read_field_extract(spark: SparkSession, root: str, tabla: str, id_campo: int
     """The rows of one table in one field's extract: its own folder plus the shared folder."""
     store = TableStore(spark, root)
     own = (store.read(f"campos/{tabla}").where(F.col(KEY) == F.lit(int(id_campo))).drop(KEY)
-           if store.exists(f"campos/{tabla}") else None)
+           if store.has_data(f"campos/{tabla}") else None)
     parts = [own] if own is not None else []
-    if tabla in DEVICE_TABLES and store.exists(f"compartido/{tabla}"):
+    if tabla in DEVICE_TABLES and store.has_data(f"compartido/{tabla}"):
         parts.append(store.read(f"compartido/{tabla}"))
     if not parts:
         raise FileNotFoundError(f"no extract of {tabla} under {root}")

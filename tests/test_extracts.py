@@ -110,8 +110,11 @@ def test_job_matches_brute_force(spark, data_root, scale):
 
 def test_empty_table_is_absent(spark):
     t = _world(spark).with_table("pivote", spark.createDataFrame([], SCHEMAS["pivote"]))
-    got = _counts(extracts.write_field_extracts(t, TableStore.fresh(spark, "test_extracts")))
+    store = TableStore.fresh(spark, "test_extracts")
+    got = _counts(extracts.write_field_extracts(t, store))
     assert not any(tabla == "pivote" for _, tabla in got)
+    with pytest.raises(FileNotFoundError):
+        extracts.read_field_extract(spark, store.root, "pivote", 2)
     assert got[(2, "dispositivo")] == 1 + 2          # device 3 loses its pivot, so its field
 
 
