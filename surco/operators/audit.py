@@ -146,10 +146,15 @@ def _leaks_containing(log: DataFrame, secrets: DataFrame, gram: int = 8) -> Data
 
     Each secret is keyed by its last ``gram`` characters and each image by all
     its substrings of that length, so candidates come from an equi-join;
-    ``contains`` then confirms them.
+    ``contains`` then confirms them.  The secrets (one per device and user)
+    are broadcast when their count fits, so the image substrings are matched
+    where they are made: substrings shared by every image, such as pieces of
+    column names, never gather in one shuffle partition.
     """
-    keyed = (secrets.where(F.length("s") >= gram).distinct()
-             .withColumn("_g", F.substring(F.col("s"), -gram, gram)))
+    from surco.operators.sizing import broadcast_if_bounded
+    keyed = broadcast_if_bounded(
+        secrets.where(F.length("s") >= gram).distinct().withColumn("_g", F.substring(F.col("s"), -gram, gram)),
+        secrets, 128)
     texts = log.select("id_registro", "tabla",
                        F.explode(F.array_compact(F.array("datos_anteriores", "datos_nuevos"))).alias("_img"))
     grams = texts.select("id_registro", "tabla", "_img", F.explode(F.array_distinct(F.expr(
