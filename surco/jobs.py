@@ -49,6 +49,7 @@ def rules_for_devices(spark, folder): return alarms.rules_for_devices(tables(spa
 def alarms_in_period(spark, folder): return alarms.alarms_in_period(tables(spark, folder))
 def alarm_counts_by_rule(spark, folder): return alarms.alarm_counts_by_rule(tables(spark, folder))
 def alarms_by_plot(spark, folder): return alarms.alarms_by_plot(tables(spark, folder))
+def alarm_episodes(spark, folder): return alarms.alarm_episodes(tables(spark, folder))
 
 
 def evaluate_alarms(spark, folder):

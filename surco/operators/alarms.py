@@ -131,3 +131,33 @@ def store_alarm_events(store, events: DataFrame, name: str = "evento_alarma") ->
     stored = store.append(name, numbered.withColumn("dia", F.to_date("fecha_hora")), partition_by=["dia"],
                           cluster_by=["fecha_hora", "id_medicion"], keep_schema=True)
     return stored.select(*EVENT_COLUMNS)
+
+
+# A rule's events on one device more than an hour apart belong to different episodes.
+EPISODE_GAP_MICROS = 3_600_000_000
+
+
+def alarm_episodes(t: Tables, gap_micros: int = EPISODE_GAP_MICROS) -> DataFrame:
+    """Alarm episodes: runs of one rule's events on one device with no gap over ``gap_micros``.
+
+    One row per episode with its first and last event time, the number of
+    events and the lowest and highest value detected.  The previous event and
+    the running episode number are computed per (device, rule, day) and
+    stitched across days, so a device that fires all the time is not one task.
+    """
+    from surco.functions.timeutil import micros_between
+    from surco.operators.sequences import time_chunk, with_previous, with_running_sum
+    keys = ["id_dispositivo", "id_regla"]
+    order = ["fecha_hora", "id_medicion"]
+    ev = evaluate_alarms(t).select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora",
+                                   "valor_detectado").distinct()
+    p = with_previous(ev, keys, order, ["fecha_hora"], time_chunk("fecha_hora"))
+    starts = p.withColumn("_start", (F.col("prev_fecha_hora").isNull()
+                                     | (micros_between(F.col("prev_fecha_hora"), F.col("fecha_hora")) > gap_micros))
+                          .cast("long"))
+    numbered = with_running_sum(starts, keys, order, "_start", time_chunk("fecha_hora"), "_episodio")
+    return (numbered.groupBy(*keys, "_episodio")
+            .agg(F.min("fecha_hora").alias("inicio"), F.max("fecha_hora").alias("fin"),
+                 F.count(F.lit(1)).alias("eventos"),
+                 F.min("valor_detectado").alias("valor_min"), F.max("valor_detectado").alias("valor_max"))
+            .select(*keys, "inicio", "fin", "eventos", "valor_min", "valor_max"))
