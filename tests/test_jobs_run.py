@@ -1,4 +1,4 @@
-"""Every job runs over the smallest tables and returns rows with a stable schema."""
+"""Every job runs over the smallest tables, and over tables with nulls and repeats, with a stable schema."""
 
 from __future__ import annotations
 
@@ -14,8 +14,9 @@ NAMES = sorted(n for n, f in vars(jobs).items()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_runs(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_job_runs(spark, data_root, name, scale):
+    folder = str(data_root / scale)
     df = getattr(jobs, name)(spark, folder)
     first = df.schema
     assert df.count() >= 0
