@@ -7,7 +7,7 @@ moved only counts for the plot it stood in at the time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import payload_value
@@ -27,9 +27,14 @@ def latest_irrigation(t: Tables) -> DataFrame:
              F.col("_a.fecha_inicio").alias("inicio"), F.col("_a.fecha_fin").alias("fin"))
 
 
-def _sector_moisture(t: Tables) -> DataFrame:
-    """Distinct (reading, sector, plot) placements of readings with a moisture value."""
-    r = distinct_readings(t.medicion).join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi")
+def _sector_moisture(t: Tables, within: Column | None = None) -> DataFrame:
+    """Distinct (reading, sector, plot) placements of readings with a moisture value.
+
+    ``within`` restricts the readings by time before the dedupe, which is
+    exact because copies of a reading share its time.
+    """
+    m = t.medicion if within is None else t.medicion.where(within)
+    r = distinct_readings(m).join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi")
     v = (r.select("id_medicion", "id_dispositivo", "fecha_hora",
                   payload_value("valores_medidos", "humedad_suelo").alias("humedad"))
          .where(F.col("humedad").isNotNull()))
@@ -42,7 +47,14 @@ def irrigation_effect(t: Tables, span_hours: float = 24) -> DataFrame:
     """Plot moisture in the span before and after its latest irrigation started."""
     latest = latest_irrigation(t)
     span = F.lit(int(span_hours * MICROS_PER_HOUR))
-    per_plot = (_sector_moisture(t).select("id_medicion", "fecha_hora", "humedad", "id_lote")
+    # Only readings within the span of some plot's start can count: bound them
+    # by the earliest and latest start (one-row subqueries) before the dedupe
+    # and placement, so the rest of the history is never shuffled.
+    first = latest.agg(F.unix_micros(F.min("inicio"))).scalar()
+    last = latest.agg(F.unix_micros(F.max("inicio"))).scalar()
+    ts_all = F.unix_micros("fecha_hora")
+    window = (ts_all >= first - span) & (ts_all < last + span)
+    per_plot = (_sector_moisture(t, window).select("id_medicion", "fecha_hora", "humedad", "id_lote")
                 .dropDuplicates(["id_medicion", "id_lote"]))
     j = per_plot.join(latest.select("id_lote", "inicio"), "id_lote")
     ts, start = F.unix_micros("fecha_hora"), F.unix_micros("inicio")
@@ -59,7 +71,15 @@ def irrigation_effect(t: Tables, span_hours: float = 24) -> DataFrame:
 def moisture_during_irrigation(t: Tables) -> DataFrame:
     """Mean sector moisture while the plot's latest assignment was in force."""
     latest = latest_irrigation(t)
-    j = _sector_moisture(t).join(latest, "id_lote")
+    # Bound the readings by the earliest start and the latest end (none while
+    # an assignment is open) before the dedupe; the join then applies each
+    # plot's own period.
+    first = latest.agg(F.unix_micros(F.min("inicio"))).scalar()
+    last = latest.agg(F.when(F.max(F.col("fin").isNull().cast("int")) == 1, F.lit(None).cast("long"))
+                      .otherwise(F.unix_micros(F.max("fin")))).scalar()
+    ts = F.unix_micros("fecha_hora")
+    window = (ts >= first) & (last.isNull() | (ts < last))
+    j = _sector_moisture(t, window).join(latest, "id_lote")
     inside = j.where(in_period(F.col("fecha_hora"), F.col("inicio"), F.col("fin")))
     return inside.groupBy("id_sector", "id_lote", "id_asignacion").agg(
         F.avg("humedad").cast("double").alias("humedad_promedio"),
