@@ -41,12 +41,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[DataFrame], Column],
              derive: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None] | None = None,
-             available_now: bool = True):
+             available_now: bool = True, after_batch: Callable[[DataFrame, int], None] | None = None):
     """Run ``stream`` into ``<name>_staged`` and keep ``name`` = derive(staged) per part.
 
     ``derive`` receives the staged rows of the touched parts (with ``_part``)
-    and must return rows carrying ``_part``.  ``on_batch`` sees each raw batch.
-    Returns the started query (``awaitTermination`` for available-now runs).
+    and must return rows carrying ``_part``.  ``on_batch`` sees each raw batch
+    before it is staged, ``after_batch`` after ``name`` is updated (to keep a
+    second table derived from ``name``).  Returns the started query
+    (``awaitTermination`` for available-now runs).
     """
     staged_name = f"{name}_staged"
 
@@ -60,6 +62,8 @@ def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[Da
             touched = staged.select(PART).distinct()
             rows = store.read(staged_name, schema=staged.schema).join(touched, PART, "left_semi").drop(BATCH)
             store.overwrite_partitions(name, derive(rows), [PART])
+            if after_batch is not None:
+                after_batch(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surco.functions.timeutil import MICROS_PER_HOUR, instant, micros_between, ts_lit
+from surco.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, instant, micros_between, ts_lit
 from surco.operators.alarms import evaluate_readings
 from surco.operators.readings import distinct_readings
 from surco.operators.sequences import time_chunk, with_previous, with_running_sum
@@ -69,6 +69,11 @@ def sessions(readings: DataFrame, as_of: str | datetime = AS_OF, gap_micros: int
     s = numbered.groupBy("id_dispositivo", "_session").agg(
         F.min("fecha_hora").alias("inicio"), F.max("fecha_hora").alias("fin"),
         F.count(F.lit(1)).alias("lecturas"))
+    return _with_state(s, as_of, gap_micros)
+
+
+def _with_state(s: DataFrame, as_of, gap_micros: int) -> DataFrame:
+    """Sessions numbered per device with ``estado``: connected for a last session ending recently."""
     last = s.groupBy("id_dispositivo").agg(F.max("_session").alias("_last"))
     cut = ts_lit(instant(as_of) - timedelta(microseconds=gap_micros))
     return (s.join(last, "id_dispositivo")
@@ -77,16 +82,75 @@ def sessions(readings: DataFrame, as_of: str | datetime = AS_OF, gap_micros: int
             .select("id_dispositivo", "inicio", "fin", "lecturas", "estado"))
 
 
+def day_fragments(readings: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
+    """Connected runs of each device inside each UTC day.
+
+    One row per run: (id_dispositivo, dia, inicio, fin, lecturas), where a
+    silence longer than the gap ends a run and ``lecturas`` counts distinct
+    reading times.  A window spans one device's readings of one day.
+    """
+    times = (readings.select("id_dispositivo", "fecha_hora").distinct()
+             .withColumn("dia", F.to_date("fecha_hora")))
+    w = Window.partitionBy("id_dispositivo", "dia").orderBy("fecha_hora")
+    prev = F.lag("fecha_hora").over(w)
+    starts = times.withColumn("_start", (prev.isNull() | (micros_between(prev, F.col("fecha_hora")) > gap_micros))
+                              .cast("long"))
+    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)))
+    return (runs.groupBy("id_dispositivo", "dia", "_run")
+            .agg(F.min("fecha_hora").alias("inicio"), F.max("fecha_hora").alias("fin"),
+                 F.count(F.lit(1)).alias("lecturas"))
+            .drop("_run"))
+
+
+def sessions_from_fragments(fragments: DataFrame, as_of: str | datetime = AS_OF,
+                            gap_micros: int = GAP_MICROS) -> DataFrame:
+    """The sessions of ``sessions`` rebuilt from day fragments.
+
+    Consecutive fragments of a device merge when the silence between them is
+    at most the gap; the result equals sessions over the readings themselves.
+    Fragments number about one per device and day, far fewer than readings.
+    """
+    chunk = time_chunk("inicio", 30 * MICROS_PER_DAY)
+    p = with_previous(fragments, ["id_dispositivo"], ["inicio"], ["fin"], chunk)
+    starts = p.withColumn("_start", (F.col("prev_fin").isNull()
+                                     | (micros_between(F.col("prev_fin"), F.col("inicio")) > gap_micros))
+                          .cast("long"))
+    numbered = with_running_sum(starts, ["id_dispositivo"], ["inicio"], "_start", chunk, "_session")
+    s = numbered.groupBy("id_dispositivo", "_session").agg(
+        F.min("inicio").alias("inicio"), F.max("fin").alias("fin"), F.sum("lecturas").alias("lecturas"))
+    return _with_state(s, as_of, gap_micros)
+
+
 def connectivity_stream(spark: SparkSession, medicion_path: str, dispositivo_path: str, store: TableStore,
                         as_of: str | datetime = AS_OF, max_files_per_trigger: int | None = None):
-    """Maintain ``sesiones`` (by device bucket) from the readings of known devices."""
-    def derive(rows: DataFrame) -> DataFrame:
+    """Maintain ``sesiones`` (by device bucket) from the readings of known devices.
+
+    Each batch recomputes the day fragments of the days it touches
+    (``fragmentos``, by day), then the sessions of the device buckets it
+    touches from the fragments alone, so a batch never re-reads the whole
+    reading history.
+    """
+    bucket = bucket_part("id_dispositivo")
+
+    def known(rows: DataFrame) -> DataFrame:
         devices = spark.read.schema(SCHEMAS["dispositivo"]).parquet(dispositivo_path).select("id_dispositivo")
-        known = rows.join(devices, "id_dispositivo", "left_semi")
-        return sessions(known, as_of).withColumn(PART, bucket_part("id_dispositivo")(known))
+        return rows.join(devices, "id_dispositivo", "left_semi")
+
+    def derive(rows: DataFrame) -> DataFrame:
+        return day_fragments(known(rows.drop(PART))).withColumn(PART, F.col("dia").cast("string"))
+
+    def refresh_sessions(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(bucket(batch).alias("_bucket")).distinct()
+        if not store.has_data("fragmentos"):
+            return
+        frags = store.read("fragmentos").drop(PART)
+        frags = frags.withColumn("_bucket", bucket(frags)).join(touched, "_bucket", "left_semi").drop("_bucket")
+        rebuilt = sessions_from_fragments(frags.drop("dia"), as_of)
+        store.overwrite_partitions("sesiones", rebuilt.withColumn(PART, bucket(rebuilt)), [PART])
 
     stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
-    return maintain(stream, store, "sesiones", bucket_part("id_dispositivo"), derive)
+    return maintain(stream, store, "fragmentos", day_part("fecha_hora"), derive, after_batch=refresh_sessions)
 
 
 def update_link_state(dispositivo: DataFrame, sesiones: DataFrame) -> DataFrame:

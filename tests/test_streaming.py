@@ -133,3 +133,26 @@ def test_read_or_empty_prefers_stored_rows(spark):
     assert store.has_data("x") and not store.has_data("missing")
     assert store.read_or_empty("x", lambda: spark.range(0)).count() == 3
     assert store.read_or_empty("missing", lambda: spark.range(5)).count() == 0
+
+
+def test_late_reading_merges_sessions_across_midnight(spark):
+    from tests.frames import device, frame, reading
+    tmp = tempfile.mkdtemp(prefix="surco-stream-")
+    dev_path = f"{tmp}/dispositivo"
+    frame(spark, "dispositivo", [device(1), device(2)]).write.parquet(dev_path)
+    batches = [
+        [reading(1, 1, "2025-10-01 22:00:00", "{}"), reading(2, 1, "2025-10-02 01:30:00", "{}"),
+         reading(3, 2, "2025-10-01 08:00:00", "{}")],
+        [reading(4, 1, "2025-10-01 23:45:00", "{}")],      # late: closes the 3.5 h gap across midnight
+        [reading(5, 2, "2025-10-01 09:00:00", "{}"),       # late, in an old day
+         reading(6, 1, "2025-10-02 01:30:00", "{}", counter=2)],  # a copy of an existing time
+    ]
+    src = f"{tmp}/src"
+    for rows in batches:
+        frame(spark, "medicion", rows).coalesce(1).write.mode("append").parquet(src)
+    store = TableStore.fresh(spark, "test_conn_late")
+    readings_streams.connectivity_stream(spark, src, dev_path, store, max_files_per_trigger=1).awaitTermination()
+    got = store.read("sesiones").select("id_dispositivo", "inicio", "fin", "lecturas", "estado")
+    everything = frame(spark, "medicion", [r for rows in batches for r in rows])
+    _same(got, readings_streams.sessions(everything))
+    assert sorted((r.id_dispositivo, r.lecturas) for r in got.collect()) == [(1, 3), (2, 2)]
