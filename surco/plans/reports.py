@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from surco.functions.payload import payload_values
 from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
-from surco.operators.temporal import current_rows, locate, located_readings
+from surco.operators.temporal import current_rows, locate
 from surco.sources.tables import Tables
 
 AS_OF = "2025-11-30T00:00:00Z"
