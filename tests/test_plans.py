@@ -38,3 +38,23 @@ def test_time_filter_reaches_the_scan_and_dedupe_is_partial(spark, sf001):
     assert "GreaterThanOrEqual(fecha_hora,2025-11-23" in text
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "ReadSchema: struct<id_medicion:bigint,id_dispositivo:bigint,fecha_hora:timestamp,valores_medidos:string,contador_mensajes:bigint>" in text
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from surco.operators.sizing import broadcast_if_bounded
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    small = spark.range(100).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+        assert hinted(broadcast_if_bounded(small, small))            # 100 rows x 256 B fit in 1 MB
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
+        assert not hinted(broadcast_if_bounded(small, small))        # 25.6 KB do not fit in 1 KB
+        assert hinted(broadcast_if_bounded(small, spark.range(2)))   # the bound, not the frame, is counted
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not hinted(broadcast_if_bounded(small, small))        # broadcasts turned off
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
