@@ -89,9 +89,10 @@ def similar_days(t: Tables, id_campo: int | None = None, dia: str | date = "2025
     field = (F.lit(int(id_campo)) if id_campo is not None
              else t.campo.agg(F.min("id_campo")).scalar())
     prof = prof.where(F.col("id_campo") == field)
-    # The target day's profile: one row per field and day, read as scalar subqueries.
+    # The target day's profile (one row per field and day), read once as a
+    # one-row struct subquery rather than one subquery per variable.
     on_day = prof.where(F.col("dia") == F.lit(day(dia)))
-    target = {c: on_day.select(F.max(c)).scalar() for c in PROFILE_KEYS}
+    target = on_day.select(F.struct(*[F.max(c).alias(c) for c in PROFILE_KEYS])).scalar()
     dist = F.sqrt(sum((F.col(c) - target[c]) ** 2 for c in PROFILE_KEYS))
     scored = (prof.where(F.col("dia") != F.lit(day(dia)))
               .select("dia", dist.alias("distancia"))
