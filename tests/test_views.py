@@ -33,3 +33,15 @@ def test_missing_tables_are_skipped(spark, sf001, tmp_path):
     names = register_views(spark, str(tmp_path))
     assert "dispositivo" in names and "medicion" not in names and "hourly_summary" not in names
     assert "device_directory" in names
+
+
+def test_visible_views_follow_the_given_user(spark, sf001):
+    t = Tables(spark, sf001)
+    admin = t.usuario.where("perfil = 'Administrador'").select("id_usuario").orderBy("id_usuario").first()
+    user = admin[0] if admin is not None else None
+    register_views(spark, sf001, user=user)
+    _same(spark.sql("SELECT * FROM visible_fields"), tenancy.visible_fields(t, user))
+    _same(spark.sql("SELECT * FROM visible_devices"), tenancy.visible_devices(t, user))
+    register_views(spark, sf001, user=None)     # no user: only the devices with no open installation
+    rows = spark.sql("SELECT DISTINCT motivo FROM visible_devices").collect()
+    assert {r.motivo for r in rows} <= {"sin_instalacion"}
