@@ -50,10 +50,10 @@ def irrigation_effect(t: Tables, span_hours: float = 24) -> DataFrame:
     # Only readings within the span of some plot's start can count: bound them
     # by the earliest and latest start (one-row subqueries) before the dedupe
     # and placement, so the rest of the history is never shuffled.
-    first = latest.agg(F.unix_micros(F.min("inicio"))).scalar()
-    last = latest.agg(F.unix_micros(F.max("inicio"))).scalar()
+    starts = latest.agg(F.struct(F.unix_micros(F.min("inicio")).alias("first"),
+                                 F.unix_micros(F.max("inicio")).alias("last"))).scalar()
     ts_all = F.unix_micros("fecha_hora")
-    window = (ts_all >= first - span) & (ts_all < last + span)
+    window = (ts_all >= starts["first"] - span) & (ts_all < starts["last"] + span)
     per_plot = (_sector_moisture(t, window).select("id_medicion", "fecha_hora", "humedad", "id_lote")
                 .dropDuplicates(["id_medicion", "id_lote"]))
     j = per_plot.join(latest.select("id_lote", "inicio"), "id_lote")
@@ -74,11 +74,12 @@ def moisture_during_irrigation(t: Tables) -> DataFrame:
     # Bound the readings by the earliest start and the latest end (none while
     # an assignment is open) before the dedupe; the join then applies each
     # plot's own period.
-    first = latest.agg(F.unix_micros(F.min("inicio"))).scalar()
-    last = latest.agg(F.when(F.max(F.col("fin").isNull().cast("int")) == 1, F.lit(None).cast("long"))
-                      .otherwise(F.unix_micros(F.max("fin")))).scalar()
+    bounds = latest.agg(F.struct(
+        F.unix_micros(F.min("inicio")).alias("first"),
+        F.when(F.max(F.col("fin").isNull().cast("int")) == 1, F.lit(None).cast("long"))
+         .otherwise(F.unix_micros(F.max("fin"))).alias("last"))).scalar()
     ts = F.unix_micros("fecha_hora")
-    window = (ts >= first) & (last.isNull() | (ts < last))
+    window = (ts >= bounds["first"]) & (bounds["last"].isNull() | (ts < bounds["last"]))
     j = _sector_moisture(t, window).join(latest, "id_lote")
     inside = j.where(in_period(F.col("fecha_hora"), F.col("inicio"), F.col("fin")))
     return inside.groupBy("id_sector", "id_lote", "id_asignacion").agg(
