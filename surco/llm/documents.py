@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     as row numbers stay fixed if a task runs again.
     """
     return TableStore.fresh(df.sparkSession, "llm").write(name, df, keep_schema=True)
+
+
+def portions(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[list[str]]:
+    """Runs of whole texts, null as empty, that together hold about ``characters`` characters (one text at least)."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text or "")
+        size += len(portion[-1])
+        if size >= characters:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
