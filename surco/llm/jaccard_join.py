@@ -26,6 +26,8 @@ from surco.llm.components import components
 from surco.llm.documents import portions, read_documents, stored
 
 GROUP = 1 << 17  # shingles of a group, on average, and of the texts compared with it at a time
+LEAST_WEIGHT = 64  # shingles that a text counts as at least, which bounds the texts of a group
+COLUMNS = 1024  # shingles whose presence is multiplied out at a time
 SCHEMES = 8  # other ways to cut the slices, for sets that leave too many of them empty
 ODD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, a common hash multiplier
 
@@ -111,8 +113,8 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
     """Add ``print`` (equal for equal shingle sets, null for empty ones) and the sorted hashes ``set`` to a table with a text."""
     @F.pandas_udf("print binary, set array<long>")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            found = [s for some in portions(texts) for s in shingles(some, words)]
+        for some in (p for texts in batches for p in portions(texts)):
+            found = list(shingles(some, words))
             yield pd.DataFrame({"print": [fingerprint(s) for s in found], "set": [s.view(np.int64) for s in found]})
 
     return docs.withColumn("s", sets("text")).select(*[c for c in docs.columns if c != "text"], "s.*")
@@ -123,8 +125,8 @@ def with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     @F.pandas_udf("print binary, size long, keys array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         slices = Slices(percent)
-        for texts in batches:
-            rows = [(fingerprint(s), len(s), slices.keys(s).view(np.int64)) for some in portions(texts) for s in shingles(some, words)]
+        for some in (p for texts in batches for p in portions(texts)):
+            rows = [(fingerprint(s), len(s), slices.keys(s).view(np.int64)) for s in shingles(some, words)]
             yield pd.DataFrame(rows, columns=["print", "size", "keys"])
 
     return docs.select("doc_id", keys("text").alias("s")).select("doc_id", "s.*")
@@ -141,9 +143,9 @@ def links_between(queries: list[np.ndarray], members: list[np.ndarray], percent:
     token, both = number[token], np.zeros((len(queries), len(members)), dtype=np.float32)
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
-    for first in range(0, len(shared), 4096):
-        a, b = np.searchsorted(token, [first, first + 4096])
-        has = np.zeros((len(queries) + len(members), 4096), dtype=np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        a, b = np.searchsorted(token, [first, first + COLUMNS])
+        has = np.zeros((len(queries) + len(members), COLUMNS), dtype=np.float32)
         has[owner[a:b], token[a:b] - first] = 1
         both += has[:len(queries)] @ has[len(queries):].T
     sizes = np.add.outer([len(s) for s in queries], [len(s) for s in members])
@@ -193,7 +195,8 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     # a text's home group gathers those with the same most widely shared token, cut to a bounded size
     homes = tokens.groupBy("print").agg(F.max(F.struct("texts", "token"))["token"].alias("home"),
                                         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / GROUP).alias("parts"))
+    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
+    parts = homes.groupBy("home").agg(F.ceil(weight / GROUP).alias("parts"))
     homes = homes.join(parts, "home").select(
         "print", "doc_id", "size", F.xxhash64("home", F.pmod(F.xxhash64("print"), "parts")).alias("home"))
     homes = stored(homes, "groups")
@@ -205,7 +208,7 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     asks = (placed.join(matrix, "token").where(F.col("home") >= F.col("group")).select("print", "size", "home", "group").distinct()
             .join(single, ["home", "group"], "left_anti"))
     asks = stored(asks, "qualifying_groups")
-    blocks = asks.groupBy("group").agg(F.ceil(F.sum("size") / GROUP).alias("blocks"))
+    blocks = asks.groupBy("group").agg(F.ceil(weight / GROUP).alias("blocks"))
     unit = lambda block: F.xxhash64("group", block)
     queries = (asks.join(blocks, "group")
                .select("print", unit(F.pmod(F.xxhash64("print"), "blocks")).alias("unit"), F.lit(True).alias("asks")))
