@@ -216,11 +216,13 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
                .select("print", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
                .select("print", unit(F.col("block")).alias("unit"), F.lit(False).alias("asks")))
 
-    # read the texts to compare once more; the fingerprint tells apart texts that share an id
+    # Read the texts to compare once more; the fingerprint tells apart texts that share an id.
+    # Both joins hash the narrow side within each partition, so texts and sets are never sorted.
     wanted = homes.select(F.col("doc_id").alias("id"), F.col("print").alias("wanted"))
-    texts = with_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("wanted", "text"), words)
-    compared = stored(texts.where("print = wanted").select("print", "set").dropDuplicates(["print"]), "compared_sets")
-    return sets, opened(queries.unionByName(members).join(compared, "print"), percent)
+    texts = with_sets(docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("wanted", "text"), words)
+    compared = stored(texts.where("print = wanted").select("print", "set"), "compared_sets")
+    visits = queries.unionByName(members).hint("shuffle_hash")
+    return sets, opened(compared.join(visits, "print"), percent)
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
