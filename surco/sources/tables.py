@@ -112,6 +112,12 @@ class Tables:
             self._frames[name] = scan_table(self.spark, self.folder, name)
         return self._frames[name]
 
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns a table really has in its files, whatever schema is declared."""
+        if name in self._frames or self.folder is None:
+            return self.table(name).columns
+        return self.spark.read.parquet(table_path(self.folder, name)).columns
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -39,6 +39,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return r.parquet(stream_path(path))
 
 
+def touched_parts(rows: DataFrame) -> list[str]:
+    """The parts of a batch: a few days or buckets, however many rows it has."""
+    return sorted(r[0] for r in rows.select(PART).distinct().collect() if r[0] is not None)
+
+
+def only_parts(stored: DataFrame, parts: list[str]) -> DataFrame:
+    """Stored rows of the given parts; the literal list prunes all other partition folders."""
+    return stored.where(F.col(PART).isin(parts))
+
+
 def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[DataFrame], Column],
              derive: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None] | None = None,
              available_now: bool = True, after_batch: Callable[[DataFrame, int], None] | None = None):
@@ -59,8 +69,7 @@ def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[Da
                 on_batch(batch, batch_id)
             staged = batch.withColumn(PART, part(batch)).withColumn(BATCH, F.lit(int(batch_id)))
             store.overwrite_partitions(staged_name, staged, [PART, BATCH])
-            touched = staged.select(PART).distinct()
-            rows = store.read(staged_name, schema=staged.schema).join(touched, PART, "left_semi").drop(BATCH)
+            rows = only_parts(store.read(staged_name, schema=staged.schema), touched_parts(staged)).drop(BATCH)
             store.overwrite_partitions(name, derive(rows), [PART])
             if after_batch is not None:
                 after_batch(batch, batch_id)

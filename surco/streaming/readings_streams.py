@@ -1,9 +1,10 @@
 """Streams over stored readings: alarms on arrival, hourly rollup, connectivity.
 
-All three stage the readings they receive and recompute only what a batch
-touched (see ``surco.streaming.incremental``).  The dedupe of repeated
-readings spans batches because the recompute reads every staged copy of the
-touched part.
+The rollup and the connectivity stream stage the readings they receive and
+recompute only what a batch touched (see ``surco.streaming.incremental``).  The
+dedupe of repeated readings spans batches because the recompute reads every
+staged copy of the touched part.  Alarms are appended: each reading is evaluated
+once, when it first arrives.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from surco.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, instant, micros_between, ts_lit
 from surco.operators.alarms import evaluate_readings
-from surco.operators.readings import distinct_readings
+from surco.operators.readings import READING_KEY, distinct_readings
 from surco.operators.sequences import time_chunk, with_previous, with_running_sum
 from surco.plans.reports import hourly_means
 from surco.sources.store import TableStore
 from surco.sources.tables import SCHEMAS
-from surco.streaming.incremental import PART, bucket_part, day_part, file_stream, maintain
+from surco.streaming.incremental import BATCH, PART, bucket_part, day_part, file_stream, maintain, only_parts, touched_parts
 
 AS_OF = "2025-11-30T00:00:00Z"
 GAP_MICROS = 2 * MICROS_PER_HOUR
@@ -28,18 +29,46 @@ GAP_MICROS = 2 * MICROS_PER_HOUR
 
 def alarm_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispositivo_path: str,
                  store: TableStore, max_files_per_trigger: int | None = None):
-    """Maintain ``evento_alarma`` (by day) from the readings stream.
+    """Append alarm events to ``evento_alarma`` from the readings stream.
 
-    Rules and devices are re-read for every batch.
+    Each reading is evaluated once, with the rules and devices of the batch it
+    first arrives in; ``lecturas_evaluadas`` remembers the keys per day.  If a
+    copy with a lower id arrives later, the stored events take that id and are
+    not evaluated again.  A batch that runs again replaces its own partitions.
     """
-    def derive(rows: DataFrame) -> DataFrame:
-        rules = spark.read.schema(SCHEMAS["regla_alarma"]).parquet(regla_path)
-        devices = spark.read.schema(SCHEMAS["dispositivo"]).parquet(dispositivo_path)
-        ev = evaluate_readings(distinct_readings(rows.drop(PART)), devices, rules)
-        return ev.withColumn(PART, F.to_date("fecha_hora").cast("string"))
+    def earlier(name: str, parts: list[str], batch_id: int) -> DataFrame | None:
+        return only_parts(store.read(name), parts).where(F.col(BATCH) != batch_id) if store.has_data(name) else None
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = distinct_readings(batch).withColumn(PART, F.to_date("fecha_hora").cast("string")).persist()
+        try:
+            parts = touched_parts(rows)
+            seen, new = earlier("lecturas_evaluadas", parts, batch_id), rows
+            if seen is not None:
+                known = seen.groupBy(PART, *READING_KEY).agg(F.min("id_medicion").alias("_id"))
+                new = rows.join(known, [PART, *READING_KEY], "left_anti")
+                lower = rows.join(known, [PART, *READING_KEY]).where(F.col("id_medicion") < F.col("_id"))
+                _renumber(lower.select(F.col("_id").alias("id_medicion"), F.col("id_medicion").alias("_new")), parts, batch_id)
+            rules = spark.read.schema(SCHEMAS["regla_alarma"]).parquet(regla_path)
+            devices = spark.read.schema(SCHEMAS["dispositivo"]).parquet(dispositivo_path)
+            staged = lambda df: df.withColumn(PART, F.to_date("fecha_hora").cast("string")).withColumn(BATCH, F.lit(int(batch_id)))
+            store.overwrite_partitions("evento_alarma", staged(evaluate_readings(new, devices, rules)), [PART, BATCH])
+            store.overwrite_partitions("lecturas_evaluadas", staged(rows.select("id_medicion", *READING_KEY)), [PART, BATCH])
+        finally:
+            rows.unpersist()
+
+    def _renumber(ids: DataFrame, parts: list[str], batch_id: int) -> None:
+        events = earlier("evento_alarma", parts, batch_id)
+        if events is None:
+            return
+        touched = events.join(ids, "id_medicion", "left_semi").select(PART, BATCH).distinct()
+        changed = (events.join(touched, [PART, BATCH], "left_semi").join(ids, "id_medicion", "left")
+                   .withColumn("id_medicion", F.coalesce("_new", "id_medicion")).select(*events.columns).checkpoint())
+        store.overwrite_partitions("evento_alarma", changed, [PART, BATCH])
 
     stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
-    return maintain(stream, store, "evento_alarma", day_part("fecha_hora"), derive)
+    return (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", store.path("_checkpoint_evento_alarma"))
+            .trigger(availableNow=True).start())
 
 
 def rollup_stream(spark: SparkSession, medicion_path: str, store: TableStore,

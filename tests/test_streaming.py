@@ -156,3 +156,35 @@ def test_late_reading_merges_sessions_across_midnight(spark):
     everything = frame(spark, "medicion", [r for rows in batches for r in rows])
     _same(got, readings_streams.sessions(everything))
     assert sorted((r.id_dispositivo, r.lecturas) for r in got.collect()) == [(1, 3), (2, 2)]
+
+
+def test_stored_alarms_stay_when_the_rules_change(spark):
+    from datetime import datetime
+    from surco.sources.tables import SCHEMAS
+    folder = tempfile.mkdtemp(prefix="surco-stream-")
+    store = TableStore.fresh(spark, "test_alarm_rules")
+    at = datetime(2025, 11, 1, 12)
+    devices = spark.createDataFrame([(1, 1)], "id_dispositivo long, id_tipo long")
+    devices.write.parquet(f"{folder}/devices")
+
+    def run(rule: int, readings: list) -> set:
+        rows = [(i, 1, 9, at, f'{{"humedad_suelo": {v}}}', None, None, n) for i, n, v in readings]
+        spark.createDataFrame(rows, SCHEMAS["medicion"]).coalesce(1).write.mode("append").parquet(f"{folder}/readings")
+        spark.createDataFrame([(rule, "humedad_suelo", "d", None, None, True, None)], SCHEMAS["regla_alarma"]).withColumn(
+            "umbral_superior", F.lit(10).cast("decimal(18,6)")).write.parquet(f"{folder}/rules{rule}")
+        readings_streams.alarm_stream(spark, f"{folder}/readings", f"{folder}/rules{rule}", f"{folder}/devices", store).awaitTermination()
+        return {(r.id_medicion, r.id_regla) for r in store.read("evento_alarma").collect()}
+
+    assert run(1, [(10, 1, 50), (11, 2, 5), (12, 3, 60)]) == {(10, 1), (12, 1)}
+    # a copy with a lower id, a copy with a higher one, and a new reading, under another rule
+    assert run(2, [(7, 1, 50), (20, 3, 60), (21, 4, 70)]) == {(7, 1), (12, 1), (21, 2)}
+
+
+def test_a_batch_reads_only_the_parts_it_touches(spark):
+    from surco.streaming.incremental import PART, only_parts
+    store = TableStore.fresh(spark, "test_parts")
+    rows = spark.range(6).withColumn(PART, F.col("id").cast("string"))
+    stored = only_parts(store.overwrite_partitions("t", rows, [PART]), ["2", "4"])
+    assert {r.id for r in stored.collect()} == {2, 4}
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and f"{PART}#" in plan.split("PartitionFilters: [")[1].split("]")[0]
