@@ -110,7 +110,11 @@ def log_truncation(spark, folder):
 
 
 # Data quality
-def check_not_null(spark, folder): return quality.check_not_null(tables(spark, folder))
+def check_not_null(spark, folder):
+    """Store every table, rows without a required value apart in quarantine; return the violations."""
+    return quality.quarantine_nulls(tables(spark, folder), TableStore.fresh(spark, "check_not_null"))
+
+
 def check_unique(spark, folder): return quality.check_unique(tables(spark, folder))
 def check_foreign_keys(spark, folder): return quality.check_foreign_keys(tables(spark, folder))
 def check_enums(spark, folder): return quality.check_enums(tables(spark, folder))
@@ -232,20 +236,6 @@ def update_where(spark, folder):
     return store.write("dispositivo_afectado", affected)
 
 
-def delete_with_cascade(spark, folder):
-    """Delete every field without children; others are refused. Grants cascade."""
-    t = tables(spark, folder)
-    store = TableStore.fresh(spark, "delete_with_cascade")
-    remaining, deleted, refused = writes.delete_where(t, "campo", F.lit(True))
-    deleted = store.write("campo_borrado", deleted)
-    store.write("campo", remaining)
-    store.write("usuario", writes.cascade_grants(t.usuario, deleted))
-    return (deleted.select(F.lit("campo").alias("tabla"), F.col("id_campo").alias("id"),
-                           F.lit("deleted").alias("resultado"))
-            .unionByName(refused.select(F.lit("campo").alias("tabla"), F.col("id_campo").alias("id"),
-                                        F.lit("refused").alias("resultado"))))
-
-
 # Ingestion and streams
 def quarantine_uplinks(spark, folder):
     """Write the uplinks the ingestion rejects, with the reason, to a quarantine table."""

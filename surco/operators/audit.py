@@ -11,11 +11,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions.jsonops import json_contains, json_values_differ
-from surco.functions.payload import payload_variant_map
+from surco.functions.payload import payload_variant_map, with_payload_map
 from surco.functions.timeutil import micros_between, since, ts_lit
 from surco.operators.sequences import time_chunk, with_previous
 from surco.sources.tables import SCHEMAS, Tables
@@ -108,10 +108,8 @@ def record_history(t: Tables, tabla: str = "dispositivo", key: dict[str, Any] |
             .orderBy(F.col("fecha_hora").desc(), F.col("id_registro").desc()))
 
 
-def changed_keys(before: Column, after: Column) -> Column:
-    """Sorted top-level keys whose JSON values differ between two images; null if none."""
-    a = payload_variant_map(before)
-    b = payload_variant_map(after)
+def changed_keys(a: Column, b: Column) -> Column:
+    """Sorted keys whose values differ between two parsed images (columns of typed maps); null if none."""
     keys = F.array_distinct(F.concat(F.map_keys(a), F.map_keys(b)))
     diff = F.array_sort(F.filter(keys, lambda k: json_values_differ(F.try_element_at(a, k), F.try_element_at(b, k))))
     return F.when(F.size(diff) > 0, diff)
@@ -120,11 +118,10 @@ def changed_keys(before: Column, after: Column) -> Column:
 def recompute_changed_columns(t: Tables) -> DataFrame:
     """Recompute each update's changed columns from its images and compare with the log."""
     log = t.registro_cambios.where(F.col("operacion") == "UPDATE")
-    parsed = log.where(payload_variant_map("datos_anteriores").isNotNull()
-                       & payload_variant_map("datos_nuevos").isNotNull())
-    out = parsed.select("id_registro", "tabla",
-                        changed_keys(F.col("datos_anteriores"), F.col("datos_nuevos")).alias("calculadas"),
-                        F.col("columnas_modificadas").alias("registradas"))
+    parsed = with_payload_map(with_payload_map(log, "_a", "datos_anteriores", typed=True), "_b", "datos_nuevos", typed=True)
+    out = parsed.where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).select(
+        "id_registro", "tabla", changed_keys(F.col("_a"), F.col("_b")).alias("calculadas"),
+        F.col("columnas_modificadas").alias("registradas"))
     return out.withColumn("coincide", F.coalesce(F.col("calculadas") == F.col("registradas"),
                                                  F.col("calculadas").isNull() & F.col("registradas").isNull()))
 
@@ -144,9 +141,9 @@ def _leaks_unmasked(log: DataFrame) -> DataFrame:
 def _leaks_containing(log: DataFrame, secrets: DataFrame, gram: int = 8) -> DataFrame:
     """Log rows whose image text contains a secret of at least ``gram`` characters.
 
-    Each secret is keyed by its last ``gram`` characters and each image by all
-    its substrings of that length, so candidates come from an equi-join;
-    ``contains`` then confirms them.  The secrets (one per device and user)
+    Each secret is keyed by its last ``gram`` characters and each row by all
+    substrings of that length in its images, so candidates come from an
+    equi-join that carries ids only; ``contains`` then confirms the candidates.  The secrets (one per device and user)
     are broadcast when their count fits, so the image substrings are matched
     where they are made: substrings shared by every image, such as pieces of
     column names, never gather in one shuffle partition.
@@ -155,11 +152,12 @@ def _leaks_containing(log: DataFrame, secrets: DataFrame, gram: int = 8) -> Data
     keyed = broadcast_if_bounded(
         secrets.where(F.length("s") >= gram).distinct().withColumn("_g", F.substring(F.col("s"), -gram, gram)),
         secrets, 128)
-    texts = log.select("id_registro", "tabla",
-                       F.explode(F.array_compact(F.array("datos_anteriores", "datos_nuevos"))).alias("_img"))
-    grams = texts.select("id_registro", "tabla", "_img", F.explode(F.array_distinct(F.expr(
+    texts = log.select("id_registro", F.concat_ws("\n", "datos_anteriores", "datos_nuevos").alias("_img"))
+    grams = texts.select("id_registro", F.explode(F.array_distinct(F.expr(
         f"transform(sequence(1, greatest(length(_img) - {gram - 1}, 1)), i -> substr(_img, i, {gram}))"))).alias("_g"))
-    hits = grams.join(keyed, "_g").where(F.col("_img").contains(F.col("s")))
+    candidates = grams.join(keyed, "_g").select("id_registro", "s").distinct()
+    shows = lambda image: F.coalesce(F.col(image).contains(F.col("s")), F.lit(False))
+    hits = log.join(candidates, "id_registro").where(shows("datos_anteriores") | shows("datos_nuevos"))
     return hits.select("id_registro", "tabla", F.lit("contains_secret").alias("causa"))
 
 
@@ -202,11 +200,12 @@ def capture_changes(before: DataFrame, after: DataFrame, keys: list[str], table:
                      row_image(after, mask=False).alias("_a_raw"), row_image(after).alias("_a_img"))
     cond = [F.col(f"_b_{k}") == F.col(f"_a_{k}") for k in keys]
     j = b.join(a, cond, "full_outer")
+    j = with_payload_map(with_payload_map(j, "_b_map", "_b_raw", typed=True), "_a_map", "_a_raw", typed=True)
     in_b = F.col(f"_b_{keys[0]}").isNotNull()
     in_a = F.col(f"_a_{keys[0]}").isNotNull()
     op = F.when(in_b & in_a, "UPDATE").when(in_a, "INSERT").otherwise("DELETE")
     key_json = F.to_json(F.struct(*[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in sorted(keys)]))
-    changed = F.when(op == "UPDATE", changed_keys(F.col("_b_raw"), F.col("_a_raw")))
+    changed = F.when(op == "UPDATE", changed_keys(F.col("_b_map"), F.col("_a_map")))
     rows = (j.select(op.alias("operacion"), key_json.alias("clave_registro"),
                      F.when(in_b, F.col("_b_img")).alias("datos_anteriores"),
                      F.when(in_a, F.col("_a_img")).alias("datos_nuevos"),
@@ -244,25 +243,32 @@ def next_log_id(log: DataFrame) -> Column:
 
 def apply_moves(history: DataFrame, moves: DataFrame, key: str, period_id: str,
                 place_cols: list[str], first_id: int | Column = 1) -> DataFrame:
-    """Close each moved key's open period at the move time and open a new one.
+    """The next snapshot of a placement history after ``moves`` of devices or pivots.
 
     ``moves`` holds ``key``, ``fecha`` (the move instant) and the new place
-    columns.  Open periods of a moved key end at ``fecha``; a new open period
-    starts there.  Moves before the open period's start leave it unchanged.
+    columns.  A key's periods still running at its first move end there; each
+    new period ends at the key's next move and the last one stays open.  A move
+    not after the start of all stored periods of its key would rewrite history
+    and is refused (see ``refused_moves``); of moves at one instant the
+    smallest place counts.
     """
-    mv = moves.select(F.col(key).alias("_mk"), F.col("fecha").alias("_mt"))
-    h = history.join(mv, history[key] == mv["_mk"], "left")
-    closes = F.col("fecha_fin").isNull() & F.col("_mt").isNotNull() & (F.col("_mt") > F.col("fecha_inicio"))
-    updated = h.withColumn("fecha_fin", F.when(closes, F.col("_mt")).otherwise(F.col("fecha_fin"))).drop("_mk", "_mt")
+    accepted = moves.join(refused_moves(history, moves, key).select(key, "fecha"), [key, "fecha"], "left_anti")
+    accepted = accepted.groupBy(key, "fecha").agg(F.min(F.struct(*place_cols)).alias("_place")).select(key, "fecha", "_place.*")
+    first = accepted.groupBy(F.col(key)).agg(F.min("fecha").alias("_first"))
+    runs_on = F.col("fecha_fin").isNull() | (F.col("fecha_fin") > F.col("_first"))
+    closed = (history.join(first, key, "left")
+              .withColumn("fecha_fin", F.when(F.col("_first").isNotNull() & runs_on, F.col("_first")).otherwise(F.col("fecha_fin")))
+              .select(*history.columns))
+    following = F.lead("fecha").over(Window.partitionBy(key).orderBy("fecha"))
     from surco.operators.keys import with_sequential_ids
-    new = with_sequential_ids(moves, "_seq")
     base = F.lit(first_id) if isinstance(first_id, int) else first_id
-    new_rows = new.select(
-        *[(base + F.col("_seq")).cast("long").alias(period_id) if c == period_id else
-          (F.col(key) if c == key else
-           F.col("fecha").alias("fecha_inicio") if c == "fecha_inicio" else
-           F.lit(None).cast(history.schema[c].dataType).alias("fecha_fin") if c == "fecha_fin" else
-           (F.col(c).cast(history.schema[c].dataType).alias(c) if c in place_cols else
-            F.lit(None).cast(history.schema[c].dataType).alias(c)))
-          for c in history.columns])
-    return updated.unionByName(new_rows)
+    new = (with_sequential_ids(accepted.withColumn("fecha_fin", following), "_seq")
+           .withColumn(period_id, base + F.col("_seq")).withColumnRenamed("fecha", "fecha_inicio"))
+    return closed.unionByName(new.select(*[
+        (F.col(c) if c in new.columns else F.lit(None)).cast(history.schema[c].dataType).alias(c) for c in history.columns]))
+
+
+def refused_moves(history: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+    """Moves that do not come after the start of every stored period of their key."""
+    last = history.groupBy(key).agg(F.max("fecha_inicio").alias("_last"))
+    return moves.join(last, key).where(F.col("fecha") <= F.col("_last")).drop("_last")

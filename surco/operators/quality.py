@@ -1,8 +1,8 @@
 """Data-quality checks: each returns violations ``(regla, tabla, clave, detalle)``.
 
 Parquet tables accept any row, so the integrity rules of the model become
-jobs.  A caller fails the write (``enforce``) or quarantines the rows.  Every
-check is one pass of built-in expressions, anti-joins and aggregates.
+jobs.  ``quarantine_nulls`` keeps rows without a required value out of a write.
+Every check is one pass of built-in expressions, anti-joins and aggregates.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from surco.functions.payload import COMMON_KEYS, EXPECTED_KEYS, variant_is_number, with_payload_map
 from surco.operators.temporal import current_rows
+from surco.sources.store import TableStore
 from surco.sources.tables import Tables
 
 VIOLATION_COLUMNS = ["regla", "tabla", "clave", "detalle"]
@@ -31,17 +32,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-class QualityError(ValueError):
-    pass
-
-
-def enforce(violations: DataFrame) -> None:
-    """Refuse a write when any violation exists (reads at most one row)."""
-    first = violations.limit(1).collect()
-    if first:
-        raise QualityError(f"write refused: {first[0].asDict()}")
-
-
 # Required (non-null) columns per table.
 REQUIRED: dict[str, list[str] | None] = {
     "campo": None, "lote": None, "sector": None, "pivote": None, "dispositivo": None,
@@ -67,6 +57,16 @@ def check_not_null(t: Tables) -> DataFrame:
     return union_all(out)
 
 
+def quarantine_nulls(t: Tables, store: TableStore) -> DataFrame:
+    """Write every table, rows without a required value to ``<table>_cuarentena``; return the violations."""
+    for name, required in REQUIRED.items():
+        rows = t.table(name)
+        missing = reduce(Column.__or__, [F.col(c).isNull() for c in required or rows.columns])
+        store.write(name, rows.where(~missing), keep_schema=True)
+        store.write(f"{name}_cuarentena", rows.where(missing), keep_schema=True)
+    return check_not_null(t)
+
+
 def _dupes(df: DataFrame, tabla: str, keys: list[Column], names: list[str]) -> DataFrame:
     g = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     kc = [f"_k{i}" for i in range(len(keys))]
@@ -292,11 +292,12 @@ def check_payloads(t: Tables) -> DataFrame:
                  _tagged(F.array_except(exp, present), F.lit("payload_missing_key"), None),
                  _tagged(repeated, F.lit("payload_repeated_key"), None)))
     rows = m.select("id_medicion", "_exp", F.explode(problems).alias("_p"))
-    # A present key is unknown for the type, or else must hold a JSON number.
-    regla = F.coalesce(F.col("_p.r"),
-                       F.when(~F.array_contains(exp, F.col("_p.k")), F.lit("payload_unknown_key"))
-                        .when(~variant_is_number(F.col("_p.v")), F.lit("payload_not_number")))
-    rows = rows.select("id_medicion", regla.alias("_r"), F.col("_p.k").alias("_d")).where(F.col("_r").isNotNull())
+    # A present key must be known for the type, and must hold a JSON number.
+    present_rules = F.array_compact(F.array(
+        F.when(~F.array_contains(exp, F.col("_p.k")), F.lit("payload_unknown_key")),
+        F.when(~F.coalesce(variant_is_number(F.col("_p.v")), F.lit(False)), F.lit("payload_not_number"))))
+    reglas = F.when(F.col("_p.r").isNotNull(), F.array("_p.r")).otherwise(present_rules)
+    rows = rows.select("id_medicion", F.explode(reglas).alias("_r"), F.col("_p.k").alias("_d"))
     return _v(rows, F.col("_r"), "medicion", F.col("id_medicion"), F.col("_d"))
 
 

@@ -29,8 +29,12 @@ def with_global_rank(df: DataFrame, col: str, name: str = "_rank", partitions: i
 
 
 def rank_at_most(df: DataFrame, col: str, fraction: float) -> tuple[DataFrame, DataFrame]:
-    """(rows whose rank by ``col`` is within the first ``fraction`` of all rows, the others)."""
-    ranked = with_global_rank(df, col)
+    """(rows whose rank by ``col`` is within the first ``fraction`` of all rows, the others).
+
+    Only ``col`` is ranked; its largest value within the fraction then divides the rows.
+    """
+    ranked = with_global_rank(df.select(col), col)
     total = df.agg(F.count(F.lit(1))).scalar()
-    inside = F.col("_rank") <= total * F.lit(float(fraction))
-    return ranked.where(inside).drop("_rank"), ranked.where(~inside).drop("_rank")
+    last = ranked.where(F.col("_rank") <= total * F.lit(float(fraction))).agg(F.max(col)).first()[0]
+    inside = F.coalesce(F.col(col) <= F.lit(last), F.lit(False)) | F.col(col).isNull()
+    return df.where(inside), df.where(~inside)

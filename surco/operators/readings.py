@@ -26,18 +26,6 @@ def distinct_readings(medicion: DataFrame, where: Column | None = None) -> DataF
     return rows.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str], value: Column,
-                   name: str) -> DataFrame:
-    """Per key, ``value`` taken from the row that is last by ``order``.
-
-    An aggregate, so each task pre-aggregates before the shuffle and a hot key
-    never gathers its rows in one place.
-    """
-    return df.groupBy(*keys).agg(
-        F.max_by(value, F.struct(*[F.col(c) for c in order])).alias(name)
-    )
-
-
 def dedupe_readings(medicion: DataFrame) -> DataFrame:
     """R with ``copies``: how many stored rows (repeats included) share each key.
 

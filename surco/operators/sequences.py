@@ -77,19 +77,21 @@ def with_trailing_mean(df: DataFrame, keys: list[str], ts: str, value: str,
                        span_micros: int, mean: str, count: str) -> DataFrame:
     """Add the mean and count of ``value`` over ``[t - span, t]`` per key.
 
-    Rows are bucketed into chunks of ``span`` width; each row is also copied
-    into the next chunk as look-back, so every window lies inside one chunk.
-    Rows sharing an instant are all included.
+    Each value is added at its time and subtracted again just after it leaves
+    the span, so a running sum gives every window in one pass.  Rows are cut
+    into chunks of ``span`` width; a row is also carried into the next chunk,
+    where it leaves, so no chunk needs another.  Rows sharing an instant are all
+    included.  ``value`` should be a decimal, whose sums are exact.
     """
     width = max(int(span_micros), 1)
-    t = F.unix_micros(F.col(ts))
-    base = df.withColumn("_t", t).withColumn("_chunk", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    own = base.withColumn("_own", F.lit(True))
-    halo = base.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_t").rangeBetween(-int(span_micros), 0)
-    return (both
-            .withColumn(mean, F.avg(F.col(value)).over(w).cast("double"))
-            .withColumn(count, F.count(value).over(w))
+    start = F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long")
+    own = df.withColumns({"_t": F.unix_micros(F.col(ts)), "_chunk": start, "_sign": F.lit(1), "_own": F.lit(True)})
+    carried = own.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
+    leaving = carried.withColumn("_t", F.col("_t") + int(span_micros) + 1).withColumn("_sign", F.lit(-1))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    here = F.when(F.col(value).isNotNull(), F.col("_sign"))
+    return (own.unionByName(carried).unionByName(leaving)
+            .withColumn(count, F.coalesce(F.sum(here).over(w), F.lit(0)).cast("long"))
+            .withColumn(mean, F.when(F.col(count) > 0, F.sum(F.col(value) * F.col("_sign")).over(w).cast("double") / F.col(count)))
             .where("_own")
-            .drop("_t", "_chunk", "_own"))
+            .select(*df.columns, mean, count))

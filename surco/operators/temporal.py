@@ -23,21 +23,6 @@ def in_period(ts: Column, start: Column, end: Column) -> Column:
     return (ts >= start) & (end.isNull() | (ts < end))
 
 
-def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, ts: str,
-                       how: str = "left") -> DataFrame:
-    """Facts joined to the history rows of their key in force at ``ts``.
-
-    An equi-join on the key with a range residual: gaps give nulls (left join),
-    overlapping periods repeat the fact.
-    """
-    h = history.alias("_h")
-    f = facts.alias("_f")
-    cond = (F.col(f"_f.{key}") == F.col(f"_h.{key}")) & in_period(
-        F.col(f"_f.{ts}"), F.col("_h.fecha_inicio"), F.col("_h.fecha_fin")
-    )
-    return f.join(h, cond, how)
-
-
 def current_device_field(t: Tables) -> DataFrame:
     """Each open installation resolved to its place and the place's field.
 

@@ -140,10 +140,12 @@ def scope_alarm_events(t: Tables, user=DEFAULT_OPERATOR, include_uninstalled: bo
     return evaluate_alarms(t).join(rules, "id_regla", "left_semi").select("id_medicion", "id_regla")
 
 
-def split_writes_by_scope(rows: DataFrame, table: str, t: Tables, user=DEFAULT_OPERATOR) -> DataFrame:
+def split_writes_by_scope(rows: DataFrame, table: str, t: Tables, user=DEFAULT_OPERATOR,
+                          role: str | None = None) -> DataFrame:
     """New rows flagged ``dentro``: inside the principal's scope or not.
 
-    Rows of unfiltered tables (such as alarm events) always pass.
+    Rows of unfiltered tables (such as alarm events) always pass, as do all
+    rows of an administrator or an unrestricted role.
     """
     fields = granted_fields(t, user)
     if table in ("campo", "lote", "pivote"):
@@ -162,7 +164,8 @@ def split_writes_by_scope(rows: DataFrame, table: str, t: Tables, user=DEFAULT_O
     else:
         return rows.withColumn("dentro", F.lit(True))
     flag = vis.select(key).distinct().withColumn("dentro", F.lit(True))
-    return rows.join(flag, key, "left").withColumn("dentro", F.coalesce("dentro", F.lit(False)))
+    return rows.join(flag, key, "left").withColumn(
+        "dentro", F.coalesce("dentro", F.lit(False)) | sees_everything(t, user, role))
 
 
 def grant_field_access(t: Tables) -> DataFrame:
@@ -195,7 +198,7 @@ def role_columns(columns: dict[str, list[str]]) -> list[tuple[str, str, str]]:
 
 def project_for_role(t: Tables) -> DataFrame:
     """Allow-list of readable columns per role over the tables' actual columns."""
-    columns = {name: t.table(name).columns for name in SCHEMAS}
+    columns = {name: t.stored_columns(name) for name in SCHEMAS}
     return t.spark.createDataFrame(role_columns(columns), "rol string, tabla string, columna string")
 
 

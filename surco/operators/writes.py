@@ -69,13 +69,26 @@ def cascade_grants(usuario: DataFrame, deleted_fields: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("_c").isNotNull(), F.struct("_pos", "_c")))).alias("_l"))
     new = lists.select("id_usuario", F.transform("_l", lambda x: x["_c"]).alias("_campos"))
     return (usuario.join(new, "id_usuario", "left")
-            .withColumn("campos", F.when(F.col("campos").isNull(), F.col("campos")).otherwise(F.col("_campos")))
+            .withColumn("campos", F.when(F.col("campos").isNotNull(), F.coalesce("_campos", F.array().cast("array<bigint>"))))
             .drop("_campos").select(*usuario.columns))
 
 
+def delete_fields(t: Tables, store: TableStore, cond: Column) -> DataFrame:
+    """Delete the matching fields that have no children, with their grants; store campo and usuario anew.
+
+    Returns (tabla, id, resultado): ``deleted``, or ``refused`` for a field with children.
+    """
+    remaining, deleted, refused = delete_where(t, "campo", cond)
+    deleted = store.write("campo_borrado", deleted)
+    store.write("campo", remaining)
+    store.write("usuario", cascade_grants(t.usuario, deleted))
+    outcome = lambda rows, result: rows.select(F.lit("campo").alias("tabla"), F.col("id_campo").alias("id"), F.lit(result).alias("resultado"))
+    return outcome(deleted, "deleted").unionByName(outcome(refused, "refused"))
+
+
 def reload_tables(t: Tables, store: TableStore, names: list[str], actor: str = "rol_administrador",
                   at=None) -> DataFrame:
-    """Replace each listed table in ``store`` with its contents in ``t`` and log the truncations.
+    """Replace each listed table in ``store`` with its contents in ``t`` and add the truncations to its change log.
 
     Returns (tabla, filas) counted from the stored tables after the load.
     """
@@ -85,8 +98,8 @@ def reload_tables(t: Tables, store: TableStore, names: list[str], actor: str = "
     for name in names:
         stored = store.write(name, t.table(name))
         counts.append(stored.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas"))
-    log = store.read("registro_cambios") if store.exists("registro_cambios") else t.registro_cambios
-    first = next_log_id(log)
-    truncs = log_truncation(t.spark, names, actor, at, first)
-    store.append("registro_cambios_truncados", truncs)
+    if not store.exists("registro_cambios"):
+        store.write("registro_cambios", t.registro_cambios)
+    first = next_log_id(store.read("registro_cambios"))
+    store.append("registro_cambios", log_truncation(t.spark, names, actor, at, first))
     return reduce(DataFrame.unionByName, counts)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions.payload import VALUE, payload_value, payload_values, with_payload_map
 from surco.functions.timeutil import MICROS_PER_HOUR, day
 from surco.operators.readings import distinct_readings
 from surco.operators.sequences import time_chunk, with_running_sum, with_trailing_mean
-from surco.operators.temporal import locate
+from surco.operators.temporal import current_device_field, locate
 from surco.sources.tables import Tables
 
 
@@ -72,9 +72,18 @@ def depth_profile(t: Tables) -> DataFrame:
 PROFILE_KEYS = ["humedad_suelo", "temperatura", "humedad_relativa", "precipitaciones"]
 
 
-def daily_field_profiles(t: Tables) -> DataFrame:
-    """(id_campo, dia) with the day's mean of each profile variable over located readings."""
-    r = distinct_readings(t.medicion).join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi")
+def daily_field_profiles(t: Tables, field: Column | None = None) -> DataFrame:
+    """(id_campo, dia) with the day's mean of each profile variable over located readings.
+
+    With ``field`` only readings of devices ever placed in that field are read on.
+    """
+    medicion = t.medicion
+    if field is not None:
+        ever = t.with_table("instalacion_dispositivo",
+                            t.instalacion_dispositivo.withColumn("fecha_fin", F.lit(None).cast("timestamp")))
+        devices = current_device_field(ever).where(F.col("id_campo") == field).select("id_dispositivo")
+        medicion = medicion.join(devices, "id_dispositivo", "left_semi")
+    r = distinct_readings(medicion).join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi")
     v = r.select("id_medicion", "id_dispositivo", "fecha_hora",
                  payload_values("valores_medidos", PROFILE_KEYS).alias("v"))
     placed = (locate(v, t).where(F.col("id_campo").isNotNull())
@@ -85,9 +94,9 @@ def daily_field_profiles(t: Tables) -> DataFrame:
 
 def similar_days(t: Tables, id_campo: int | None = None, dia: str | date = "2025-11-20", k: int = 5) -> DataFrame:
     """The k days of a field nearest a given day by exact Euclidean distance of profiles."""
-    prof = daily_field_profiles(t).dropna(subset=PROFILE_KEYS)
     field = (F.lit(int(id_campo)) if id_campo is not None
              else t.campo.agg(F.min("id_campo")).scalar())
+    prof = daily_field_profiles(t, field).dropna(subset=PROFILE_KEYS)
     prof = prof.where(F.col("id_campo") == field)
     # The target day's profile (one row per field and day), read once as a
     # one-row struct subquery rather than one subquery per variable.

@@ -50,10 +50,10 @@ def irrigation_effect(t: Tables, span_hours: float = 24) -> DataFrame:
     # Only readings within the span of some plot's start can count: bound them
     # by the earliest and latest start (one-row subqueries) before the dedupe
     # and placement, so the rest of the history is never shuffled.
-    starts = latest.agg(F.struct(F.unix_micros(F.min("inicio")).alias("first"),
-                                 F.unix_micros(F.max("inicio")).alias("last"))).scalar()
-    ts_all = F.unix_micros("fecha_hora")
-    window = (ts_all >= starts["first"] - span) & (ts_all < starts["last"] + span)
+    # The time column itself is compared, so that the scan can skip files.
+    first = latest.agg(F.timestamp_micros(F.unix_micros(F.min("inicio")) - span)).scalar()
+    last = latest.agg(F.timestamp_micros(F.unix_micros(F.max("inicio")) + span)).scalar()
+    window = (F.col("fecha_hora") >= first) & (F.col("fecha_hora") < last)
     per_plot = (_sector_moisture(t, window).select("id_medicion", "fecha_hora", "humedad", "id_lote")
                 .dropDuplicates(["id_medicion", "id_lote"]))
     j = per_plot.join(latest.select("id_lote", "inicio"), "id_lote")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from surco.functions.payload import payload_values
 from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
+from surco.operators.sizing import broadcast_if_bounded
 from surco.operators.temporal import current_rows, locate
 from surco.sources.tables import Tables
 
@@ -142,7 +143,11 @@ def low_battery_devices(t: Tables, below: float = 20) -> DataFrame:
     The latest reading is chosen first (by time, ties to the highest id) and
     only then tested; a latest reading without a battery value drops the device.
     """
-    r = distinct_readings(t.medicion)
+    # only readings at each device's latest time can be its latest reading
+    last = (t.medicion.groupBy("id_dispositivo").agg(F.max("fecha_hora").alias("fecha_hora"))
+            .join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi"))
+    last = broadcast_if_bounded(last, t.dispositivo, 32)
+    r = distinct_readings(t.medicion.join(last, ["id_dispositivo", "fecha_hora"], "left_semi"))
     latest = (r.groupBy("id_dispositivo")
               .agg(F.max_by("valores_medidos", F.struct("fecha_hora", "id_medicion")).alias("p")))
     bat = latest.select("id_dispositivo", payload_values("p", ["bateria"])["bateria"].alias("bateria_actual"))

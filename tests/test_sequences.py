@@ -48,7 +48,7 @@ def test_trailing_mean_matches_range_window(spark):
     span = 6 * 3_600_000_000
     got = with_trailing_mean(df, ["k"], "t", "v", span, "m", "n").select("id", "m", "n").collect()
     w = Window.partitionBy("k").orderBy(F.unix_micros("t")).rangeBetween(-span, 0)
-    exp = df.select("id", F.avg("v").over(w).cast("double").alias("m"), F.count("v").over(w).alias("n")).collect()
+    exp = df.select("id", F.avg(F.col("v").cast("double")).over(w).alias("m"), F.count("v").over(w).alias("n")).collect()
     g = {r.id: (round(r.m, 9), r.n) for r in got}
     e = {r.id: (round(r.m, 9), r.n) for r in exp}
     assert g == e
