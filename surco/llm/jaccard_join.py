@@ -5,8 +5,8 @@ slices.  Two similar sets differ in few shingles, so by the pigeonhole
 principle at least one non-empty slice is the same in both; the slice's
 contents are the set's tokens.  Texts that share tokens are partitioned into
 groups of bounded size, and a matrix holds the union of each group's tokens.  A
-text is compared only with the groups whose union has a token of its own:
-without one, no member can be similar.  Opened groups are compared exactly, and
+text is compared only with the groups whose union has enough of its own tokens:
+with fewer, no member can be similar.  Opened groups are compared exactly, and
 links are joined into components.
 """
 
@@ -73,8 +73,8 @@ class Slices:
         while self.tops[-1] < 1 << 40:
             self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 10_000 // percent ** 2))
 
-    def cut(self, hashes: np.ndarray, size_class: int) -> Iterator[np.ndarray]:
-        """Keys of the non-empty slices for pairs whose smaller set is in the size class.
+    def cut(self, hashes: np.ndarray, size_class: int) -> tuple[list[np.ndarray], int]:
+        """Keys of the non-empty slices for pairs whose smaller set is in the size class, and how many a pair shares at least.
 
         Such a pair differs in at most ``differ`` shingles, so ``spare`` slices
         are the same.  If a set has as many empty ones, those may be the only
@@ -82,27 +82,31 @@ class Slices:
         """
         differ = self.tops[size_class] * (100 - self.percent) // self.percent
         if not differ:
-            return  # only equal sets are similar
+            return [], 1  # only equal sets are similar
         count = differ + 2 + differ // 12
-        spare = count - differ
+        spare, found = count - differ, []
         for scheme in range(SCHEMES):
             if scheme:
                 hashes = np.sort(mix(hashes + ODD))
             place = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             label = np.uint64(size_class * SCHEMES + scheme) << np.uint64(40)
-            yield mix(np.add.reduceat(mix(hashes), starts) + mix(place[starts] + label))
-            if count - len(starts) < spare:
-                return
-        yield np.array([size_class], dtype=np.uint64)
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
+            found.append(mix(np.add.reduceat(mix(hashes), starts) + mix(place[starts] + label)))
+            empty = count - len(starts)
+            if empty < spare:
+                return found, 1 if scheme else spare - empty
+        return [*found, np.array([size_class], dtype=np.uint64)], 1
+
+    def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, int]:
+        """Distinct keys of a set, and how many of them any similar set has as well."""
         n = len(hashes)
         if not n:
-            return hashes
+            return hashes, 1
         own, least = bisect_left(self.tops, n), bisect_left(self.tops, -(-n * self.percent // 100))
-        found = [k for c in range(least, own + 1) for k in self.cut(hashes, c)]
-        return np.unique(np.concatenate(found)) if found else hashes[:0]
+        cuts = [cut for cut in (self.cut(hashes, c) for c in range(least, own + 1)) if cut[0]]
+        if not cuts:
+            return hashes[:0], 1
+        return np.unique(np.concatenate([k for found, _ in cuts for k in found])), min(need for _, need in cuts)
 
 
 def fingerprint(hashes: np.ndarray) -> bytes | None:
@@ -121,13 +125,13 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, ``print``, number of shingles and slice keys of each text."""
-    @F.pandas_udf("print binary, size long, keys array<long>")
+    """doc_id, ``print``, number of shingles, slice keys and least number of keys in common with a similar text."""
+    @F.pandas_udf("print binary, size long, keys array<long>, need int")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         slices = Slices(percent)
         for some in (p for texts in batches for p in portions(texts)):
-            rows = [(fingerprint(s), len(s), slices.keys(s).view(np.int64)) for s in shingles(some, words)]
-            yield pd.DataFrame(rows, columns=["print", "size", "keys"])
+            rows = [(fingerprint(s), len(s), *slices.keys(s)) for s in shingles(some, words)]
+            yield pd.DataFrame([(p, n, k.view(np.int64), need) for p, n, k, need in rows], columns=["print", "size", "keys", "need"])
 
     return docs.select("doc_id", keys("text").alias("s")).select("doc_id", "s.*")
 
@@ -186,26 +190,30 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
 
     # tokens that different texts share, with the number of texts; all other tokens end here
     same = W.partitionBy("token")
-    tokens = (keyed.select("doc_id", "print", "size", F.explode("keys").alias("token"))
+    tokens = (keyed.select("doc_id", "print", "size", "need", F.explode("keys").alias("token"))
               .withColumns({"texts": F.count("*").over(same), "low": F.min("print").over(same), "high": F.max("print").over(same)})
               .where("low < high").groupBy("print", "token")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("texts").alias("texts")))
+              .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("need").alias("need"),
+                   F.first("texts").alias("texts")))
     tokens = stored(tokens, "shared_tokens")
 
-    # a text's home group gathers those with the same most widely shared token, cut to a bounded size
+    # texts that share too few tokens with all others together have no partner; of the rest, a home group
+    # gathers those with the same most widely shared token, cut to a bounded size
     homes = tokens.groupBy("print").agg(F.max(F.struct("texts", "token"))["token"].alias("home"),
-                                        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+                                        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                                        F.first("need").alias("need"), F.count("*").alias("shared")).where("shared >= need")
     weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
     parts = homes.groupBy("home").agg(F.ceil(weight / GROUP).alias("parts"))
     homes = homes.join(parts, "home").select(
-        "print", "doc_id", "size", F.xxhash64("home", F.pmod(F.xxhash64("print"), "parts")).alias("home"))
+        "print", "doc_id", "size", "need", F.xxhash64("home", F.pmod(F.xxhash64("print"), "parts")).alias("home"))
     homes = stored(homes, "groups")
 
-    # the matrix: each group's union of tokens; a text asks the groups that have one of its own, each pair of groups once
-    placed = tokens.select("print", "token").join(homes.select("print", "size", "home"), "print")
+    # the matrix: each group's union of tokens; a text asks the groups that have enough of its own, each pair of groups once
+    placed = tokens.select("print", "token").join(homes.select("print", "size", "need", "home"), "print")
     matrix = placed.select("token", F.col("home").alias("group")).distinct()
     single = homes.groupBy("home").agg(F.count("*").alias("n")).where("n = 1").select("home", F.col("home").alias("group"))
-    asks = (placed.join(matrix, "token").where(F.col("home") >= F.col("group")).select("print", "size", "home", "group").distinct()
+    asks = (placed.join(matrix, "token").where(F.col("home") >= F.col("group"))
+            .groupBy("print", "size", "home", "group", "need").agg(F.count("*").alias("common")).where("common >= need")
             .join(single, ["home", "group"], "left_anti"))
     asks = stored(asks, "qualifying_groups")
     blocks = asks.groupBy("group").agg(F.ceil(weight / GROUP).alias("blocks"))
@@ -216,13 +224,14 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
                .select("print", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
                .select("print", unit(F.col("block")).alias("unit"), F.lit(False).alias("asks")))
 
+    visits = stored(queries.unionByName(members), "visits")
+
     # Read the texts to compare once more; the fingerprint tells apart texts that share an id.
     # Both joins hash the narrow side within each partition, so texts and sets are never sorted.
-    wanted = homes.select(F.col("doc_id").alias("id"), F.col("print").alias("wanted"))
+    wanted = homes.join(visits.select("print").distinct(), "print", "left_semi").select(F.col("doc_id").alias("id"), F.col("print").alias("wanted"))
     texts = with_sets(docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("wanted", "text"), words)
     compared = stored(texts.where("print = wanted").select("print", "set"), "compared_sets")
-    visits = queries.unionByName(members).hint("shuffle_hash")
-    return sets, opened(compared.join(visits, "print"), percent)
+    return sets, opened(compared.join(visits.hint("shuffle_hash"), "print"), percent)
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
