@@ -4,9 +4,10 @@ Three patterns find assigned values, access key ids and long hexadecimal
 strings.  Beyond them, every long string that mixes letters and digits is
 tested: its encoding is inferred from its characters, then the evenness of its
 alphabet (chi-squared), its runs above and below the middle of the alphabet and
-its serial correlation are measured.  The battery's statistic is compared with
-that of ordinary identifiers of like length, which gives a p-value, and the
-p-values of a document are accepted up to a fixed false-discovery rate.
+its serial correlation are measured.  What passes for random there gets a
+p-value: how much likelier the string is as an ordinary identifier than as
+random characters.  The p-values of a document are accepted up to a fixed
+false-discovery rate.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import hashlib
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from random import Random
@@ -37,8 +39,40 @@ DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Strings in a single case are read in lower case.
 ALPHABETS = (DIGITS + "abcdef", DIGITS + LOWER, DIGITS + LOWER.upper() + LOWER,
              LOWER.upper() + LOWER + DIGITS + "+/", LOWER.upper() + LOWER + DIGITS + "-_")
-LENGTHS = (20, 24, 32, 48, 64, 96)  # lower bounds of the length classes
-ORDINARY = 1000  # ordinary identifiers per encoding and length class
+ORDINARY = 5000  # ordinary identifiers per encoding that the character transitions are learned from
+SMOOTHING = 5  # weight of a character's overall frequency against its count after another character
+#: What identifiers are made of, for the letters that follow each other in them.
+WORDS = """
+    access account action active address admin after alarm album amount android apache archive article array assets async author
+    backup banner base before best black block blog board body book branch browser buffer build business button cache calendar
+    camera campaign category center change channel chapter check child city class client clock cloud cluster code color column
+    comment common community company config connection content context control cookie copy count country course create current
+    customer daily dashboard data database date debug default delete deploy design detail device dialog digital director display
+    document domain download draft driver edit education email engine english entry environment error event example export
+    family feature field file filter final first folder font football format forum frame free from function gallery game garden
+    gateway general global google graph green group guide handler hash head health height help history home hotel house http
+    image import index info input install instance interface internal international invoice issue item java journal json june
+    kernel keyboard king knowledge label language large last latest layer layout length level library light linux list local
+    location login machine mail main manager market master media member memory menu message method mobile model module money
+    monitor month movie music name national network news next node north notes number object office online open option order
+    package page parent partner password patch payment people permission person phone photo picture pixel player plugin point
+    policy position post power press preview price print private process product profile program project property public python
+    quality query question queue quick random read record region release remote report request research resource response
+    result return review right root route sample school science screen script search season secret section security select
+    server service session settings share shop simple site size social software source south space special sport stage standard
+    start state static status storage store stream string student style summary support switch system table target task team
+    template test text theme thread thumb time title token tools topic total track traffic training travel tree type united
+    update upload user util valid value vendor version video view virtual volume water weather web week white widget width
+    window winter wireless with woman word work world write year yellow young zone
+    ajouter annee avec bonjour chez cuisine dans entreprise femme france gratuit histoire homme jeux jour maison monde nouveau
+    pour prix produit quand rouge sante toujours travail ville voyage
+    aber arbeit bericht bild buch deutsch einfach frage geschichte gesundheit haus jahr kinder leben mehr nachrichten neue
+    schule sprache stadt strasse uber verein wasser welt werk wirtschaft zeit zwischen
+    agua ahora barrio calle casa ciudad desde dinero empresa espana fecha gobierno hombre juego llegar mejor mujer mundo nombre
+    noticias nuevo para pueblo que servicio tiempo trabajo usuario viaje
+    api app arg auth btn cfg cmd cpu css ctx db dev dir dst env fmt gpu html id idx img init js lib log max min mgr msg num obj
+    os pkg prod ptr ref req res sdk sql src srv std sys tmp tx ui url utf var vm www xml
+""".split()
 NOT_RANDOM = 16.27  # the battery's statistic exceeds this for one random string in a thousand
 FALSE_DISCOVERIES = 0.01
 
@@ -68,26 +102,48 @@ def battery(text: str, alphabet: str) -> float:
     return float(max(evenness, 0) ** 2 + runs ** 2 + serial ** 2)
 
 
+def ordinary_identifier(rng: Random, joints: list[str], cases: bool) -> str:
+    """Words and numbers joined together, 20 characters or more; in lower case unless ``cases``."""
+    text, joint = "", rng.choice(joints)
+    style = rng.choice((str.lower, str.title, str.upper)) if cases else str.lower
+    while len(text) < 20:
+        if rng.random() < 0.3:
+            part = str(rng.choice((rng.randrange(10), rng.randrange(100), rng.randrange(1990, 2030), rng.randrange(10 ** 6), rng.randrange(10 ** 10))))
+        else:
+            part = style(rng.choice(WORDS))
+        text += (joint if text else "") + part
+    return text
+
+
 @lru_cache(maxsize=None)
-def ordinary_statistics(alphabet: str, shortest: int) -> list[float]:
-    """Sorted battery statistics of ordinary identifiers: pronounceable words and numbers joined together.
+def likelier_as_ordinary(alphabet: str) -> dict[str, float]:
+    """Per pair of characters: log probability of the second after the first in ordinary identifiers, less that in random strings.
 
-    The generator has a fixed seed, so every task compares with the same strings.
+    The generator has a fixed seed, so every task has the same table.
     """
-    rng = Random(f"{alphabet}{shortest}")
-    consonants, vowels = ([c for c in some if c in alphabet] for some in ("bcdfglmnprstv", "aeiou"))
-    joints, titles = [c for c in "-_/" if c in alphabet] or [""], "A" in alphabet
-    out = []
+    rng = Random(alphabet)
+    joints = [c for c in "-_/+" if c in alphabet] + [""]
+    pairs, single = Counter(), Counter(alphabet)
     for _ in range(ORDINARY):
-        text, joint, title = "", rng.choice(joints), titles and rng.random() < 0.5
-        while len(text) < shortest:
-            if rng.random() < 0.3:
-                word = str(rng.choice((rng.randrange(100), rng.randrange(1990, 2030), rng.randrange(10 ** 6))))
-            else:
-                word = "".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(rng.randint(1, 4)))
-            text += (joint if text else "") + (word.title() if title else word)
-        out.append(battery(text, alphabet))
-    return sorted(out)
+        text = [c for c in ordinary_identifier(rng, joints, "A" in alphabet) if c in alphabet]
+        single.update(text)
+        pairs.update(zip(text, text[1:]))
+    first, total = Counter(), single.total()
+    for (a, _), n in pairs.items():
+        first[a] += n
+    return {a + b: math.log((pairs[a, b] + SMOOTHING * single[b] / total) / (first[a] + SMOOTHING) * len(alphabet))
+            for a in alphabet for b in alphabet}
+
+
+def p_value(text: str, alphabet: str) -> float:
+    """Bound on the chance that an ordinary identifier looks as random as ``text``.
+
+    Among strings drawn from one distribution, those that another makes x times
+    as likely have a share of 1 / x at most, however large x is.  So the value
+    has no floor, and one random string stands out among any number of others.
+    """
+    table = likelier_as_ordinary(alphabet)
+    return math.exp(min(0.0, sum(table[a + b] for a, b in zip(text, text[1:]))))
 
 
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -100,12 +156,7 @@ def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, i
         at = bisect_right(taken, (m.end(), -1))
         if any(end > m.start() for _, end in taken[max(0, at - len(KINDS)):at]):
             continue
-        statistic = battery(*encoding)
-        if statistic <= NOT_RANDOM:
-            ordinary = ordinary_statistics(encoding[1], LENGTHS[bisect_right(LENGTHS, len(m[0])) - 1])
-            tested.append(((bisect_right(ordinary, statistic) + 1) / (len(ordinary) + 1), m.start(), m.end()))
-        else:
-            tested.append((1.0, m.start(), m.end()))
+        tested.append((p_value(*encoding) if battery(*encoding) <= NOT_RANDOM else 1.0, m.start(), m.end()))
     tested.sort()
     accepted = max((i for i, (p, *_) in enumerate(tested, 1) if p * len(tested) <= FALSE_DISCOVERIES * i), default=0)
     return [(start, end) for _, start, end in tested[:accepted]]
