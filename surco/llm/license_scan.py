@@ -4,11 +4,15 @@ Every three-word window of a text is joined with the windows of the license
 phrases.  A window at word i that equals a phrase's window j votes for the
 diagonal i - j, where the phrase would start.  A diagonal with a vote for every
 window is the whole phrase, word for word.  Neighbouring diagonals are merged,
-so that a notice with words added or left out still counts by its votes.
+so that a notice with words added or left out still counts by the places of the
+template that it has.  Last, the notice is verified: the words that tell its
+license from others with a like text must stand in it as they do in the template.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,19 +29,22 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-#: Opening sentences of public license texts; most of their windows must be there.
+#: Opening sentences of public license texts; most of their windows must be there, and the words in
+#: brackets, which tell the license from similar ones, word for word.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-            "documentation files the software to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+            "documentation files the software to [deal in the software] without restriction"),
+    ("apache-2", "licensed under the [apache license version 2] 0 the license you may not use this file except in compliance "
                  "with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    ("bsd", "[redistribution and use in source and binary forms] with or without modification are permitted provided that the "
             "following conditions are met"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-            "license as published by the free software foundation"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial"),
-    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public "
+            "license] as published by the free software foundation"),
+    ("mpl-2", "this source code form is subject to the terms of the [mozilla public license v 2 0]"),
+    ("cc-by-nc", "this work is licensed under a creative [commons attribution noncommercial]"),
+    ("cc-by-nc", "this work is licensed under a creative [commons attribution non commercial]"),
+    ("cc-by-sa", "this work is licensed under a creative [commons attribution sharealike]"),
+    ("cc-by-sa", "this work is licensed under a creative [commons attribution share alike]"),
 )
 
 
@@ -56,12 +63,22 @@ def windows(words: Column) -> Column:
 
 
 def phrase_windows(spark: SparkSession) -> DataFrame:
-    """One row per window of every phrase and template: a table of fixed size."""
-    rows = [(n, label, exact, phrase) for n, (label, phrase, exact) in enumerate(
-        [(*p, True) for p in PHRASES] + [(*t, False) for t in TEMPLATES])]
-    listed = spark.createDataFrame(rows, "phrase int, label string, exact boolean, text string")
+    """One row per window of every phrase and template: a table of fixed size.
+
+    ``telling`` has a bit for each place whose window lies in the brackets, or
+    for every place of a phrase.
+    """
+    rows = []
+    for n, (label, text) in enumerate(PHRASES + TEMPLATES):
+        words = text.split()
+        first = next((i for i, w in enumerate(words) if w[0] == "["), 0)
+        last = next((i for i, w in enumerate(words) if w[-1] == "]"), len(words) - 1)
+        telling = sum(1 << i for i in range(first, last - WINDOW + 2))
+        rows.append((n, label, n < len(PHRASES), telling, re.sub(r"[\[\]]", "", text)))
+    listed = spark.createDataFrame(rows, "phrase int, label string, exact boolean, telling long, text string")
     split = listed.withColumn("words", F.split("text", " ")).withColumn("grams", windows(F.col("words")))
-    return split.select("phrase", "label", "exact", F.size("grams").alias("votes_needed"), F.posexplode("grams").alias("place", "gram"))
+    return split.select("phrase", "label", "exact", "telling", F.size("grams").alias("places_needed"),
+                        F.posexplode("grams").alias("place", "gram"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     n_base counts all places where a phrase stands word for word, first_word
     and last_word are the first and last word numbers they start at (null
     without any).  ``labels`` adds licenses whose template is there for the most
-    part.  Labels are distinct, sorted and joined by commas, empty if none.
+    part, with the words that tell it from others.  Labels are distinct, sorted and joined by commas, empty if none.
     ``score`` is the largest share of a phrase's or template's windows found in
     one notice, 0 without a vote.  Null counts as empty text; only doc_id and
     text are read.
@@ -84,7 +101,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
              .where(F.col("phrase").isNotNull() | F.col("gram").isNull()))
     diagonals = (votes.groupBy("row", "phrase", (F.col("at") - F.col("place")).alias("start"))
                  .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                      F.first("exact").alias("exact"), F.first("votes_needed").alias("needed"), F.count("place").alias("votes")))
+                      F.first("exact").alias("exact"), F.first("telling").alias("telling"), F.first("places_needed").alias("needed"),
+                      F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("found"))
+                 .withColumn("told", F.col("found").bitwiseAND(F.col("telling")) == F.col("telling")))
     along = W.partitionBy("row", "phrase").orderBy("start")
     notices = (diagonals
                .withColumn("new", F.coalesce(F.col("start") - F.lag("start").over(along) > SHIFT, F.lit(True)).cast("int"))
@@ -92,16 +111,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                .groupBy("row", "phrase", "notice")
                .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
                     F.first("exact").alias("exact"),
-                    F.when(F.col("phrase").isNotNull(), F.least(F.lit(1.0), F.sum("votes") / F.first("needed"))).alias("share"),
-                    F.count_if(F.col("exact") & (F.col("votes") == F.col("needed"))).alias("places"),
-                    F.min(F.when(F.col("exact") & (F.col("votes") == F.col("needed")), F.col("start"))).alias("first"),
-                    F.max(F.when(F.col("exact") & (F.col("votes") == F.col("needed")), F.col("start"))).alias("last")))
+                    F.when(F.col("phrase").isNotNull(), F.bit_count(F.bit_or("found")) / F.first("needed")).alias("share"),
+                    F.max("told").alias("told"),
+                    F.count_if(F.col("exact") & F.col("told")).alias("places"),
+                    F.min(F.when(F.col("exact") & F.col("told"), F.col("start"))).alias("first"),
+                    F.max(F.when(F.col("exact") & F.col("told"), F.col("start"))).alias("last")))
     base = F.col("places") > 0
     listed = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
     return notices.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").cast("long").alias("n_words"), F.sum("places").alias("n_base"),
         F.min("first").cast("long").alias("first_word"), F.max("last").cast("long").alias("last_word"),
-        listed(base).alias("base_labels"), listed(base | (~F.col("exact") & (F.col("share") >= ENOUGH))).alias("labels"),
+        listed(base).alias("base_labels"), listed(base | (~F.col("exact") & F.col("told") & (F.col("share") >= ENOUGH))).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row")
 
 
