@@ -17,6 +17,7 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words in repeated three-word windows
 LEAST_TEXTS = 10  # a line in fewer different texts of a host is never boilerplate
 MOST_TEXTS = 0.1  # share of a host's different texts above which a line is boilerplate
+MANY_TEXTS = 100  # a line in more different texts of a host is boilerplate, however many texts the host has
 LEAST_LEFT = 0.3  # share of its lines' characters that a document must keep
 
 
@@ -45,16 +46,26 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
             .drop("windows", "places"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as struct ``doc``, with a number ``row``."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
+def alike(text: Column) -> Column:
+    """The text in lower case with all digits equal."""
+    return F.translate(F.lower(text), "123456789", "0" * 9)
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, host, the counts within each text, its hash, and hash and length of its lines that have a word."""
-    text = docs.select("doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    """row, doc_id, host, the counts within each text, its hash, and hash and length of its lines that have a word."""
+    text = docs.select("row", "doc.doc_id", F.col("doc.source").alias("host"), F.coalesce("doc.text", F.lit("")).alias("text"))
     split = text.withColumns({
         "words": F.array_remove(F.split("text", f"[{SPACE}]+"), ""),
         "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{SPACE}]")),
-        "plain": F.filter(F.split(F.translate(F.lower("text"), "123456789", "0" * 9), "\n"), lambda x: x.rlike(f"[^{SPACE}]")),
+        "plain": F.filter(F.split(alike(F.col("text")), "\n"), lambda x: x.rlike(f"[^{SPACE}]")),
     })
     return with_repeated_words(split).select(
-        "doc_id", "host", F.xxhash64("text").alias("text"), F.size("words").cast("long").alias("n_words"),
+        "row", "doc_id", "host", F.xxhash64("text").alias("text"), F.size("words").cast("long").alias("n_words"),
         (F.length("text") - removed_characters(F.col("text"), " \t\n\x0b\f\r")).cast("long").alias("word_chars"),
         removed_characters(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
@@ -63,16 +74,28 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate(rows: DataFrame) -> DataFrame:
-    """host and the hashes of its lines that too many of its different texts repeat.
-
-    At most average lines per text / MOST_TEXTS hashes can pass for a host.
-    """
+    """host and hash of each line that too many of the host's different texts repeat."""
     texts = rows.groupBy("host").agg(F.count_distinct("text").alias("texts"))
     return (rows.select("host", "text", F.explode(F.array_distinct("lines")).alias("line"))
             .distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
             .where(F.col("n") >= LEAST_TEXTS)
-            .join(texts, "host").where(F.col("n") > MOST_TEXTS * F.col("texts"))
-            .groupBy("host").agg(F.collect_list("line").alias("common")))
+            .join(texts, "host").where((F.col("n") > MANY_TEXTS) | (F.col("n") > MOST_TEXTS * F.col("texts")))
+            .select("host", "line"))
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """The measures and verdict of numbered documents, and ``gone``: the hashes of their boilerplate lines, null if none."""
+    rows = stored(measured(docs), "measured_texts")
+    common = stored(boilerplate(rows), "boilerplate_lines")
+    lines = rows.select("row", "host", F.inline(F.arrays_zip(F.col("lines").alias("line"), F.col("lengths").alias("length"))))
+    gone = (lines.join(common, ["host", "line"])
+            .groupBy("row").agg(F.sum("length").alias("removed"), F.collect_set("line").alias("gone")))
+    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    return (rows.withColumn("total", total).drop("host", "text", "lines", "lengths").join(gone, "row", "left")
+            .withColumn("left", F.when(F.col("removed").isNotNull(), 1 - F.col("removed") / F.col("total")).otherwise(1.0))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (F.col("left") >= LEAST_LEFT)))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -85,18 +108,8 @@ def judge(docs: DataFrame) -> DataFrame:
     trimmed, digits being equal; copies of one text count once.  Null counts as
     empty text; a null host (column ``source``) has no boilerplate.
     """
-    rows = stored(measured(docs), "measured_texts")
-    common = stored(boilerplate(rows), "boilerplate_lines")
-    total = lambda lengths: F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
-    lines = F.arrays_zip("lines", "lengths")
-    found = (rows.join(common, "host", "left")
-             .withColumn("gone", F.array_intersect("lines", F.coalesce("common", F.array().cast("array<bigint>"))))
-             .withColumn("removed", F.when(F.size("gone") > 0, total(F.transform(
-                 F.filter(lines, lambda x: F.array_contains("gone", x["lines"])), lambda x: x["lengths"]))).otherwise(0))
-             .withColumn("left", F.when(F.size("lines") > 0, 1 - F.col("removed") / total(F.col("lengths"))).otherwise(1.0)))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        failed.alias("base_failed"), (~failed & (F.col("left") >= LEAST_LEFT)).alias("kept"), "left")
+    return judged(numbered(docs)).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                         "base_failed", "kept", "left")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
