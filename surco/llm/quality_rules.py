@@ -112,6 +112,15 @@ def judge(docs: DataFrame) -> DataFrame:
                                          "base_failed", "kept", "left")
 
 
+def keep_own_text(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, without their host's boilerplate lines in ``text``; all other columns stay as they are."""
+    docs = stored(numbered(docs), "numbered_documents")
+    kept = docs.join(judged(docs).where("kept").select("row", "gone"), "row")
+    own = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("gone", F.xxhash64(F.trim(alike(x)))))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(own, "\n"))
+    return kept.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+
+
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the quality rules on every document."""
     return judge(read_documents(spark, folder))
