@@ -20,9 +20,10 @@ SURE = 0.5  # least probability of the predicted language
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labels name."""
-    found = identify(docs, fit(docs, default_model_file()))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= SURE)).select("doc.*")
+    """Drop documents without letters and, if there are labels, those in no language that the labels name."""
+    model = fit(docs, default_model_file())
+    sure = F.col("score") >= SURE if model.languages else F.lit(True)
+    return identify(docs, model).where(F.col("fits") & sure).select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

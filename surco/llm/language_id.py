@@ -30,6 +30,8 @@ SAMPLE = 400  # labelled documents per language that the probabilities are learn
 ROUNDS = 3  # of expectation maximisation
 SMOOTHING = 0.01  # added to every piece's expected count
 REMEMBERED = 500_000  # words whose scores a task keeps
+WORSE = 1.5  # log score per letter that a text may lose against the labelled texts of its language
+ODD_WORDS = 20.0  # log score that a text may lose besides, so that a name or two do not reject a short one
 BASE = np.uint64(1_000_003)
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -47,6 +49,10 @@ def characters(words: list[str]) -> np.ndarray:
     return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
 
+def has_letters(words: list[str]) -> bool:
+    return any(map(str.isalpha, "".join(words)))
+
+
 class PieceModel:
     """Piece probabilities per language; ``languages`` is sorted and may be empty."""
 
@@ -58,6 +64,7 @@ class PieceModel:
         self.none, self.unknown = n, n + 1  # rows for "not a piece" and for a letter without a piece
         self.p = np.full((n + 2, len(languages)), 1 / (n + 1))
         self.p[self.none] = 0
+        self.typical = np.zeros(len(languages))  # log score per letter of the labelled texts, each in its language
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
@@ -134,8 +141,16 @@ class PieceModel:
         expected[self.none] = 0
         self.p = expected / expected.sum(axis=0)
 
+    def measure(self, counts: list[Counter]) -> None:
+        """Set ``typical`` from each language's word counts."""
+        for language, words in enumerate(counts):
+            listed = sorted(words)
+            if listed:
+                times = np.array([words[w] for w in listed])
+                self.typical[language] = times @ self.log_scores(listed)[:, language] / (times @ np.array(list(map(len, listed))))
+
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log score per text and language, and whether a text has any letter."""
+        """Log score per text and language, and its number of letters."""
         split = [LETTERS.findall(t.lower()) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known, self.scores = {}, self.scores[:0]
@@ -144,7 +159,7 @@ class PieceModel:
             self.known |= {w: i for i, w in enumerate(new, len(self.scores))}
             self.scores = np.concatenate([self.scores, self.log_scores(new)])
         out = np.array([self.scores[[self.known[w] for w in words]].sum(axis=0) for words in split])
-        return out, np.array([any(map(str.isalpha, "".join(words))) for words in split], dtype=bool)
+        return out, np.array([sum(map(len, words)) if has_letters(words) else 0 for words in split])
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
@@ -163,35 +178,41 @@ def fit(docs: DataFrame, model_file: str, per_language: int = SAMPLE) -> PieceMo
     model = PieceModel(vocabulary(model_file), sorted(counts))
     for _ in range(ROUNDS):
         model.learn([counts[x] for x in model.languages])
+    model.measure([counts[x] for x in model.languages])
     return model
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row of ``docs`` as struct ``doc``, with lang_pred and score.
+    """Every row of ``docs`` as struct ``doc``, with lang_pred, score and fits.
 
     ``score`` is the posterior probability of the predicted language, all
     languages being equally likely before.  A text that is null or has no
     letter gets ``und`` and 0; so does every text if nothing was learned.  Of
-    languages that tie, the first in alphabetical order wins.
+    languages that tie, the first in alphabetical order wins.  The score only
+    compares the learned languages; ``fits`` tells whether the text is about as
+    likely in the predicted one as that language's labelled texts.  If nothing
+    was learned, every text with a letter fits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fits boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = shared.value
         for texts in batches:
-            names, scores = [], []
+            names, scores, fits = [], [], []
             for some in portions(texts):
                 if not m.languages:
                     names += ["und"] * len(some)
                     scores += [0.0] * len(some)
+                    fits += [has_letters(LETTERS.findall(t)) for t in some]
                     continue
-                logs, lettered = m.texts(some)
-                best = logs.argmax(axis=1)
+                logs, letters = m.texts(some)
+                lettered, best = letters > 0, logs.argmax(axis=1)
                 share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
                 names += [m.languages[b] if ok else "und" for b, ok in zip(best, lettered)]
                 scores += list(np.where(lettered, share, 0.0))
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+                fits += list(lettered & (logs.max(axis=1) >= letters * (m.typical[best] - WORSE) - ODD_WORDS))
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "fits": fits})
 
     return docs.select(F.struct("*").alias("doc"), predict("text").alias("l")).select("doc", "l.*")
 

@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from surco.llm import language_id, packing, quality_model
+from tests.llm.rows import documents
 
 
 def test_languages_of_documents_not_learned_from(spark, sf001):
@@ -16,6 +18,21 @@ def test_languages_of_documents_not_learned_from(spark, sf001):
     assert share > 0.98
 
 
+def test_documents_in_other_languages_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    others = ["Il governo ha annunciato ieri che le nuove misure entreranno in vigore dal prossimo mese, mentre gli agricoltori "
+              "chiedono più acqua per i loro campi.", "Правительство вчера объявило, что новые меры вступят в силу со следующего месяца."]
+    foreign = documents(spark, others, first=-2).select(docs.columns)
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(foreign), sf001)
+    n, least = kept.agg(F.count("*"), F.min("doc_id")).first()
+    assert least >= 0 and n >= 0.99 * docs.count()
+
+
+def test_documents_stay_when_no_language_is_labelled(spark, sf001):
+    docs = documents(spark, ["Some words.", "12 34", None, "Слова"])
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, sf001).collect()} == {1, 4}
+
+
 def test_quality_of_documents_not_learned_from(spark, sf001):
     scores = quality_model.document_quality(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
