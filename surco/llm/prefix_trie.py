@@ -136,7 +136,8 @@ def banded(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.lit(1).alias("one"), F.octet_length(text[1]).cast("long").alias("size"),
         F.xxhash64(F.lit(1), *text).alias("a"), F.xxhash64(F.lit(2), *text).alias("b"))
-    rows = with_running_sum(rows, ["conv_id"], ["turn", "a", "b"], "one", F.floor(F.col("turn") / CHUNK), "depth")
+    hashed = stored(rows, "hashed_turns")  # texts are read once
+    rows = with_running_sum(hashed, ["conv_id"], ["turn", "a", "b"], "one", F.floor(F.col("turn") / CHUNK), "depth")
     bands = (rows.select("conv_id", (F.floor((F.col("depth") - 1) / BAND) * BAND).alias("start"), "depth", "size",
                          F.xxhash64("depth", "a").alias("a"), F.xxhash64("depth", "b", F.lit(2)).alias("b"))
              .groupBy("conv_id", "start")
@@ -147,7 +148,7 @@ def banded(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
     if ids is not None:
         none, zero = F.array().cast("array<long>"), F.lit(0).cast("long")
         silent = (ids.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-                  .join(turns.select("conv_id"), "conv_id", "left_anti"))
+                  .join(hashed.select("conv_id"), "conv_id", "left_anti"))
         bands = bands.unionByName(silent.select("conv_id", zero.alias("start"), none.alias("a"), none.alias("b"), none.alias("sizes"),
                                                 zero.alias("xor_a"), zero.alias("xor_b"), zero.alias("bytes")))
     same = W.partitionBy("conv_id")
