@@ -59,13 +59,15 @@ def matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def tiles(rows: DataFrame) -> int:
-    return -(-rows.count() // TILE) or 1
+def tiles(rows: DataFrame, least: int = 1) -> int:
+    """How many tiles to cut ``rows`` into: ``least`` even if fewer would do, as long as each fills a block."""
+    count = rows.count()
+    return max(1, -(-count // TILE), min(least, count // BLOCK))
 
 
 def every_pair(asks: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``unit`` for every pair of their tiles."""
-    across, down = tiles(asks), tiles(rows)
+    across, down = tiles(asks), tiles(rows, rows.sparkSession.sparkContext.defaultParallelism)
     tile = lambda count: F.pmod(F.xxhash64("number"), F.lit(count))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     return (asks.withColumn("other", each(down)).withColumn("unit", tile(across) * down + F.col("other")).drop("other"),

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from surco.llm import hard_negatives
+from surco.llm import hard_negatives, pivot_search
+from surco.llm.vectors import in_units
 
 SCHEMA = "vec_id long, embedding array<float>, label int, number long, score string, vector int"
 
@@ -53,10 +54,32 @@ def test_hard_negatives_equal_brute_force(spark):
     assert len(found) == len(expected) > 50 and {tuple(r) for r in found} == expected
 
 
-def test_tiles_lose_no_pair(spark, monkeypatch):
-    whole = hard_negatives.hard_negatives(table(spark, made_up(4)), F.col("vec_id") % 5 == 0).collect()
+@pytest.mark.parametrize("search", [hard_negatives.hard_negatives, pivot_search.top_products])
+def test_tiles_lose_no_pair(spark, monkeypatch, search):
+    whole = search(table(spark, made_up(4)), F.col("vec_id") % 5 == 0).collect()
     monkeypatch.setattr("surco.llm.vectors.TILE", 30)
-    assert sorted(hard_negatives.hard_negatives(table(spark, made_up(4)), F.col("vec_id") % 5 == 0).collect()) == sorted(whole)
+    assert sorted(search(table(spark, made_up(4)), F.col("vec_id") % 5 == 0).collect()) == sorted(whole)
+
+
+@pytest.mark.parametrize("k", [1, 5, 500])
+def test_highest_products_equal_brute_force(spark, k):
+    rows = made_up(3)
+    vectors = usable(rows)
+    expected = {(q, rank, i, -s) for q in vectors if q % 10 == 0
+                for rank, (s, i) in enumerate(ranked(vectors, [i for i in vectors if i != q], q)[:k], 1)}
+    found = pivot_search.top_products(table(spark, rows), F.col("vec_id") % 10 == 0, k).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_far_rings_stay_closed(spark, monkeypatch):
+    """Queries of one cluster never meet the rows of clusters far away."""
+    monkeypatch.setattr("surco.llm.vectors.TILE", 100)
+    rng = random.Random(1)
+    rows = [(i, [float(i // 200 == c) + rng.random() / 20 for c in range(5)], 0) for i in range(1000)]
+    met = []
+    monkeypatch.setattr(pivot_search, "in_units", lambda asks, found, *more: met.append(found.count()) or in_units(asks, found, *more))
+    assert pivot_search.top_products(table(spark, rows), F.col("vec_id") == 7).count() == 5
+    assert 200 <= met[0] <= 500
 
 
 @pytest.mark.parametrize("width, size", [(1, 2 ** 27), (64, 300), (5000, 10), (700, 2 ** 22)])
@@ -72,3 +95,4 @@ def test_nothing_to_search(spark):
     empty = table(spark, made_up(1)).where("false")
     assert hard_negatives.hard_negatives(empty, F.lit(True)).count() == 0
     assert hard_negatives.hard_negatives(table(spark, made_up(1)), F.lit(None).cast("boolean")).count() == 0
+    assert pivot_search.top_products(empty, F.lit(True)).count() == 0
