@@ -73,6 +73,7 @@ class WordBytePairs:
         self.inside = np.array([self.vocab[c] for c in letters])
         self.ending = np.array([self.vocab[c + self.suffix] for c in letters])
         self.known: dict[str, tuple[str, str, int]] = {}
+        self.long: list[str] = []  # words to forget once their texts are encoded
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply all merges to the symbols of one word."""
@@ -164,6 +165,7 @@ class WordBytePairs:
                 by_width.setdefault(1 << len(raw).bit_length(), []).append((word, raw))
             else:
                 codes = np.frombuffer(raw, dtype=np.uint8)
+                self.long.append(word)
                 self.known[word] = self.entry(self.merge([*self.inside[codes[:-1]].tolist(), int(self.ending[codes[-1]])]))
         batches = [(width, some[k:k + BATCH]) for width, some in by_width.items() for k in range(0, len(some), BATCH)]
         for width, some in batches:
@@ -175,14 +177,15 @@ class WordBytePairs:
                 self.known[word] = self.entry([i for i in row if i >= 0])
 
     def chunks(self, text: str) -> Iterator[list[str]]:
-        """The normalised text cut at white space, special tokens in lists of their own.
+        """The normalised text cut at white space, special tokens in lists of their own, after a space.
 
+        The space tells them from ordinary text that looks like one once it is in lower case.
         No word of the vocabulary's split pattern reaches over white space.
         """
         parts = self.parts.split(text) if "<|" in text else [text]
         for k, part in enumerate(parts):
             if k % 2:
-                yield [part]
+                yield [" " + part]
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
@@ -192,8 +195,8 @@ class WordBytePairs:
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the entries of chunks that are new."""
-        words = {c: [c] if c.isalpha() else self.words.findall(c) for c in chunks if c not in self.special}
-        self.known |= {c: self.entry([self.special[c]]) for c in chunks if c in self.special}
+        words = {c: [c] if c.isalpha() else self.words.findall(c) for c in chunks if c[:1] != " "}
+        self.known |= {c: self.entry([self.special[c[1:]]]) for c in chunks if c[:1] == " "}
         self.learn_words(list({w for some in words.values() for w in some if w not in self.known}))
         for chunk, some in words.items():
             if chunk not in self.known:
@@ -220,9 +223,9 @@ class WordBytePairs:
         for n, places in missing.items():
             for i, chunk in places:
                 found[n][i] = known[chunk]
-        for chunk in new:
-            if len(chunk) > TOGETHER:
-                del known[chunk]
+        for long in [*self.long, *(c for c in new if len(c.encode("utf-8")) > TOGETHER)]:
+            known.pop(long, None)
+        self.long.clear()
         for entries in found:
             ids, decoded, counts = zip(*entries) if entries else ((), (), ())
             yield "".join(ids)[:-1], "".join(decoded)[:-1], sum(counts)

@@ -35,6 +35,11 @@ def test_special_tokens_long_words_and_white_space():
         check(text)
 
 
+def test_long_words_are_forgotten():
+    next(OWN.encode(["(" + "ab" * 2500 + ") " + "é" * 40 + " <|endoftext|>" + "cd" * 2500]))
+    assert max(len(w.encode()) for w in OWN.known) <= byte_pair.TOGETHER and not OWN.long
+
+
 def word_pieces() -> Tokenizer:
     vocabulary: dict[str, int] = {}
     for piece in ["[UNK]", *FIRST, *("##" + p for p in INNER)]:
