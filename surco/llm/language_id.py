@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from surco.llm.documents import held_out, portions, read_documents
 
 WORD_START = "▁"
-LONGEST_PIECE = 10  # characters, the word start included
-SPAN = 32  # a longer word is scored in spans of this length, so that no product underflows
+SPAN = 32  # characters after which probabilities are scaled, so that none underflows
+TOGETHER = 1 << 16  # characters of the words that are scored at a time
 SAMPLE = 400  # labelled documents per language that the probabilities are learned from
 ROUNDS = 3  # of expectation maximisation
 SMOOTHING = 0.01  # added to every piece's expected count
@@ -40,7 +40,7 @@ def vocabulary(model_file: str) -> list[str]:
     """The lower-case letter pieces of a sentencepiece model."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return [p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and p.lstrip(WORD_START).isalpha()]
+    return [p for p in pieces if p == p.lower() and p.lstrip(WORD_START).isalpha()]
 
 
 def characters(words: list[str]) -> np.ndarray:
@@ -49,6 +49,17 @@ def characters(words: list[str]) -> np.ndarray:
     return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
 
+def batches(words: list[str]) -> Iterator[np.ndarray]:
+    """Places of the words, shorter ones first, in batches of bounded size (one word at least)."""
+    lengths = np.array(list(map(len, words)), dtype=np.int64)
+    order, first = np.argsort(lengths, kind="stable"), 0
+    while first < len(order):
+        some = order[first:first + TOGETHER]
+        some = some[:max(1, np.count_nonzero(lengths[some] * np.arange(1, len(some) + 1) <= TOGETHER))]
+        yield some
+        first += len(some)
+
+
 def has_letters(words: list[str]) -> bool:
     return any(map(str.isalpha, "".join(words)))
 
@@ -58,6 +69,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
+        self.longest = max(map(len, pieces), default=1)
         keys = np.array([self._key(p) for p in pieces], dtype=np.uint64)
         self.keys = np.sort(keys)
         n = len(self.keys)
@@ -78,66 +90,59 @@ class PieceModel:
     def pieces(self, codes: np.ndarray) -> list[np.ndarray]:
         """Per piece length, the piece row that starts at each character of each word."""
         found, key = [], np.zeros_like(codes)
-        for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
+        for length in range(1, min(self.longest, codes.shape[1]) + 1):
             key = key[:, :codes.shape[1] - length + 1] * BASE + codes[:, length - 1:]
             at = np.minimum(np.searchsorted(self.keys, key), self.none - 1)
             rows = np.where(self.keys[at] == key, at, self.unknown if length == 1 else self.none)
             found.append(rows)
         return found
 
-    def forward(self, found: list[np.ndarray], words: int, width: int) -> np.ndarray:
-        """Probability of all segmentations up to each position: (position, word, language)."""
-        total = np.zeros((width + 1, words, len(self.languages)))
-        total[0] = 1
-        for end in range(1, width + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
-                total[end] += total[end - length] * self.p[found[length - 1][:, end - length]]
-        return total
-
     def log_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
-        spans, owner = [], []
-        for i, w in enumerate(words):
-            marked = WORD_START + w
-            parts = [marked[k:k + SPAN] for k in range(0, len(marked), SPAN)]
-            spans += parts
-            owner += [i] * len(parts)
-        lengths, owner = np.array(list(map(len, spans))), np.array(owner)
-        out = np.zeros((len(words), len(self.languages)))
-        by_length = np.argsort(lengths, kind="stable")
-        for some in np.array_split(by_length, len(by_length) // 2048 + 1):
-            codes = characters([spans[i] for i in some])
-            total = self.forward(self.pieces(codes), *codes.shape)
-            np.add.at(out, owner[some], np.log(total[lengths[some], np.arange(len(some))]))
+        """Log probability of each word in each language: all ways to cut it, summed position by position."""
+        out, marked = np.zeros((len(words), len(self.languages))), [WORD_START + w for w in words]
+        for some in batches(marked):
+            codes = characters([marked[i] for i in some])
+            found, lengths = self.pieces(codes), np.array([len(marked[i]) for i in some])
+            recent, scale = [np.ones((len(some), len(self.languages)))], 0.0  # sums up to the latest positions
+            for end in range(1, codes.shape[1] + 1):
+                here = recent[-1] * self.p[found[0][:, end - 1]]
+                for length in range(2, min(end, self.longest) + 1):
+                    rows = found[length - 1][:, end - length]
+                    use = np.flatnonzero(rows != self.none)
+                    here[use] += recent[-length][use] * self.p[rows[use]]
+                recent = [*recent[1 - self.longest:], here] if self.longest > 1 else [here]
+                done = lengths == end
+                if done.any():
+                    out[some[done]] = (np.log(np.maximum(here, 1e-300)) + scale)[done]
+                if end % SPAN == 0:
+                    here = np.where(lengths[:, None] > end, here, 1.0)
+                    recent, scale = [r / here for r in recent], scale + np.log(here)
         return out
 
     def learn(self, counts: list[Counter]) -> None:
         """One round of expectation maximisation over each language's word counts."""
         expected = np.full_like(self.p, SMOOTHING)
+        with np.errstate(divide="ignore"):
+            logs = np.log(self.p)
         for language, words in enumerate(counts):
-            p = self.p[:, language]
-            ordered = sorted((WORD_START + w for w in words), key=len)
-            for k in range(0, len(ordered), 2048):
-                some = [w for w in ordered[k:k + 2048] if len(w) <= SPAN]
-                if not some:
-                    break
-                codes = characters(some)
-                width, found = codes.shape[1], self.pieces(codes)
-                ahead = np.zeros((width + 1, len(some)))
-                ahead[0] = 1
-                for end in range(1, width + 1):
-                    for length in range(1, min(end, LONGEST_PIECE) + 1):
-                        ahead[end] += ahead[end - length] * p[found[length - 1][:, end - length]]
-                lengths = np.array(list(map(len, some)))
-                behind = np.zeros((width + 1, len(some)))
-                behind[lengths, np.arange(len(some))] = (
-                    np.array([words[w[1:]] for w in some]) / ahead[lengths, np.arange(len(some))])
-                for start in range(width - 1, -1, -1):
-                    for length in range(1, min(width - start, LONGEST_PIECE) + 1):
-                        rows = found[length - 1][:, start]
-                        use = p[rows] * behind[start + length]
-                        behind[start] += use
-                        np.add.at(expected[:, language], rows, ahead[start] * use)
+            log_p, marked = logs[:, language], [WORD_START + w for w in sorted(words)]
+            for some in batches(marked):
+                codes = characters([marked[i] for i in some])
+                width, found, own = codes.shape[1], self.pieces(codes), np.arange(len(some))
+                lengths, times = np.array([len(marked[i]) for i in some]), np.array([words[marked[i][1:]] for i in some])
+                # log sums over all ways to cut what lies before and behind each position
+                ahead, behind = (np.full((width + 1, len(some)), -np.inf) for _ in range(2))
+                ahead[0], behind[lengths, own] = 0, 0
+                steps = [(start, length) for start in range(width) for length in range(1, min(width - start, self.longest) + 1)]
+                cuts = [(start, length, use, found[length - 1][use, start]) for start, length in steps
+                        if len(use := np.flatnonzero(found[length - 1][:, start] != self.none))]
+                for start, length, use, rows in cuts:
+                    ahead[start + length, use] = np.logaddexp(ahead[start + length, use], ahead[start, use] + log_p[rows])
+                for start, length, use, rows in reversed(cuts):
+                    behind[start, use] = np.logaddexp(behind[start, use], behind[start + length, use] + log_p[rows])
+                for start, length, use, rows in cuts:
+                    share = np.exp(ahead[start, use] + log_p[rows] + behind[start + length, use] - behind[0, use])
+                    np.add.at(expected[:, language], rows, share * times[use])
         expected[self.none] = 0
         self.p = expected / expected.sum(axis=0)
 
@@ -164,9 +169,12 @@ class PieceModel:
 
 def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
     """lang and text of at most ``per_language`` training documents per language, chosen by a hash of their id."""
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    learned = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # of a large language only ids with a small hash are ranked, a few times as many as are wanted
+    share = learned.groupBy("lang").agg((F.lit(4.0 * per_language) / F.count("*")).alias("share"))
+    few = learned.join(share, "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    order = W.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash", "doc_id")
+    chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
 
 

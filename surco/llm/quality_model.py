@@ -12,14 +12,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surco.llm.documents import held_out, portions, read_documents
+from surco.llm.documents import held_out, portions, read_documents, stored
 
 SAMPLE = 4000  # labelled documents, at most, that the model is fitted on
 WORDS = 20_000  # most frequent tokens with a vector of their own
@@ -35,7 +35,7 @@ RUN = re.compile(r"(.)\1+")
 
 def shape(chunk: str) -> str:
     """Case and symbols of a chunk, runs shortened: ``Word***`` becomes ``Aa*``."""
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in chunk[:LONGEST_REMEMBERED])
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in chunk)
     return "shape " + RUN.sub(r"\1", kinds)
 
 
@@ -47,17 +47,23 @@ def index_vector(token: str) -> np.ndarray:
 
 
 class QualityModel:
-    """Fitted on texts and their labels (1 good, 0 bad); with a single label it gives that label's share to every text."""
+    """Fitted on texts and their labels (1 good, 0 bad); with a single label it gives that label's share to every text.
 
-    def __init__(self, texts: list[str], labels: list[int]):
-        counts = Counter(c for t in texts for c in t.split())
+    ``read`` yields them anew at each call, so that no more than one text is held at a time.
+    """
+
+    def __init__(self, read: Callable[[], Iterable[tuple[str, int]]]):
+        counts = Counter()
+        for text, _ in read():
+            counts.update(text.split())
         words = [w for w, n in counts.most_common(WORDS) if n >= LEAST_COUNT]
         shapes = Counter(shape(c) for c in counts)
         self.tokens = {t: i for i, t in enumerate(["", AGAIN, *words, *[s for s, n in shapes.most_common(WORDS) if n >= LEAST_COUNT]])}
         self.known: dict[str, int] = {}
-        self.vectors = self.context([self.ids(t) for t in texts])
-        self.layers, self.temperature = self.train(np.array([self.pooled(t) for t in texts]).reshape(len(texts), SIZE + 1),
-                                                   np.array(labels, dtype=np.float64))
+        rows = [(self.ids(text).astype(np.int32), label) for text, label in read()]
+        self.vectors = self.context([ids for ids, _ in rows])
+        self.layers, self.temperature = self.train(np.array([self.pooled(ids) for ids, _ in rows]).reshape(len(rows), SIZE + 1),
+                                                   np.array([label for _, label in rows], dtype=np.float64))
         self.known = {}
 
     def ids(self, text: str) -> np.ndarray:
@@ -88,9 +94,8 @@ class QualityModel:
                 np.add.at(vectors, ids[:-away], index[ids[away:]])
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
-    def pooled(self, text: str) -> np.ndarray:
+    def pooled(self, ids: np.ndarray) -> np.ndarray:
         """Mean vector of the tokens, and the logarithm of their number."""
-        ids = self.ids(text)
         mean = self.vectors[ids].mean(axis=0) if len(ids) else np.zeros(SIZE)
         return np.append(mean, np.log1p(len(ids)) / 10)
 
@@ -130,7 +135,7 @@ class QualityModel:
         if len(self.known) > REMEMBERED:
             self.known = {}
         mean, spread, *w = self.layers
-        x = (np.array([self.pooled(t) for t in texts]) - mean) / spread
+        x = (np.array([self.pooled(self.ids(t)) for t in texts]) - mean) / spread
         return 1 / (1 + np.exp(-(np.tanh(x @ w[0] + w[1]) @ w[2] + w[3]) / self.temperature))
 
 
@@ -139,8 +144,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
-    return QualityModel([r.text or "" for r in rows], [int(r.quality) for r in rows])
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text"), "labelled_texts")
+    return QualityModel(lambda: ((r.text or "", int(r.quality)) for r in rows.toLocalIterator()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

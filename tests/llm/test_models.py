@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,6 +21,42 @@ def test_languages_of_documents_not_learned_from(spark, sf001):
     assert share > 0.98
 
 
+def probability(model: language_id.PieceModel, word: str, language: int) -> float:
+    """Sum over all segmentations, one by one."""
+    if not word:
+        return 1.0
+    rows = {int(k): i for i, k in enumerate(model.keys)}
+    total = 0.0
+    for length in range(1, len(word) + 1):
+        row = rows.get(int(model._key(word[:length])), model.unknown if length == 1 else None)
+        if row is not None:
+            total += model.p[row, language] * probability(model, word[length:], language)
+    return total
+
+
+def test_scores_sum_all_segmentations_long_pieces_included():
+    model = language_id.PieceModel(["▁", "a", "b", "ab", "ba", "▁aba", "abababababab", "bbbbbbbbbbbbbbb"], ["x", "y"])
+    model.learn([Counter({"abababababab": 5, "ab": 2, "b" * 15: 3, "ab" * 300: 1}), Counter({"ba": 4, "c": 1})])
+    words = ["a", "abab", "abababababab", "b" * 15, "abcab", "cc"]
+    found = model.log_scores(words)
+    for w, row in zip(words, found):
+        assert np.allclose(row, [math.log(probability(model, "▁" + w, k)) for k in (0, 1)])
+    x, y = model.p[model.pieces(language_id.characters(["b" * 15]))[14][0, 0]]
+    assert x > 5 * y  # only the first language has the long piece
+
+
+def test_very_long_words_have_finite_scores():
+    model = language_id.PieceModel(["▁", "a", "b", "aaaa"], ["x"])
+    short, long = model.log_scores(["a" * 1000, "a" * 50_000])[:, 0]
+    assert np.isfinite(long) and 49 < long / short < 51
+
+
+def test_junk_late_in_a_long_chunk_changes_the_score():
+    rows = [(f"plain {'a' * (70 + i)} plain", 1) for i in range(1000)] + [(f"noise {'a' * (70 + i)}#$%&123 noise", 0) for i in range(1000)]
+    clean, junk = quality_model.QualityModel(lambda: iter(rows)).score(["a" * 200, "a" * 200 + "#$%&123"])
+    assert clean > 1.5 * junk
+
+
 def test_documents_in_other_languages_are_dropped(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     others = ["Il governo ha annunciato ieri che le nuove misure entreranno in vigore dal prossimo mese, mentre gli agricoltori "
