@@ -1,34 +1,35 @@
 """Near-duplicate texts: an exact Jaccard join of word shingles with a token-group matrix.
 
-Each text becomes a set of shingle hashes, and the hash space is cut into
-slices.  Two similar sets differ in few shingles, so by the pigeonhole
-principle at least one non-empty slice is the same in both; the slice's
-contents are the set's tokens.  Texts that share tokens are partitioned into
-groups of bounded size, and a matrix holds the union of each group's tokens.  A
-text is compared only with the groups whose union has enough of its own tokens:
-with fewer, no member can be similar.  Opened groups are compared exactly, and
-links are joined into components.
+Each text becomes a set of shingle hashes, and the first of them in a fixed order
+are its tokens.  Two similar sets differ in few shingles, so they share a known
+number of tokens at least.  Texts that share tokens are partitioned into groups of
+bounded size, and a matrix holds the union of each group's tokens.  A text is
+compared only with the groups whose union has enough of its own tokens: with
+fewer, no member can be similar.  Opened groups are compared exactly, and links are
+joined into components.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from surco.llm.components import components
 from surco.llm.documents import portions, read_documents, stored
+from surco.operators.sizing import broadcast_if_bounded
 
 GROUP = 1 << 17  # shingles of a group, on average, and of the texts compared with it at a time
 LEAST_WEIGHT = 64  # shingles that a text counts as at least, which bounds the texts of a group
 COLUMNS = 1024  # shingles whose presence is multiplied out at a time
-SCHEMES = 8  # other ways to cut the slices, for sets that leave too many of them empty
+SAMPLE = 20_000  # texts in which common shingles are counted
+MORE = 16  # one shingle in so many is sent besides those of which similar sets share one; they must share as many more
+COMMON = 1 << 16  # common shingles at most
 ODD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio, a common hash multiplier
 
 
@@ -64,49 +65,18 @@ def shingles(texts: list[str], words: int) -> Iterator[np.ndarray]:
         start += len(some)
 
 
-class Slices:
-    """Slice contents that two sets share if their Jaccard similarity is ``percent`` or more."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.tops = [1]  # largest set size of each size class
-        while self.tops[-1] < 1 << 40:
-            self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 10_000 // percent ** 2))
-
-    def cut(self, hashes: np.ndarray, size_class: int) -> tuple[list[np.ndarray], int]:
-        """Keys of the non-empty slices for pairs whose smaller set is in the size class, and how many a pair shares at least.
-
-        Such a pair differs in at most ``differ`` shingles, so ``spare`` slices
-        are the same.  If a set has as many empty ones, those may be the only
-        ones, and then both sets have them: both also use the next scheme.
-        """
-        differ = self.tops[size_class] * (100 - self.percent) // self.percent
-        if not differ:
-            return [], 1  # only equal sets are similar
-        count = differ + 2 + differ // 12
-        spare, found = count - differ, []
-        for scheme in range(SCHEMES):
-            if scheme:
-                hashes = np.sort(mix(hashes + ODD))
-            place = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-            label = np.uint64(size_class * SCHEMES + scheme) << np.uint64(40)
-            found.append(mix(np.add.reduceat(mix(hashes), starts) + mix(place[starts] + label)))
-            empty = count - len(starts)
-            if empty < spare:
-                return found, 1 if scheme else spare - empty
-        return [*found, np.array([size_class], dtype=np.uint64)], 1
-
-    def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, int]:
-        """Distinct keys of a set, and how many of them any similar set has as well."""
-        n = len(hashes)
-        if not n:
-            return hashes, 1
-        own, least = bisect_left(self.tops, n), bisect_left(self.tops, -(-n * self.percent // 100))
-        cuts = [cut for cut in (self.cut(hashes, c) for c in range(least, own + 1)) if cut[0]]
-        if not cuts:
-            return hashes[:0], 1
-        return np.unique(np.concatenate([k for found, _ in cuts for k in found])), min(need for _, need in cuts)
+def tokens(hashes: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, int]:
+    """The set's first shingles in an order that all sets follow, and how many of them any similar set also has among its own.
+
+    A similar set has at least ``percent`` of the shingles, so it can't miss all of
+    the first ones.  ``common`` shingles, sorted, come last: they tell little.
+    """
+    n = len(hashes)
+    shared = -(-n * percent // 100)
+    if len(common) and n:
+        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+        hashes = np.concatenate([hashes[~late], hashes[late]])
+    return hashes[:n - shared + 1 + n // MORE], 1 + shared // MORE
 
 
 def fingerprint(hashes: np.ndarray) -> bytes | None:
@@ -121,19 +91,27 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
             found = list(shingles(some, words))
             yield pd.DataFrame({"print": [fingerprint(s) for s in found], "set": [s.view(np.int64) for s in found]})
 
-    return docs.withColumn("s", sets("text")).select(*[c for c in docs.columns if c != "text"], "s.*")
+    # nondeterministic, lest a filter on the result moves the work to before a join
+    return docs.withColumn("s", sets.asNondeterministic()("text")).select(*[c for c in docs.columns if c != "text"], "s.*")
 
 
-def with_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, ``print``, number of shingles, slice keys and least number of keys in common with a similar text."""
-    @F.pandas_udf("print binary, size long, keys array<long>, need int")
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        slices = Slices(percent)
+def with_tokens(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    """doc_id, ``copy``, ``print``, number of shingles, tokens and least number of tokens in common with a similar text."""
+    @F.pandas_udf("print binary, size long, tokens array<long>, need int")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for some in (p for texts in batches for p in portions(texts)):
-            rows = [(fingerprint(s), len(s), *slices.keys(s)) for s in shingles(some, words)]
-            yield pd.DataFrame([(p, n, k.view(np.int64), need) for p, n, k, need in rows], columns=["print", "size", "keys", "need"])
+            rows = [(fingerprint(s), len(s), *tokens(s, percent, common)) for s in shingles(some, words)]
+            yield pd.DataFrame([(p, n, t.view(np.int64), need) for p, n, t, need in rows], columns=["print", "size", "tokens", "need"])
+
+    return docs.select("doc_id", "copy", found("text").alias("s")).select("doc_id", "copy", "s.*")
+
 
-    return docs.select("doc_id", keys("text").alias("s")).select("doc_id", "s.*")
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Shingles that many texts of a sample have, sorted.  They only set the order of tokens; any order finds all links."""
+    sample = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
+    often = (with_sets(sample, words).select(F.explode("set").alias("token")).groupBy("token").count()
+             .where(F.col("count") > SAMPLE // 500).orderBy(F.desc("count"), "token").limit(COMMON))
+    return np.sort(np.array([r.token for r in often.collect()], dtype=np.int64).view(np.uint64))
 
 
 def links_between(queries: list[np.ndarray], members: list[np.ndarray], percent: int) -> np.ndarray:
@@ -182,26 +160,34 @@ def opened(visits: DataFrame, percent: int) -> DataFrame:
     return visits.groupBy("unit").applyInPandas(compare, "a binary, b binary")
 
 
+def narrow(rows: DataFrame) -> DataFrame:
+    """A stored table of ids to join with texts: broadcast if it is small, else hashed, so that texts are never sorted."""
+    return broadcast_if_bounded(rows.hint("shuffle_hash"), rows, 64)
+
+
 def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The shingle sets of ``docs`` (doc_id, print, size) and the links between different similar sets (a, b)."""
-    docs = docs.select("doc_id", "text")
-    keyed = with_keys(docs, words, percent)
-    sets = stored(keyed.select("doc_id", "print", "size"), "shingle_sets")
-
-    # tokens that different texts share, with the number of texts; all other tokens end here
+    common = common_shingles(docs, words)
+    keyed = stored(with_tokens(docs, words, percent, common), "text_tokens")
+    sets = keyed.select("doc_id", "copy", "print", "size")
+
+    # tokens that different texts share, with the number of texts; all other tokens end here.  The few common
+    # tokens are counted map-side, so that no task gets all texts of one that very many share
+    spread = keyed.select("print", F.explode("tokens").alias("token"))
+    counts = {"texts": F.count("*"), "low": F.min("print"), "high": F.max("print")}
+    often = docs.sparkSession.createDataFrame([(h,) for h in common.view(np.int64).tolist()], "token long")
+    counted = (spread.join(F.broadcast(often), "token", "left_semi").groupBy("token").agg(*[c.alias(n) for n, c in counts.items()]))
     same = W.partitionBy("token")
-    tokens = (keyed.select("doc_id", "print", "size", "need", F.explode("keys").alias("token"))
-              .withColumns({"texts": F.count("*").over(same), "low": F.min("print").over(same), "high": F.max("print").over(same)})
-              .where("low < high").groupBy("print", "token")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("need").alias("need"),
-                   F.first("texts").alias("texts")))
+    rare = spread.join(F.broadcast(often), "token", "left_anti").withColumns({n: c.over(same) for n, c in counts.items()})
+    tokens = (spread.join(F.broadcast(counted), "token").unionByName(rare)
+              .where("low < high").groupBy("print", "token").agg(F.first("texts").alias("texts")))
     tokens = stored(tokens, "shared_tokens")
 
     # texts that share too few tokens with all others together have no partner; of the rest, a home group
     # gathers those with the same most widely shared token, cut to a bounded size
-    homes = tokens.groupBy("print").agg(F.max(F.struct("texts", "token"))["token"].alias("home"),
-                                        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                                        F.first("need").alias("need"), F.count("*").alias("shared")).where("shared >= need")
+    known = keyed.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("need").alias("need"))
+    homes = (tokens.groupBy("print").agg(F.max(F.struct("texts", "token"))["token"].alias("home"), F.count("*").alias("shared"))
+             .join(known, "print").where("shared >= need"))
     weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
     parts = homes.groupBy("home").agg(F.ceil(weight / GROUP).alias("parts"))
     homes = homes.join(parts, "home").select(
@@ -226,14 +212,26 @@ def similar_texts(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
 
     visits = stored(queries.unionByName(members), "visits")
 
-    # Read the texts to compare once more; the fingerprint tells apart texts that share an id.
-    # Both joins hash the narrow side within each partition, so texts and sets are never sorted.
-    wanted = homes.join(visits.select("print").distinct(), "print", "left_semi").select(F.col("doc_id").alias("id"), F.col("print").alias("wanted"))
-    texts = with_sets(docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("wanted", "text"), words)
+    # read the texts to compare once more; the fingerprint tells apart texts that share an id
+    wanted = stored(homes.join(visits.select("print").distinct(), "print", "left_semi")
+                    .select(F.col("doc_id").alias("id"), F.col("print").alias("wanted")), "texts_to_compare")
+    texts = with_sets(docs.join(narrow(wanted), F.col("doc_id").eqNullSafe(F.col("id"))).select("wanted", "text"), words)
     compared = stored(texts.where("print = wanted").select("print", "set"), "compared_sets")
     return sets, opened(compared.join(visits.hint("shuffle_hash"), "print"), percent)
 
 
+def labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, ``copy`` (a hash of the text), size and ``component`` of each row; the component is null without words."""
+    sets, links = similar_texts(docs.select("doc_id", "text", text_hash(F.col("text")).alias("copy")), words, percent)
+    joined = components(links).select(F.col("node").alias("print"), "component")
+    return stored(sets.join(joined, "print", "left")
+                  .select("doc_id", "copy", "size", F.coalesce("component", "print").alias("component")), "labelled_texts")
+
+
+def text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -242,20 +240,27 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     doc_id that links reach.  A text with fewer words is a single shingle; one
     without words, or null, is linked with nothing and has its own id.
     """
-    sets, links = similar_texts(docs, words, percent)
-    joined = components(links).select(F.col("node").alias("print"), "component")
-    labelled = stored(sets.join(joined, "print", "left")
-                      .select("doc_id", "size", F.coalesce("component", "print").alias("component")), "labelled_texts")
-    least = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "component", "left").select(
+    texts = labelled(docs, words, percent)
+    least = texts.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("least"))
+    return texts.join(least, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows whose doc_id is not the smallest of their component; all columns stay."""
-    extra = near_copies(docs, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("id")).distinct()
+    """``docs`` with one row of each component, one with the smallest doc_id; all columns stay.
+
+    Rows that share a doc_id are told apart by their texts.  Texts without words all stay.
+    """
+    texts = labelled(docs, words, percent).where(F.col("component").isNotNull()).withColumn("name", F.struct("doc_id", "copy"))
+    stays = texts.groupBy("component").agg(F.min("name").alias("best"))
+    judged = texts.join(stays, "component").groupBy("name").agg((F.first("name") == F.first("best")).alias("stays"), F.count("*").alias("rows"))
+    # only rows to drop, and repeats of a row that stays, need a look at the texts
+    judged = stored(judged.where("not stays or rows > 1")
+                    .select(F.col("name.doc_id").alias("id"), F.col("name.copy").alias("copy"), "stays"), "judged_texts")
     rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(extra, F.col("doc.doc_id") == F.col("id"), "left_anti").select("doc.*")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (text_hash(F.col("doc.text")) == F.col("copy"))
+    once = rows.join(narrow(judged.where("stays")), same).dropDuplicates(["id", "copy"])
+    return rows.join(narrow(judged), same, "left_anti").unionByName(once.select("doc")).select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,25 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame([*chain, *star, (7, 7), (3, 2), (2, 3)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
     assert found == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 130)}, 2: 2, 3: 2}
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    """Of near copies one row stays, whatever their ids; an unrelated text with the same id stays as well."""
+    base = [f"w{i}" for i in range(60)]
+    near = " ".join(base), " ".join([*base[:59], "end"])
+    docs = documents(spark, [near[0], "another text with the same id as a copy", "", None]).unionByName(
+        documents(spark, [near[1], near[1], near[0]], first=2)).unionByName(documents(spark, [near[0]]))
+    kept = sorted((r.doc_id, r.text) for r in jaccard_join.drop_near_copies(docs).fillna("-", "text").collect())
+    assert kept == [(1, near[0]), (2, "another text with the same id as a copy"), (3, ""), (4, "-")]
+
+
+def test_common_shingles_only_change_the_order(spark, monkeypatch):
+    """Texts made of common passages and of few words of their own."""
+    monkeypatch.setattr(jaccard_join, "SAMPLE", 1000)
+    rng = random.Random(8)
+    passages = [" ".join(f"p{k}w{i}" for i in range(12)) for k in range(4)]
+    texts = [" ".join([*rng.sample(passages, 3), *(f"own{rng.randrange(40)}" for _ in range(rng.randrange(9)))]) for _ in range(150)]
+    docs = documents(spark, texts)
+    assert len(jaccard_join.common_shingles(docs, 3)) > 20
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_copies(docs, 3, 80).collect()}
+    assert found == brute_force(texts, 3, 80)
