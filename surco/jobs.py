@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from surco.operators import alarms, audit, monitoring, quality, tenancy, writes
+from surco.operators import alarms, audit, loading, monitoring, periods, quality, redaction, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
 from surco.operators.temporal import current_device_field as _cdf, device_moves as _moves, located_readings as _located
-from surco.plans import extracts, features, irrigation, reports, rollups
+from surco.plans import extracts, features, irrigation, reports, rollups, signals, water
 from surco.session import prepare_session
 from surco.sources import readings_io
 from surco.sources.store import TableStore
@@ -74,6 +74,13 @@ def silent_devices(spark, folder): return monitoring.silent_devices(tables(spark
 def daily_connected_time(spark, folder): return monitoring.daily_connected_time(tables(spark, folder))
 def variable_history(spark, folder): return monitoring.variable_history(tables(spark, folder))
 def pivot_at(spark, folder): return monitoring.pivot_at(tables(spark, folder))
+def gateway_coverage(spark, folder): return signals.gateway_coverage(tables(spark, folder))
+def reading_anomalies(spark, folder): return signals.reading_anomalies(tables(spark, folder))
+
+
+def variable_catalog(spark, folder):
+    """Build and store the catalogue of the variables that each device type sends."""
+    return signals.load_variable_catalog(tables(spark, folder), TableStore.fresh(spark, "variable_catalog"))
 
 
 # Features and irrigation
@@ -84,6 +91,9 @@ def depth_profile(spark, folder): return features.depth_profile(tables(spark, fo
 def similar_days(spark, folder): return features.similar_days(tables(spark, folder))
 def irrigation_effect(spark, folder): return irrigation.irrigation_effect(tables(spark, folder))
 def moisture_during_irrigation(spark, folder): return irrigation.moisture_during_irrigation(tables(spark, folder))
+def irrigation_water_use(spark, folder): return water.irrigation_water_use(tables(spark, folder))
+def field_evapotranspiration(spark, folder): return water.field_evapotranspiration(tables(spark, folder))
+def plot_water_balance(spark, folder): return water.plot_water_balance(tables(spark, folder))
 
 
 # Change log
@@ -95,6 +105,12 @@ def record_history(spark, folder): return audit.record_history(tables(spark, fol
 def find_secret_leaks(spark, folder): return audit.find_secret_leaks(tables(spark, folder))
 def recompute_changed_columns(spark, folder): return audit.recompute_changed_columns(tables(spark, folder))
 def mask_columns(spark, folder): return audit.mask_columns(tables(spark, folder))
+def config_state_at(spark, folder): return audit.config_state_at(tables(spark, folder))
+
+
+def redact_change_log(spark, folder):
+    """Store the change log without the secrets that its images expose; return the images."""
+    return redaction.redact_change_log(tables(spark, folder), TableStore.fresh(spark, "redact_change_log"))
 
 
 def log_truncation(spark, folder):
@@ -128,6 +144,16 @@ def check_payloads(spark, folder): return quality.check_payloads(tables(spark, f
 def find_plaintext_secrets(spark, folder): return quality.find_plaintext_secrets(tables(spark, folder))
 
 
+def load_checked_tables(spark, folder):
+    """Load every table under the model's constraints; return the refused rows with the reason."""
+    return loading.load_checked_tables(tables(spark, folder), TableStore.fresh(spark, "load_checked_tables"))
+
+
+def repair_periods(spark, folder):
+    """Store both placement histories with one placement at a time and return their periods."""
+    return periods.repair_periods(tables(spark, folder), TableStore.fresh(spark, "repair_periods"))
+
+
 # Tenancy
 def visible_fields(spark, folder): return tenancy.visible_fields(tables(spark, folder))
 def visible_plots(spark, folder): return tenancy.visible_plots(tables(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions.jsonops import json_contains, json_values_differ
-from surco.functions.payload import payload_variant_map, with_payload_map
+from surco.functions.payload import payload_variant_map, variant_is_number, with_payload_map
 from surco.functions.timeutil import micros_between, since, ts_lit
 from surco.operators.sequences import time_chunk, with_previous
 from surco.sources.tables import SCHEMAS, Tables
@@ -138,13 +138,13 @@ def _leaks_unmasked(log: DataFrame) -> DataFrame:
     return log.select("id_registro", "tabla", F.explode(F.array_compact(F.array(*causes))).alias("causa"))
 
 
-def _leaks_containing(log: DataFrame, secrets: DataFrame, gram: int = 8) -> DataFrame:
-    """Log rows whose image text contains a secret of at least ``gram`` characters.
+def rows_containing(texts: DataFrame, secrets: DataFrame, gram: int = 8) -> DataFrame:
+    """(id_registro, s) for each text ``_img`` that contains a secret ``s`` of at least ``gram`` characters.
 
     Each secret is keyed by its last ``gram`` characters and each row by all
-    substrings of that length in its images, so candidates come from an
-    equi-join that carries ids only; ``contains`` then confirms the candidates.  The secrets (one per device and user)
-    are broadcast when their count fits, so the image substrings are matched
+    substrings of that length in its text, so candidates come from an equi-join;
+    ``contains`` then confirms them.  The secrets (one per device and user)
+    are broadcast when their count fits, so the substrings are matched
     where they are made: substrings shared by every image, such as pieces of
     column names, never gather in one shuffle partition.
     """
@@ -152,13 +152,16 @@ def _leaks_containing(log: DataFrame, secrets: DataFrame, gram: int = 8) -> Data
     keyed = broadcast_if_bounded(
         secrets.where(F.length("s") >= gram).distinct().withColumn("_g", F.substring(F.col("s"), -gram, gram)),
         secrets, 128)
-    texts = log.select("id_registro", F.concat_ws("\n", "datos_anteriores", "datos_nuevos").alias("_img"))
     grams = texts.select("id_registro", F.explode(F.array_distinct(F.expr(
         f"transform(sequence(1, greatest(length(_img) - {gram - 1}, 1)), i -> substr(_img, i, {gram}))"))).alias("_g"))
     candidates = grams.join(keyed, "_g").select("id_registro", "s").distinct()
-    shows = lambda image: F.coalesce(F.col(image).contains(F.col("s")), F.lit(False))
-    hits = log.join(candidates, "id_registro").where(shows("datos_anteriores") | shows("datos_nuevos"))
-    return hits.select("id_registro", "tabla", F.lit("contains_secret").alias("causa"))
+    return texts.join(candidates, "id_registro").where(F.col("_img").contains(F.col("s"))).select("id_registro", "s")
+
+
+def _leaks_containing(log: DataFrame, secrets: DataFrame) -> DataFrame:
+    texts = log.select("id_registro", "tabla", F.concat_ws("\n", "datos_anteriores", "datos_nuevos").alias("_img"))
+    hits = rows_containing(texts, secrets)
+    return log.join(hits, "id_registro", "left_semi").select("id_registro", "tabla", F.lit("contains_secret").alias("causa"))
 
 
 def find_secret_leaks(t: Tables) -> DataFrame:
@@ -272,3 +275,29 @@ def refused_moves(history: DataFrame, moves: DataFrame, key: str) -> DataFrame:
     """Moves that do not come after the start of every stored period of their key."""
     last = history.groupBy(key).agg(F.max("fecha_inicio").alias("_last"))
     return moves.join(last, key).where(F.col("fecha") <= F.col("_last")).drop("_last")
+
+
+def record_name(key: Column) -> Column:
+    """A text that is equal for keys that are equal as JSON objects, whatever their order and white space."""
+    entries = F.map_entries(payload_variant_map(key))
+    value = lambda v: F.when(variant_is_number(v), F.coalesce(F.try_variant_get(v, "$", "decimal(38,18)").cast("string"), F.to_json(v))
+                             ).otherwise(F.to_json(v))
+    named = F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.coalesce(value(e["value"]), F.lit("null")).alias("v"))))
+    return F.coalesce(F.concat(F.lit("object "), F.to_json(named)), F.concat(F.lit("text "), key))
+
+
+def config_state_at(t: Tables, at: str | datetime = "2025-11-15T12:00:00Z") -> DataFrame:
+    """The records in force at an instant, each as its last logged image, rebuilt from the change log.
+
+    A deletion ends its record, and a truncation all records of its table.
+    """
+    place = F.struct("fecha_hora", "id_registro")
+    log = t.registro_cambios.where(F.col("fecha_hora") <= ts_lit(at)).withColumn("_place", place)
+    emptied = log.where("operacion = 'TRUNCATE'").groupBy("tabla").agg(F.max("_place").alias("_emptied"))
+    kept = (log.where("clave_registro is not null and operacion != 'TRUNCATE'").join(emptied, "tabla", "left")
+            .where(F.col("_emptied").isNull() | (F.col("_place") > F.col("_emptied"))))
+    latest = Window.partitionBy("tabla", "_name").orderBy(F.desc("_place"))
+    last = (kept.withColumn("_name", record_name(F.col("clave_registro")))
+            .withColumn("_n", F.row_number().over(latest)).where("_n = 1 and operacion in ('INSERT', 'UPDATE')"))
+    return last.select("tabla", "clave_registro", F.col("datos_nuevos").alias("datos"), "id_registro",
+                       F.col("fecha_hora").alias("desde"), "usuario_app")

@@ -124,8 +124,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     grants = (t.usuario.select("id_usuario", F.explode("campos").alias("_fk"))
               .where(F.col("_fk").isNotNull()))
     bad = grants.join(t.campo.select(F.col("id_campo").alias("_fk")), "_fk", "left_anti")
-    out.append(_v(bad.select("id_usuario").distinct(), "foreign_key", "usuario",
-                  F.col("id_usuario"), "campos->campo"))
+    out.append(_v(bad, "foreign_key", "usuario", F.col("id_usuario"), "campos->campo"))
     return union_all(out)
 
 
@@ -279,7 +278,7 @@ def check_payloads(t: Tables) -> DataFrame:
     m = t.medicion.join(t.dispositivo.select("id_dispositivo", "id_tipo"), "id_dispositivo")
     m = m.select("id_medicion", F.col("valores_medidos").alias("_j"),
                  F.coalesce(F.try_element_at(expected, F.col("id_tipo")),
-                            F.array().cast("array<string>")).alias("_exp"))
+                            F.array(*[F.lit(k) for k in COMMON_KEYS])).alias("_exp"))
     m = with_payload_map(m, "_m", "_j", typed=True)
     m = m.select("id_medicion", "_exp", "_m",
                  F.coalesce(F.json_object_keys("_j"), F.array().cast("array<string>")).alias("_keys"))

@@ -18,4 +18,4 @@ SELECT 'foreign_key' AS regla, 'instalacion_dispositivo' AS tabla, CAST(c.id_ins
 UNION ALL
 SELECT 'foreign_key' AS regla, 'medicion' AS tabla, CAST(c.id_medicion AS VARCHAR) AS clave, 'id_dispositivo->dispositivo' AS detalle FROM medicion c WHERE c.id_dispositivo IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dispositivo p WHERE p.id_dispositivo = c.id_dispositivo)
 UNION ALL
-SELECT 'foreign_key', 'usuario', CAST(u.id_usuario AS VARCHAR), 'campos->campo' FROM usuario u WHERE EXISTS (SELECT 1 FROM (SELECT unnest(u.campos) AS e) g WHERE g.e IS NOT NULL AND g.e NOT IN (SELECT id_campo FROM campo WHERE id_campo IS NOT NULL))
+SELECT 'foreign_key', 'usuario', CAST(id_usuario AS VARCHAR), 'campos->campo' FROM (SELECT id_usuario, unnest(campos) AS e FROM usuario) WHERE e IS NOT NULL AND e NOT IN (SELECT id_campo FROM campo WHERE id_campo IS NOT NULL)

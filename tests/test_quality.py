@@ -57,6 +57,17 @@ def test_unique_and_foreign_keys(spark):
     assert fk == [("foreign_key", "lote", "11", "id_campo->campo"), ("foreign_key", "medicion", "3", "id_dispositivo->dispositivo")]
 
 
+def test_one_violation_per_unknown_granted_field(spark):
+    t = tables(spark, campo=[(1, "C", "x", None)], usuario=[(5, "n", "a", "m@x", "p", "Operador", [1, 8, None, 9])])
+    assert _rows(quality.check_foreign_keys(t)) == [("foreign_key", "usuario", "5", "campos->campo")] * 2
+
+
+def test_any_device_type_sends_the_common_keys(spark):
+    t = tables(spark, dispositivo=[device(1, tipo=9)], medicion=[
+        reading(1, 1, "2025-10-01 00:00:00", '{"bateria": 50}'), reading(2, 1, "2025-10-01 00:01:00", "{}")])
+    assert _rows(quality.check_payloads(t)) == [("payload_missing_key", "medicion", "2", "bateria")]
+
+
 def _brute_pairs(rows):
     out = set()
     for a, b in itertools.combinations(rows, 2):
