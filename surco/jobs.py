@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from surco.operators import alarms, audit, loading, monitoring, periods, quality, redaction, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
 from surco.operators.temporal import current_device_field as _cdf, device_moves as _moves, located_readings as _located
-from surco.plans import extracts, features, irrigation, reports, rollups, signals, water
+from surco.plans import extracts, features, forecast, irrigation, reports, rollups, signals, water
 from surco.session import prepare_session
 from surco.sources import readings_io
 from surco.sources.store import TableStore
@@ -93,6 +93,7 @@ def irrigation_effect(spark, folder): return irrigation.irrigation_effect(tables
 def moisture_during_irrigation(spark, folder): return irrigation.moisture_during_irrigation(tables(spark, folder))
 def irrigation_water_use(spark, folder): return water.irrigation_water_use(tables(spark, folder))
 def field_evapotranspiration(spark, folder): return water.field_evapotranspiration(tables(spark, folder))
+def forecast_plot_moisture(spark, folder): return forecast.forecast_plot_moisture(tables(spark, folder))
 def plot_water_balance(spark, folder): return water.plot_water_balance(tables(spark, folder))
 
 
