@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from surco.llm.documents import read_documents, stored
 
-COUNTERS = 1024  # sketch size: every digest with more than rows / COUNTERS copies is found
+COUNTERS = 1024  # least sketch size: every digest with more than rows / counters copies is found
+MOST_COUNTERS = 100_000  # bounds what is broadcast
+
+
+def counters_for(spark: SparkSession) -> int:
+    """Enough counters that a text which escapes them has a quarter of a shuffle partition's rows at most."""
+    return min(MOST_COUNTERS, max(COUNTERS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def frequent_digests(hashed: DataFrame, counters: int = COUNTERS) -> DataFrame:
+def frequent_digests(hashed: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` digests, among them all that more than 1 / ``counters`` of the rows carry."""
     top = hashed.agg(F.expr(f"approx_top_k(digest, {counters}, {counters * 2})").alias("top"), F.count("*").alias("n"))
     return (top.select(F.explode("top").alias("t"), "n")
@@ -30,14 +36,14 @@ def frequent_digests(hashed: DataFrame, counters: int = COUNTERS) -> DataFrame:
             .select(F.col("t.item").alias("digest")))
 
 
-def winners(hashed: DataFrame, counters: int = COUNTERS) -> DataFrame:
+def winners(hashed: DataFrame, counters: int) -> DataFrame:
     """digest, best (doc_id and row of the copy that stays) and group_size of the frequent digests, counted exactly."""
     return (hashed.join(F.broadcast(frequent_digests(hashed, counters)), "digest", "left_semi")
             .groupBy("digest").agg(F.max("copy").alias("best"), F.count("*").alias("group_size"))
             .where("group_size > 1"))
 
 
-def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
     Rows are equal when their texts are identical; null counts as empty text.
@@ -48,7 +54,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     rows = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("copy"),
                        text_digest(F.col("text")).alias("digest"))
     hashed = stored(rows, "text_digests")
-    best = stored(winners(hashed, counters), "frequent_texts")
+    best = stored(winners(hashed, counters or counters_for(docs.sparkSession)), "frequent_texts")
     settled = hashed.join(F.broadcast(best), "digest")
     same = W.partitionBy("digest")
     others = (hashed.join(F.broadcast(best), "digest", "left_anti")
@@ -58,7 +64,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
         (F.col("copy.row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+def drop_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """``docs`` with one row per distinct text, the one with the largest doc_id; all columns stay.
 
     Copies of frequent texts are removed where they are read; what is left of
@@ -66,7 +72,7 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id").alias("copy"),
                        text_digest(F.col("text")).alias("digest"))
-    best = stored(winners(rows.select("copy", "digest"), counters), "frequent_texts")
+    best = stored(winners(rows.select("copy", "digest"), counters or counters_for(docs.sparkSession)), "frequent_texts")
     thinned = (rows.join(F.broadcast(best.select("digest", "best")), "digest", "left")
                .where(F.col("best").isNull() | F.col("copy").eqNullSafe(F.col("best"))))
     order = W.partitionBy("digest").orderBy(F.col("copy.doc_id").desc_nulls_last())

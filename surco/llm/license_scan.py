@@ -41,11 +41,24 @@ TEMPLATES = (
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public "
             "license] as published by the free software foundation"),
     ("mpl-2", "this source code form is subject to the terms of the [mozilla public license v 2 0]"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee [is hereby granted "
+            "provided that] the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl", "[gnu lesser general public license]"),
+    ("agpl", "[gnu affero general public license]"),
+    ("epl", "[eclipse public license]"),
+    ("cc-by", "this work is licensed under a creative commons [attribution 4 0]"),
+    ("cc-by", "this work is licensed under a creative commons [attribution 3 0]"),
     ("cc-by-nc", "this work is licensed under a creative [commons attribution noncommercial]"),
     ("cc-by-nc", "this work is licensed under a creative [commons attribution non commercial]"),
     ("cc-by-sa", "this work is licensed under a creative [commons attribution sharealike]"),
     ("cc-by-sa", "this work is licensed under a creative [commons attribution share alike]"),
 )
+#: Words of the identifiers that source files name in a line "SPDX-License-Identifier: ...", and their labels.
+IDENTIFIERS = (
+    ("agpl", "agpl 3 0"), ("apache-2", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("cc-by", "cc by 3 0"), ("cc-by", "cc by 4 0"),
+    ("cc-by-nc", "cc by nc 4 0"), ("cc-by-sa", "cc by sa 4 0"), ("epl", "epl 1 0"), ("epl", "epl 2 0"), ("gpl", "gpl 2 0"), ("gpl", "gpl 3 0"),
+    ("isc", "isc"), ("lgpl", "lgpl 2 1"), ("lgpl", "lgpl 3 0"), ("mit", "mit"), ("mpl-2", "mpl 2 0"),
+)
 
 
 def words_of(text: Column) -> Column:
@@ -68,8 +81,8 @@ def phrase_windows(spark: SparkSession) -> DataFrame:
     ``telling`` has a bit for each place whose window lies in the brackets, or
     for every place of a phrase.
     """
-    rows = []
-    for n, (label, text) in enumerate(PHRASES + TEMPLATES):
+    rows, named = [], tuple((label, f"[spdx license identifier {words}]") for label, words in IDENTIFIERS)
+    for n, (label, text) in enumerate(PHRASES + TEMPLATES + named):
         words = text.split()
         first = next((i for i, w in enumerate(words) if w[0] == "["), 0)
         last = next((i for i, w in enumerate(words) if w[-1] == "]"), len(words) - 1)
