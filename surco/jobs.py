@@ -74,6 +74,8 @@ def silent_devices(spark, folder): return monitoring.silent_devices(tables(spark
 def daily_connected_time(spark, folder): return monitoring.daily_connected_time(tables(spark, folder))
 def variable_history(spark, folder): return monitoring.variable_history(tables(spark, folder))
 def pivot_at(spark, folder): return monitoring.pivot_at(tables(spark, folder))
+def battery_forecast(spark, folder): return monitoring.battery_forecast(tables(spark, folder))
+def silenced_alarms(spark, folder): return alarms.silenced_alarms(tables(spark, folder))
 def gateway_coverage(spark, folder): return signals.gateway_coverage(tables(spark, folder))
 def reading_anomalies(spark, folder): return signals.reading_anomalies(tables(spark, folder))
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surco.functions.payload import counted_value, with_payload_map
+from surco.functions.payload import counted_value, payload_variant_map, with_payload_map
 from surco.functions.timeutil import instant
 from surco.operators.readings import distinct_readings, in_time_range
 from surco.operators.sizing import broadcast_if_bounded
@@ -161,3 +161,31 @@ def alarm_episodes(t: Tables, gap_micros: int = EPISODE_GAP_MICROS) -> DataFrame
                  F.count(F.lit(1)).alias("eventos"),
                  F.min("valor_detectado").alias("valor_min"), F.max("valor_detectado").alias("valor_max"))
             .select(*keys, "inicio", "fin", "eventos", "valor_min", "valor_max"))
+
+
+def silences(t: Tables) -> DataFrame:
+    """Each time a rule was switched off, from the change log: the starting row, and when the rule came on again."""
+    log = t.registro_cambios.where("tabla = 'regla_alarma'")
+    value = lambda image, key: F.try_element_at(payload_variant_map(image), F.lit(key))
+    switched = value("datos_nuevos", "habilitada")
+    rows = log.select("id_registro", "usuario_app", "fecha_hora", F.try_variant_get(value("clave_registro", "id_regla"), "$", "long").alias("id_regla"),
+                      F.when(F.schema_of_variant(switched) == "BOOLEAN", F.try_variant_get(switched, "$", "boolean")).alias("_on"))
+    order = Window.partitionBy("id_regla").orderBy("fecha_hora", "id_registro")
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    return (rows.where("id_regla is not null and _on is not null")
+            .withColumns({"_before": F.lag("_on").over(order), "hasta": F.first(F.when(F.col("_on"), F.col("fecha_hora")), ignorenulls=True).over(later)})
+            .where("not _on and coalesce(_before, true)")
+            .select("id_registro", "id_regla", "usuario_app", F.col("fecha_hora").alias("desde"), "hasta"))
+
+
+def silenced_alarms(t: Tables) -> DataFrame:
+    """Every silence of a rule with the events, and their devices, that the rule as it now stands would have given meanwhile."""
+    silent = silences(t)
+    rules = t.regla_alarma.join(silent.select("id_regla"), "id_regla", "left_semi").withColumn("habilitada", F.lit(True))
+    events = evaluate_readings(distinct_readings(t.medicion), t.dispositivo, rules).select(F.col("id_regla").alias("_regla"), "id_dispositivo", "fecha_hora")
+    during = (F.col("_regla") == F.col("id_regla")) & (F.col("fecha_hora") >= F.col("desde")) & (
+        F.col("hasta").isNull() | (F.col("fecha_hora") < F.col("hasta")))
+    # counted per device first, so that no task holds all events of a rule
+    missed = (events.join(broadcast_if_bounded(silent, silent, 64), during).groupBy("id_registro", "id_dispositivo").agg(F.count("*").alias("n"))
+              .groupBy("id_registro").agg(F.sum("n").alias("eventos"), F.count("*").alias("dispositivos")))
+    return silent.join(missed, "id_registro", "left").fillna(0, ["eventos", "dispositivos"])

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surco.functions.payload import payload_value
-from surco.functions.timeutil import micros_between, ts_lit
-from surco.operators.readings import distinct_readings, in_time_range
+from surco.functions.timeutil import day, micros_between, ts_lit
+from surco.operators.readings import READING_KEY, distinct_readings, in_time_range
 from surco.operators.sequences import time_chunk, with_previous
 from surco.operators.temporal import current_device_field, in_period
 from surco.sources.tables import Tables
@@ -113,3 +113,21 @@ def daily_connected_time(t: Tables, as_of: str | datetime = AS_OF) -> DataFrame:
     return (days.groupBy("id_dispositivo", "dia")
             .agg(F.count(F.lit(1)).alias("sesiones"), (F.sum(covered) / F.lit(1e6)).alias("segundos_conectado"))
             .withColumn("fraccion_dia", F.col("segundos_conectado") / F.lit(86400.0)))
+
+
+def battery_forecast(t: Tables, today: str | date = "2025-11-30", days: int = 30, below: float = 20, least_points: int = 7) -> DataFrame:
+    """Straight-line trend of each device's daily battery level, and the days until it falls to ``below``.
+
+    A day's mean stands at noon; ``bateria`` is the line's value at the start of
+    ``today``.  ``dias_restantes`` is null if the level is not reached within a year.
+    """
+    start = F.lit(day(today))
+    recent = t.medicion.where((F.col("fecha_hora") >= F.date_sub(start, days).cast("timestamp")) & (F.col("fecha_hora") < start.cast("timestamp")))
+    levels = recent.join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi").select(
+        "id_medicion", *READING_KEY, payload_value("valores_medidos", "bateria").alias("valor"))
+    points = (distinct_readings(levels).where("valor is not null").groupBy("id_dispositivo", F.to_date("fecha_hora").alias("dia"))
+              .agg((F.sum("valor").cast("double") / F.count("*")).alias("y")).withColumn("x", F.date_diff("dia", start) + 0.5))
+    lines = points.groupBy("id_dispositivo").agg(F.count("*").alias("puntos"), F.regr_intercept("y", "x").alias("bateria"),
+                                                 F.regr_slope("y", "x").alias("cambio_diario")).where(F.col("puntos") >= least_points)
+    left = F.when(F.col("bateria") <= below, 0.0).when(F.col("cambio_diario") < 0, (below - F.col("bateria")) / F.col("cambio_diario"))
+    return lines.withColumn("dias_restantes", F.when(left <= 365, left))
