@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from surco.operators import alarms, audit, loading, monitoring, periods, quality, redaction, tenancy, writes
+from surco.operators import alarms, audit, live, loading, misuse, monitoring, periods, quality, redaction, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
 from surco.operators.temporal import current_device_field as _cdf, device_moves as _moves, located_readings as _located
 from surco.plans import extracts, features, forecast, irrigation, reports, rollups, signals, water
@@ -44,6 +44,11 @@ def current_device_field(spark, folder): return _cdf(tables(spark, folder))
 def device_moves_history(spark, folder): return _moves(tables(spark, folder))
 
 
+# Misuse
+def cloned_devices(spark, folder): return misuse.cloned_devices(tables(spark, folder))
+def unauthorized_changes(spark, folder): return misuse.unauthorized_changes(tables(spark, folder))
+
+
 # Alarms
 def rules_for_devices(spark, folder): return alarms.rules_for_devices(tables(spark, folder))
 def alarms_in_period(spark, folder): return alarms.alarms_in_period(tables(spark, folder))
@@ -277,7 +282,7 @@ def ingest_uplinks(spark, folder):
     """Stream the uplinks into stored readings (available-now trigger) and return them."""
     prepare_session(spark)
     store = TableStore.fresh(spark, "ingest_uplinks")
-    q = uplinks.ingest_stream(spark, table_path(folder, "uplink"), table_path(folder, "dispositivo"), store)
+    q = uplinks.ingest_stream(spark, table_path(folder, "uplink"), table_path(folder, "dispositivo"), store, part_hours=24)
     q.awaitTermination()
     t = tables(spark, folder)
     return store.read_or_empty("lecturas", lambda: uplinks.accepted_readings(t.uplink, t.dispositivo)).select(
@@ -297,7 +302,7 @@ def stream_alarms(spark, folder):
     prepare_session(spark)
     store = TableStore.fresh(spark, "stream_alarms")
     q = readings_streams.alarm_stream(spark, table_path(folder, "medicion"), table_path(folder, "regla_alarma"),
-                                      table_path(folder, "dispositivo"), store)
+                                      table_path(folder, "dispositivo"), store, part_hours=24)
     q.awaitTermination()
     cols = ["id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado"]
     return store.read_or_empty("evento_alarma", lambda: alarms.evaluate_alarms(tables(spark, folder))).select(*cols)
@@ -307,18 +312,28 @@ def continuous_rollup(spark, folder):
     """Keep the hourly per-device summary from the readings stream."""
     prepare_session(spark)
     store = TableStore.fresh(spark, "continuous_rollup")
-    q = readings_streams.rollup_stream(spark, table_path(folder, "medicion"), store)
+    q = readings_streams.rollup_stream(spark, table_path(folder, "medicion"), store, part_hours=24)
     q.awaitTermination()
     cols = ["id_dispositivo", "hora", "humedad_promedio", "temp_promedio", "caudal_promedio"]
     return store.read_or_empty("resumen_horario", lambda: reports.hourly_summary(tables(spark, folder))).select(*cols)
 
 
+def live_values(spark, folder):
+    """Keep the latest value of every device's variables from the readings stream and return them."""
+    prepare_session(spark)
+    store = TableStore.fresh(spark, "live_values")
+    readings_streams.live_values_stream(spark, table_path(folder, "medicion"), table_path(folder, "regla_alarma"),
+                                        table_path(folder, "dispositivo"), store).awaitTermination()
+    cols = ["id_dispositivo", "clave", "valor", "fecha_hora", "id_medicion", "en_alarma"]
+    return store.read_or_empty("valores_actuales", lambda: live.live_values(tables(spark, folder))).select(*cols)
+
+
 def track_connectivity(spark, folder):
     """Derive connected periods from the readings stream and update the device states."""
     t = tables(spark, folder)
     store = TableStore.fresh(spark, "track_connectivity")
     q = readings_streams.connectivity_stream(spark, table_path(folder, "medicion"),
-                                             table_path(folder, "dispositivo"), store)
+                                             table_path(folder, "dispositivo"), store, part_hours=24)
     q.awaitTermination()
     sesiones = (store.read_or_empty("sesiones", lambda: readings_streams.sessions(t.medicion))
                 .select("id_dispositivo", "inicio", "fin", "lecturas", "estado"))

@@ -25,7 +25,7 @@ from surco.sources.tables import Tables
 AS_OF = "2025-11-30T00:00:00Z"
 
 
-def _with_rule_keys(df: DataFrame) -> DataFrame:
+def with_rule_keys(df: DataFrame) -> DataFrame:
     """Add ``_k``: the device type and null (\"any type\"), one row each."""
     return df.withColumn("_k", F.explode(F.array_distinct(F.array(F.col("id_tipo"), F.lit(None).cast("long")))))
 
@@ -35,7 +35,8 @@ def _small_rules(rules: DataFrame) -> DataFrame:
     return broadcast_if_bounded(rules, rules, 256)
 
 
-def _rules_on(rules: DataFrame, df: DataFrame) -> DataFrame:
+def rules_on(rules: DataFrame, df: DataFrame) -> DataFrame:
+    """Each row of ``df`` (from ``with_rule_keys``) with every rule for its device type or for any."""
     rules = _small_rules(rules)
     return df.join(rules, df["_k"].eqNullSafe(rules["id_tipo"])).drop(rules["id_tipo"])
 
@@ -43,8 +44,8 @@ def _rules_on(rules: DataFrame, df: DataFrame) -> DataFrame:
 def rules_for_devices(t: Tables) -> DataFrame:
     """(id_regla, id_dispositivo) for every rule that applies to a device."""
     rules = t.regla_alarma.select("id_regla", "id_tipo", "habilitada", "clave_json")
-    dev = _with_rule_keys(t.dispositivo.select("id_dispositivo", "id_tipo"))
-    return _rules_on(rules, dev).select("id_regla", "id_dispositivo", "habilitada", "clave_json")
+    dev = with_rule_keys(t.dispositivo.select("id_dispositivo", "id_tipo"))
+    return rules_on(rules, dev).select("id_regla", "id_dispositivo", "habilitada", "clave_json")
 
 
 def breaches(value: Column, low: Column, high: Column) -> Column:
@@ -58,8 +59,8 @@ def evaluate_readings(readings: DataFrame, devices: DataFrame, rules: DataFrame)
         "id_regla", "id_tipo", "clave_json", "umbral_inferior", "umbral_superior")
     r = with_payload_map(readings.select("id_medicion", "id_dispositivo", "fecha_hora", "valores_medidos"),
                          "_p").drop("valores_medidos")
-    typed = _with_rule_keys(r.join(devices.select("id_dispositivo", "id_tipo"), "id_dispositivo"))
-    bound = _rules_on(enabled, typed)
+    typed = with_rule_keys(r.join(devices.select("id_dispositivo", "id_tipo"), "id_dispositivo"))
+    bound = rules_on(enabled, typed)
     valued = bound.withColumn("valor_detectado", counted_value(F.col("_p"), F.col("clave_json")))
     return (valued.where(breaches(F.col("valor_detectado"), F.col("umbral_inferior"), F.col("umbral_superior")))
             .select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado"))

@@ -73,6 +73,17 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     return out.withColumn(name, total).drop("_chunk", "_local", "_offset")
 
 
+def with_earlier_max(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the highest ``value`` in the rows before, per key along ``order``; null for the first."""
+    staged = df.withColumn("_chunk", chunk)
+    before = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    highest = (staged.groupBy(*keys, "_chunk").agg(F.max(value).alias("_high"))
+               .select(*keys, "_chunk", F.max("_high").over(chunks).alias("_carry")))
+    out = _join_null_safe(staged.withColumn("_here", F.max(value).over(before)), highest, keys + ["_chunk"])
+    return out.withColumn(name, F.greatest("_here", "_carry")).drop("_chunk", "_here", "_carry")
+
+
 def with_trailing_mean(df: DataFrame, keys: list[str], ts: str, value: str,
                        span_micros: int, mean: str, count: str) -> DataFrame:
     """Add the mean and count of ``value`` over ``[t - span, t]`` per key.

@@ -21,10 +21,14 @@ ADAPTIVE = {
 }
 
 
+# Tables with a folder per hour have many folders; each listing task takes several.
+LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for k, v in ADAPTIVE.items():
+    for k, v in (ADAPTIVE | LISTING).items():
         spark.conf.set(k, v)
     return spark
 

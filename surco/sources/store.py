@@ -63,15 +63,20 @@ class TableStore:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                              cluster_by: list[str] | None = None) -> DataFrame:
-        """Replace only the partitions present in ``df`` (dynamic overwrite).
+        """Replace only the partitions present in ``df`` and return the stored table.
 
         The table is read back with ``df``'s schema, so a table whose first
         write was empty reads as empty.
         """
+        self.replace_partitions(name, df, partition_by, cluster_by)
+        return self.read(name, schema=df.schema)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                           cluster_by: list[str] | None = None) -> None:
+        """Replace only the partitions present in ``df`` (dynamic overwrite), without listing the others."""
         (self._clustered(df, partition_by, cluster_by).write.mode("overwrite").format("parquet")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).save(self.path(name)))
-        return self.read(name, schema=df.schema)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         r = self.spark.read.format("parquet")
@@ -79,6 +84,17 @@ class TableStore:
             r = r.schema(schema)
         return r.load(self.path(name))
 
+    def read_parts(self, name: str, column: str, values: list[str], schema: T.StructType | None = None) -> DataFrame | None:
+        """Stored rows whose first partition column has one of ``values``, or None when there are none.
+
+        Only the folders of those values are listed, however many the table has.
+        """
+        folders = [f for f in (f"{self.path(name)}/{column}={v}" for v in values) if self._exists(f)]
+        if not folders:
+            return None
+        r = self.spark.read.format("parquet").option("basePath", self.path(name))
+        return (r if schema is None else r.schema(schema)).load(folders)
+
     def has_data(self, name: str) -> bool:
         """True when the table's folder holds at least one data file (stops at the first)."""
         jvm = self.spark.sparkContext._jvm
@@ -103,7 +119,9 @@ class TableStore:
         return self.read(name) if self.has_data(name) else like().where(F.lit(False))
 
     def exists(self, name: str) -> bool:
+        return self._exists(self.path(name))
+
+    def _exists(self, folder: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -5,8 +5,10 @@ derived table is then recomputed for the parts the batch touched and written
 with dynamic partition overwrite.  A batch that is re-run after a failure
 rewrites the same partitions, so a restart from the checkpoint neither loses
 nor repeats rows, and late rows are never dropped: they just touch an older
-part.  Parts are UTC days for time-bucketed tables, hash buckets of the device
-for per-device state.
+part.  Parts are UTC hours for readings and hourly results, so a batch reads and
+rewrites the hours it has readings of rather than whole days (a one-off load can
+ask for longer spans); UTC days for runs
+inside a day; hash buckets of the device for per-device state.
 """
 
 from __future__ import annotations
@@ -40,15 +42,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def touched_parts(rows: DataFrame) -> list[str]:
-    """The parts of a batch: a few days or buckets, however many rows it has."""
+    """The parts of a batch: a few hours, days or buckets, however many rows it has."""
     return sorted(r[0] for r in rows.select(PART).distinct().collect() if r[0] is not None)
 
 
-def only_parts(stored: DataFrame, parts: list[str]) -> DataFrame:
-    """Stored rows of the given parts; the literal list prunes all other partition folders."""
-    return stored.where(F.col(PART).isin(parts))
-
-
 def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[DataFrame], Column],
              derive: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None] | None = None,
              available_now: bool = True, after_batch: Callable[[DataFrame, int], None] | None = None):
@@ -68,9 +65,10 @@ def maintain(stream: DataFrame, store: TableStore, name: str, part: Callable[[Da
             if on_batch is not None:
                 on_batch(batch, batch_id)
             staged = batch.withColumn(PART, part(batch)).withColumn(BATCH, F.lit(int(batch_id)))
-            store.overwrite_partitions(staged_name, staged, [PART, BATCH])
-            rows = only_parts(store.read(staged_name, schema=staged.schema), touched_parts(staged)).drop(BATCH)
-            store.overwrite_partitions(name, derive(rows), [PART])
+            store.replace_partitions(staged_name, staged, [PART, BATCH])
+            rows = store.read_parts(staged_name, PART, touched_parts(staged), staged.schema)
+            if rows is not None:
+                store.replace_partitions(name, derive(rows.drop(BATCH)), [PART])
             if after_batch is not None:
                 after_batch(batch, batch_id)
         finally:
@@ -86,5 +84,15 @@ def day_part(ts: str) -> Callable[[DataFrame], Column]:
     return lambda df: F.to_date(F.col(ts)).cast("string")
 
 
+def time_part(ts: str, hours: int = 1) -> Column:
+    """Start of the UTC span of ``hours`` (a divisor of 24) that holds a time, as text that no reader takes for a date.
+
+    A stream with a batch every few seconds wants single hours.  A one-off load of
+    a long history touches every span once, so there whole days save folders.
+    """
+    width = 3600 * hours
+    return F.date_format(F.timestamp_seconds(F.floor(F.unix_seconds(ts) / width) * width), "yyyy-MM-dd_HH")
+
+
 def bucket_part(key: str, buckets: int = 64) -> Callable[[DataFrame], Column]:
     return lambda df: F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")

@@ -16,31 +16,34 @@ from pyspark.sql import functions as F
 
 from surco.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, instant, micros_between, ts_lit
 from surco.operators.alarms import evaluate_readings
+from surco.operators.live import counted_readings, latest_values, with_alarm_state
 from surco.operators.readings import READING_KEY, distinct_readings
 from surco.operators.sequences import time_chunk, with_previous, with_running_sum
 from surco.plans.reports import hourly_means
 from surco.sources.store import TableStore
 from surco.sources.tables import SCHEMAS
-from surco.streaming.incremental import BATCH, PART, bucket_part, day_part, file_stream, maintain, only_parts, touched_parts
+from surco.streaming.incremental import (BATCH, PART, bucket_part, day_part, file_stream, maintain, time_part, touched_parts)
 
 AS_OF = "2025-11-30T00:00:00Z"
+COPY = "_copia"
 GAP_MICROS = 2 * MICROS_PER_HOUR
 
 
 def alarm_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispositivo_path: str,
-                 store: TableStore, max_files_per_trigger: int | None = None):
+                 store: TableStore, max_files_per_trigger: int | None = None, part_hours: int = 1):
     """Append alarm events to ``evento_alarma`` from the readings stream.
 
     Each reading is evaluated once, with the rules and devices of the batch it
-    first arrives in; ``lecturas_evaluadas`` remembers the keys per day.  If a
+    first arrives in; ``lecturas_evaluadas`` remembers the keys per hour.  If a
     copy with a lower id arrives later, the stored events take that id and are
     not evaluated again.  A batch that runs again replaces its own partitions.
     """
     def earlier(name: str, parts: list[str], batch_id: int) -> DataFrame | None:
-        return only_parts(store.read(name), parts).where(F.col(BATCH) != batch_id) if store.has_data(name) else None
+        stored = store.read_parts(name, PART, parts)
+        return None if stored is None else stored.where(F.col(BATCH) != batch_id)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_readings(batch).withColumn(PART, F.to_date("fecha_hora").cast("string")).persist()
+        rows = distinct_readings(batch).withColumn(PART, time_part("fecha_hora", part_hours)).persist()
         try:
             parts = touched_parts(rows)
             seen, new = earlier("lecturas_evaluadas", parts, batch_id), rows
@@ -51,9 +54,9 @@ def alarm_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispo
                 _renumber(lower.select(F.col("_id").alias("id_medicion"), F.col("id_medicion").alias("_new")), parts, batch_id)
             rules = spark.read.schema(SCHEMAS["regla_alarma"]).parquet(regla_path)
             devices = spark.read.schema(SCHEMAS["dispositivo"]).parquet(dispositivo_path)
-            staged = lambda df: df.withColumn(PART, F.to_date("fecha_hora").cast("string")).withColumn(BATCH, F.lit(int(batch_id)))
-            store.overwrite_partitions("evento_alarma", staged(evaluate_readings(new, devices, rules)), [PART, BATCH])
-            store.overwrite_partitions("lecturas_evaluadas", staged(rows.select("id_medicion", *READING_KEY)), [PART, BATCH])
+            staged = lambda df: df.withColumn(PART, time_part("fecha_hora", part_hours)).withColumn(BATCH, F.lit(int(batch_id)))
+            store.replace_partitions("evento_alarma", staged(evaluate_readings(new, devices, rules)), [PART, BATCH])
+            store.replace_partitions("lecturas_evaluadas", staged(rows.select("id_medicion", *READING_KEY)), [PART, BATCH])
         finally:
             rows.unpersist()
 
@@ -64,7 +67,7 @@ def alarm_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispo
         touched = events.join(ids, "id_medicion", "left_semi").select(PART, BATCH).distinct()
         changed = (events.join(touched, [PART, BATCH], "left_semi").join(ids, "id_medicion", "left")
                    .withColumn("id_medicion", F.coalesce("_new", "id_medicion")).select(*events.columns).checkpoint())
-        store.overwrite_partitions("evento_alarma", changed, [PART, BATCH])
+        store.replace_partitions("evento_alarma", changed, [PART, BATCH])
 
     stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
     return (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", store.path("_checkpoint_evento_alarma"))
@@ -72,14 +75,54 @@ def alarm_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispo
 
 
 def rollup_stream(spark: SparkSession, medicion_path: str, store: TableStore,
-                  max_files_per_trigger: int | None = None):
-    """Maintain the hourly per-device summary ``resumen_horario`` (by day)."""
+                  max_files_per_trigger: int | None = None, part_hours: int = 1):
+    """Maintain the hourly per-device summary ``resumen_horario`` (by hour)."""
     def derive(rows: DataFrame) -> DataFrame:
         means = hourly_means(distinct_readings(rows.drop(PART)))
-        return means.withColumn(PART, F.to_date("hora").cast("string"))
+        return means.withColumn(PART, time_part("hora", part_hours))
 
     stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
-    return maintain(stream, store, "resumen_horario", day_part("fecha_hora"), derive)
+    return maintain(stream, store, "resumen_horario", lambda df: time_part("fecha_hora", part_hours), derive)
+
+
+def live_values_stream(spark: SparkSession, medicion_path: str, regla_path: str, dispositivo_path: str, store: TableStore,
+                       max_files_per_trigger: int | None = None):
+    """Keep the latest value of every device and payload key in ``valores_actuales`` (by device bucket).
+
+    A batch meets only the current values of the buckets it touches, never old
+    readings.  Taking the latest twice changes nothing, so late, repeated and
+    re-run readings do no harm.  ``valores_copias`` holds two copies of a bucket and
+    a batch replaces the older one, so a crash while writing leaves the other whole.
+    Alarm flags follow the rules and devices as they stand when a bucket is written.
+    """
+    bucket = bucket_part("id_dispositivo")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        new = latest_values(counted_readings(batch))
+        new = new.withColumn(PART, bucket(new)).persist()
+        try:
+            parts = touched_parts(new)
+            if not parts:
+                return
+            merged = new.withColumns({COPY: F.lit(0), BATCH: F.lit(int(batch_id))})
+            stored = store.read_parts("valores_copias", PART, parts, merged.schema)
+            if stored is not None:
+                newest = stored.groupBy(PART).agg(F.max_by(COPY, BATCH).alias("_newest"))
+                both = latest_values(new.unionByName(stored.select(*new.columns)))
+                merged = (both.withColumn(PART, bucket(both)).join(newest, PART, "left")
+                          .withColumns({COPY: 1 - F.coalesce("_newest", F.lit(1)), BATCH: F.lit(int(batch_id))}).drop("_newest"))
+            merged = merged.checkpoint()
+            store.replace_partitions("valores_copias", merged, [PART, COPY])
+            devices = spark.read.schema(SCHEMAS["dispositivo"]).parquet(dispositivo_path)
+            rules = spark.read.schema(SCHEMAS["regla_alarma"]).parquet(regla_path)
+            live = with_alarm_state(merged.drop(PART, COPY, BATCH), devices, rules)
+            store.replace_partitions("valores_actuales", live.withColumn(PART, bucket(live)), [PART])
+        finally:
+            new.unpersist()
+
+    stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
+    return (stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", store.path("_checkpoint_valores_actuales"))
+            .trigger(availableNow=True).start())
 
 
 def sessions(readings: DataFrame, as_of: str | datetime = AS_OF, gap_micros: int = GAP_MICROS) -> DataFrame:
@@ -176,7 +219,7 @@ def connectivity_stream(spark: SparkSession, medicion_path: str, dispositivo_pat
         frags = store.read("fragmentos").drop(PART)
         frags = frags.withColumn("_bucket", bucket(frags)).join(touched, "_bucket", "left_semi").drop("_bucket")
         rebuilt = sessions_from_fragments(frags.drop("dia"), as_of)
-        store.overwrite_partitions("sesiones", rebuilt.withColumn(PART, bucket(rebuilt)), [PART])
+        store.replace_partitions("sesiones", rebuilt.withColumn(PART, bucket(rebuilt)), [PART])
 
     stream = file_stream(spark, medicion_path, SCHEMAS["medicion"], max_files_per_trigger)
     return maintain(stream, store, "fragmentos", day_part("fecha_hora"), derive, after_batch=refresh_sessions)

@@ -38,7 +38,7 @@ def test_alarm_stream_with_restart_equals_batch(spark, sf001):
     # First run: one file per batch, stopped after it has caught up; the second run resumes.
     for _ in range(2):
         q = readings_streams.alarm_stream(spark, src, table_path(sf001, "regla_alarma"),
-                                          table_path(sf001, "dispositivo"), store, max_files_per_trigger=1)
+                                          table_path(sf001, "dispositivo"), store, max_files_per_trigger=1, part_hours=24)
         q.awaitTermination()
     got = store.read("evento_alarma").select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado")
     _same(got, alarms.evaluate_alarms(t))
@@ -49,7 +49,7 @@ def test_rollup_stream_equals_batch(spark, sf001):
     tmp = tempfile.mkdtemp(prefix="surco-stream-")
     src = _split(spark, t.medicion, tmp, 3)
     store = TableStore.fresh(spark, "test_rollup_stream")
-    readings_streams.rollup_stream(spark, src, store, max_files_per_trigger=1).awaitTermination()
+    readings_streams.rollup_stream(spark, src, store, max_files_per_trigger=1, part_hours=24).awaitTermination()
     got = store.read("resumen_horario").select("id_dispositivo", "hora", "humedad_promedio", "temp_promedio", "caudal_promedio")
     exp = reports.hourly_summary(t)
     r = lambda df: sorted((x[0], x[1], *[None if v is None else round(v, 9) for v in x[2:]]) for x in df.collect())
@@ -61,7 +61,7 @@ def test_ingest_stream_equals_batch(spark, sf001):
     tmp = tempfile.mkdtemp(prefix="surco-stream-")
     src = _split(spark, t.uplink, tmp, 3)
     store = TableStore.fresh(spark, "test_ingest_stream")
-    uplinks.ingest_stream(spark, src, table_path(sf001, "dispositivo"), store, max_files_per_trigger=1).awaitTermination()
+    uplinks.ingest_stream(spark, src, table_path(sf001, "dispositivo"), store, max_files_per_trigger=1, part_hours=24).awaitTermination()
     _same(store.read("lecturas").select(*uplinks.READING_COLUMNS), uplinks.accepted_readings(t.uplink, t.dispositivo))
     _same(store.read("cuarentena").select(*uplinks.QUARANTINE_COLUMNS), uplinks.quarantine_uplinks(t.uplink, t.dispositivo))
 
@@ -106,7 +106,7 @@ def test_alarm_stream_whose_first_batch_raises_nothing(spark, sf001):
     loud.coalesce(1).write.mode("append").parquet(src)
     store = TableStore.fresh(spark, "test_alarm_stream_quiet")
     q = readings_streams.alarm_stream(spark, src, table_path(sf001, "regla_alarma"),
-                                      table_path(sf001, "dispositivo"), store, max_files_per_trigger=1)
+                                      table_path(sf001, "dispositivo"), store, max_files_per_trigger=1, part_hours=24)
     q.awaitTermination()
     got = store.read("evento_alarma").select("id_medicion", "id_regla", "id_dispositivo", "fecha_hora", "valor_detectado")
     _same(got, alarms.evaluate_alarms(t))
@@ -181,10 +181,60 @@ def test_stored_alarms_stay_when_the_rules_change(spark):
 
 
 def test_a_batch_reads_only_the_parts_it_touches(spark):
-    from surco.streaming.incremental import PART, only_parts
+    from surco.streaming.incremental import PART
     store = TableStore.fresh(spark, "test_parts")
     rows = spark.range(6).withColumn(PART, F.col("id").cast("string"))
-    stored = only_parts(store.overwrite_partitions("t", rows, [PART]), ["2", "4"])
-    assert {r.id for r in stored.collect()} == {2, 4}
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and f"{PART}#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    store.replace_partitions("t", rows, [PART])
+    stored = store.read_parts("t", PART, ["2", "4", "9"], rows.schema)
+    assert {(r.id, r[PART]) for r in stored.collect()} == {(2, "2"), (4, "4")}
+    assert {f.split(f"{PART}=")[1][0] for f in stored.inputFiles()} == {"2", "4"}
+    assert store.read_parts("t", PART, ["9"]) is None and store.read_parts("missing", PART, ["2"]) is None
+
+
+def test_a_batch_rewrites_only_its_hours(spark):
+    from tests.frames import frame, reading
+    src = f"{tempfile.mkdtemp(prefix='surco-stream-')}/src"
+    store = TableStore.fresh(spark, "test_hours")
+
+    def run(*readings) -> dict:
+        frame(spark, "medicion", list(readings)).coalesce(1).write.mode("append").parquet(src)
+        readings_streams.rollup_stream(spark, src, store).awaitTermination()
+        rows = store.read("resumen_horario").select("hora", "humedad_promedio", F.input_file_name().alias("file")).collect()
+        return {r.hora.hour: (r.humedad_promedio, r.file) for r in rows}
+
+    first = run(reading(1, 1, "2025-10-01 08:10:00", '{"humedad_suelo": 10}'),
+                reading(2, 1, "2025-10-01 09:10:00", '{"humedad_suelo": 20}'))
+    # One late reading in the later hour of the same day.
+    second = run(reading(3, 1, "2025-10-01 09:05:00", '{"humedad_suelo": 40}'))
+    assert second[8] == first[8]
+    assert (first[9][0], second[9][0]) == (20, 30) and second[9][1] != first[9][1]
+
+
+def test_live_values_in_any_order_and_after_a_restart(spark):
+    from decimal import Decimal
+    from surco.operators.live import live_values
+    from tests.frames import d, device, frame, reading, tables
+    rules = [(1, 1, "humedad_suelo", "dry", d(10), None, True), (2, None, "bateria", "flat", d(20), None, True),
+             (3, None, "bateria", "off", d(99), None, False)]
+    names = ["id_regla", "id_tipo", "clave_json", "descripcion", "umbral_inferior", "umbral_superior", "habilitada"]
+    rules = [tuple(dict(zip(names, r))[f] for f in frame(spark, "regla_alarma", []).columns) for r in rules]
+    batches = [
+        [reading(5, 1, "2025-10-02 10:00:00", '{"humedad_suelo": 5, "bateria": 50}'), reading(9, 77, "2025-10-02 10:00:00", '{"bateria": 1}')],
+        # late, a tie won by the higher id, a newer reading without the key, and one whose value does not count
+        [reading(4, 1, "2025-10-01 10:00:00", '{"humedad_suelo": 30, "caudal": 2}'), reading(6, 1, "2025-10-02 10:00:00", '{"bateria": "15"}'),
+         reading(7, 1, "2025-10-03 10:00:00", '{"humedad_suelo": "wet"}'), reading(8, 2, "2025-10-01 00:00:00", None)],
+        [reading(5, 1, "2025-10-02 10:00:00", '{"humedad_suelo": 5, "bateria": 50}')],
+    ]
+    folder = tempfile.mkdtemp(prefix="surco-stream-")
+    frame(spark, "dispositivo", [device(1), device(2)]).write.parquet(f"{folder}/devices")
+    frame(spark, "regla_alarma", rules).write.parquet(f"{folder}/rules")
+    store = TableStore.fresh(spark, "test_live")
+    for rows in batches:
+        frame(spark, "medicion", rows).coalesce(1).write.mode("append").parquet(f"{folder}/src")
+        readings_streams.live_values_stream(spark, f"{folder}/src", f"{folder}/rules", f"{folder}/devices", store).awaitTermination()
+    got = store.read("valores_actuales")
+    assert {(r.id_dispositivo, r.clave, r.valor, r.id_medicion, r.en_alarma) for r in got.collect()} == {
+        (1, "humedad_suelo", Decimal(5), 5, True), (1, "bateria", Decimal(15), 6, True), (1, "caudal", Decimal(2), 4, False)}
+    everything = tables(spark, medicion=[r for rows in batches for r in rows], dispositivo=[device(1), device(2)], regla_alarma=rules)
+    batch = live_values(everything)
+    _same(got.select(*batch.columns), batch)
