@@ -1,8 +1,8 @@
 """Secrets in text: known formats, plus strings that pass tests of randomness.
 
 Three patterns find assigned values, access key ids and long hexadecimal
-strings.  Beyond them, every long string that mixes letters and digits is
-tested: its encoding is inferred from its characters, then the evenness of its
+strings.  Beyond them, every long string with letters is tested, as a whole
+and by the parts of a path: its encoding is inferred from its characters, then the evenness of its
 alphabet (chi-squared), its runs above and below the middle of the alphabet and
 its serial correlation are measured.  What passes for random there gets a
 p-value: how much likelier the string is as an ordinary identifier than as
@@ -34,10 +34,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = ("passw", "secret", "token", "api")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+PATH_PART = re.compile(r"[^/]{20,}")
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Encodings from the smallest alphabet up; a string has the first one that holds all its characters.
 #: Strings in a single case are read in lower case.
-ALPHABETS = (DIGITS + "abcdef", DIGITS + LOWER, DIGITS + LOWER.upper() + LOWER,
+ALPHABETS = (LOWER, DIGITS + "abcdef", DIGITS + LOWER, LOWER.upper() + LOWER, DIGITS + LOWER.upper() + LOWER,
              LOWER.upper() + LOWER + DIGITS + "+/", LOWER.upper() + LOWER + DIGITS + "-_")
 ORDINARY = 5000  # ordinary identifiers per encoding that the character transitions are learned from
 SMOOTHING = 5  # weight of a character's overall frequency against its count after another character
@@ -78,12 +79,12 @@ FALSE_DISCOVERIES = 0.01
 
 
 def inferred_encoding(text: str) -> tuple[str, str] | None:
-    """The characters to test and their alphabet, for a string that has letters and digits; else None."""
+    """The characters to test and their alphabet, for a string that has letters; else None."""
     body = text.rstrip("=")
     if body == body.upper():
         body = body.lower()
     letters = set(body)
-    if not letters & set(DIGITS) or not letters & set(LOWER):
+    if not letters & set(LOWER):
         return None
     return next(((body, a) for a in ALPHABETS if letters <= set(a)), None)
 
@@ -146,17 +147,32 @@ def p_value(text: str, alphabet: str) -> float:
     return math.exp(min(0.0, sum(table[a + b] for a, b in zip(text, text[1:]))))
 
 
+def most_random(text: str) -> tuple[float, int, int] | None:
+    """p-value, start and end of the most random among the string and the parts of it between slashes.
+
+    Slashes also occur inside random strings, so the whole counts too; the value is
+    raised by the number of strings tried.
+    """
+    spans = {(0, len(text))} | {m.span() for m in PATH_PART.finditer(text)}
+    tried = [(inferred_encoding(text[start:end]), start, end) for start, end in sorted(spans)]
+    tested = [(p_value(*e) if battery(*e) <= NOT_RANDOM else 1.0, start, end) for e, start, end in tried if e]
+    if not tested:
+        return None
+    p, start, end = min(tested)
+    return min(1.0, p * len(tested)), start, end
+
+
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans, clear of the sorted spans ``taken``, that are random rather than ordinary identifiers."""
     tested = []
     for m in CANDIDATE.finditer(text):
-        encoding = inferred_encoding(m[0])
-        if encoding is None:
-            continue
         at = bisect_right(taken, (m.end(), -1))
         if any(end > m.start() for _, end in taken[max(0, at - len(KINDS)):at]):
             continue
-        tested.append((p_value(*encoding) if battery(*encoding) <= NOT_RANDOM else 1.0, m.start(), m.end()))
+        found = most_random(m[0])
+        if found:
+            p, start, end = found
+            tested.append((p, m.start() + start, m.start() + end))
     tested.sort()
     accepted = max((i for i, (p, *_) in enumerate(tested, 1) if p * len(tested) <= FALSE_DISCOVERIES * i), default=0)
     return [(start, end) for _, start, end in tested[:accepted]]

@@ -80,6 +80,23 @@ def test_quality_of_documents_not_learned_from(spark, sf001):
     assert row[0] > 0.93 and 0 <= row[1] <= row[2] <= 1
 
 
+def test_best_fit_equals_a_plain_search():
+    rng = random.Random(8)
+    for _ in range(200):
+        capacity = rng.randrange(5, 40)
+        pieces = [(rng.randrange(1, capacity + 1), rng.randrange(6), rng.randrange(8)) for _ in range(rng.randrange(40))]
+        bins, want = [], []
+        for length, source, cluster in pieces:
+            fits = [(capacity - sum(p[0] for p in b), n) for n, b in enumerate(bins)
+                    if sum(p[0] for p in b) + length <= capacity and all(p[1] != source and p[2] != cluster for p in b)]
+            n = min(fits)[1] if fits else len(bins)
+            if not fits:
+                bins.append([])
+            bins[n].append((length, source, cluster))
+            want.append(n)
+        assert packing.best_fit(pieces, capacity) == want
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # the first 3 would fill the sequence of the 7, but has its source; the last 1 is a copy of the 6
     assert packing.best_fit([(7, 0, 0), (6, 1, 1), (3, 0, 2), (3, 2, 3), (1, 3, 1)], 10) == [0, 1, 1, 0, 2]
