@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from surco.operators import alarms, audit, live, loading, misuse, monitoring, periods, quality, redaction, tenancy, writes
 from surco.operators.readings import dedupe_readings as _dedupe, json_contains_search as _search
 from surco.operators.temporal import current_device_field as _cdf, device_moves as _moves, located_readings as _located
-from surco.plans import extracts, features, forecast, irrigation, reports, rollups, signals, water
+from surco.plans import extracts, features, forecast, irrigation, reports, rollups, signals, uneven, water
 from surco.session import prepare_session
 from surco.sources import readings_io
 from surco.sources.store import TableStore
@@ -44,6 +44,10 @@ def current_device_field(spark, folder): return _cdf(tables(spark, folder))
 def device_moves_history(spark, folder): return _moves(tables(spark, folder))
 
 
+# Faults in the field
+def uneven_sectors(spark, folder): return uneven.uneven_sectors(tables(spark, folder))
+
+
 # Misuse
 def cloned_devices(spark, folder): return misuse.cloned_devices(tables(spark, folder))
 def unauthorized_changes(spark, folder): return misuse.unauthorized_changes(tables(spark, folder))

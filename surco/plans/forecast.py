@@ -16,12 +16,16 @@ from surco.sources.tables import Tables
 RECENT_DAYS = 7
 
 
+def located_moisture(medicion: DataFrame, t: Tables) -> DataFrame:
+    """Counted soil moisture values of distinct readings, with the plot and sector where each was taken."""
+    values = medicion.join(t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi").select(
+        "id_medicion", *READING_KEY, payload_value("valores_medidos", "humedad_suelo").alias("humedad"))
+    return locate(distinct_readings(values).where("humedad is not null"), t).where("id_lote is not null")
+
+
 def plot_moisture_days(t: Tables, end: str | date) -> DataFrame:
     """Sum and number of the moisture values of each plot and UTC day before ``end``; a reading counts once per plot."""
-    values = t.medicion.where(F.col("fecha_hora") < F.lit(day(end)).cast("timestamp")).join(
-        t.dispositivo.select("id_dispositivo"), "id_dispositivo", "left_semi").select(
-        "id_medicion", *READING_KEY, payload_value("valores_medidos", "humedad_suelo").alias("humedad"))
-    placed = locate(distinct_readings(values).where("humedad is not null"), t).where("id_lote is not null")
+    placed = located_moisture(t.medicion.where(F.col("fecha_hora") < F.lit(day(end)).cast("timestamp")), t)
     return (placed.dropDuplicates(["id_medicion", "id_lote"]).groupBy("id_lote", F.to_date("fecha_hora").alias("dia"))
             .agg(F.sum("humedad").cast("double").alias("suma"), F.count("*").alias("n")))
 
