@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from surco.llm import exact_dedup, jaccard_join
 from surco.llm.components import components
 from tests.llm.rows import documents
@@ -92,3 +94,23 @@ def test_common_shingles_only_change_the_order(spark, monkeypatch):
     assert len(jaccard_join.common_shingles(docs, 3)) > 20
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_copies(docs, 3, 80).collect()}
     assert found == brute_force(texts, 3, 80)
+
+
+def test_unrelated_texts_share_no_tokens_when_they_have_rare_words(spark):
+    """Texts of a few frequent words, whose runs recur by chance, and some words of their own."""
+    rng = random.Random(5)
+    texts = [" ".join([*(f"often{rng.randrange(6)}" for _ in range(90)), *(f"own{k}x{i}" for i in range(30))]) for k in range(60)]
+    docs = documents(spark, texts).withColumn("copy", F.lit(0))
+    found = jaccard_join.with_tokens(docs, 3, 90, jaccard_join.frequencies(docs, 3)).collect()
+    assert all(len(r.tokens) > 10 for r in found)
+    assert max(Counter(t for r in found for t in r.tokens).values()) == 1
+
+
+def test_the_filter_before_a_join_loses_no_id(spark):
+    docs = documents(spark, ["text"] * 3000).select("doc_id", "text").unionByName(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    ids = docs.where("doc_id % 50 = 0 or doc_id is null").select("doc_id")
+    passed = jaccard_join.may_be_among(docs, F.col("doc_id"), ids)
+    assert passed.columns == docs.columns
+    found = {r.doc_id for r in passed.collect()}
+    assert {r.doc_id for r in ids.collect()} <= found and len(found) < 600
+    assert jaccard_join.may_be_among(docs, F.col("doc_id"), ids.limit(0)).count() == 0
