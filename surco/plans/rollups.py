@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions.payload import counted_entries, with_payload_map
 from surco.functions.timeutil import instant, ts_lit
-from surco.operators.readings import distinct_readings
+from surco.operators.readings import READING_KEY, distinct_readings
 from surco.sources.store import TableStore
 from surco.sources.tables import Tables
 
@@ -35,13 +35,33 @@ def rollup(readings: DataFrame, grain: str = "hour") -> DataFrame:
     m = with_payload_map(readings.select("id_dispositivo", "fecha_hora", "valores_medidos"), "_m")
     e = m.select("id_dispositivo", F.date_trunc(unit, "fecha_hora").alias("bucket"),
                  F.explode(counted_entries(F.col("_m"))).alias("_e"))
-    return (e.groupBy("id_dispositivo", "bucket", F.col("_e.clave").alias("clave"))
+    return _totals(e, ["id_dispositivo", "bucket"])
+
+
+def _totals(entries: DataFrame, by: list[str]) -> DataFrame:
+    return (entries.groupBy(*by, F.col("_e.clave").alias("clave"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.col("_e.valor")).cast("decimal(38,6)").alias("suma"),
                  F.min(F.col("_e.valor")).alias("minimo"),
                  F.max(F.col("_e.valor")).alias("maximo")))
 
 
+def hourly_by_day(readings: DataFrame) -> DataFrame:
+    """Hourly rollup of the distinct readings with its day, its rows lying by day, for ``TableStore`` to write as they lie.
+
+    A range of days, devices and hours holds all copies of a reading and all values
+    of a rollup row, so the readings are shuffled once for the dedupe, the rollup and the write.
+    """
+    n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = ["dia", "id_dispositivo", "bucket"]
+    dealt = (readings.select("id_medicion", *READING_KEY, "valores_medidos", F.to_date("fecha_hora").alias("dia"),
+                             F.date_trunc("hour", "fecha_hora").alias("bucket"))
+             .repartitionByRange(n, *part))
+    copies = Window.partitionBy(*part, "contador_mensajes", "fecha_hora").orderBy("id_medicion")
+    m = with_payload_map(dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1"), "_m")
+    return _totals(m.select(*part, F.explode(counted_entries(F.col("_m"))).alias("_e")), part).select(*ROLLUP_COLUMNS, "dia")
+
+
 def merge_to_day(hourly: DataFrame) -> DataFrame:
     """Daily rollup from hourly rows (sums of sums, min of mins...)."""
     return (hourly.groupBy("id_dispositivo", F.date_trunc("day", "bucket").alias("bucket"), "clave")
@@ -122,14 +142,10 @@ def repair_late_buckets(store: TableStore, readings: DataFrame, late: DataFrame,
     partition overwrite; other days are left as stored.  Returns the rollup
     rows of the (device, hour) pairs the late rows touched.
     """
-    touched_days = late.select(F.to_date("fecha_hora").alias("dia")).distinct()
-    if "fecha" in readings.columns:
-        # A day-partitioned readings table: the semi-join prunes partitions at run time.
-        day_rows = readings.join(touched_days.withColumnRenamed("dia", "fecha"), "fecha", "left_semi").drop("fecha")
-    else:
-        day_rows = (readings.withColumn("dia", F.to_date("fecha_hora"))
-                    .join(touched_days, "dia", "left_semi").drop("dia"))
-    rebuilt = with_day(rollup(distinct_readings(day_rows), "hour"))
-    stored = store.overwrite_partitions(name, rebuilt, ["dia"], cluster_by=ROLLUP_KEY)
+    # A list of days prunes the folders of a table partitioned by day, and no reading or rollup row of another day is shuffled.
+    days = [r.dia for r in late.select(F.to_date("fecha_hora").alias("dia")).distinct().collect() if r.dia is not None]
+    day = F.col("fecha") if "fecha" in readings.columns else F.to_date("fecha_hora")
+    rebuilt = hourly_by_day(readings.where(day.isin(days)))
+    stored = store.overwrite_partitions(name, rebuilt, ["dia"], as_it_lies=True).where(F.col("dia").isin(days))
     touched = late.select("id_dispositivo", F.date_trunc("hour", "fecha_hora").alias("bucket")).distinct()
     return stored.join(touched, ["id_dispositivo", "bucket"], "left_semi").select(*ROLLUP_COLUMNS)

@@ -54,3 +54,13 @@ def test_history_from_retention_when_nothing_is_old(spark, sf001):
     rebuilt = rollups.rollup_from_retention(store)
     full = rollups.rollup(distinct_readings(t.medicion), "day").select(*rollups.ROLLUP_COLUMNS)
     assert rebuilt.exceptAll(full).count() == 0 and full.exceptAll(rebuilt).count() == 0
+
+
+def test_readings_are_shuffled_once_for_a_stored_hourly_rollup(spark, sf001):
+    from surco import Tables
+    m = Tables(spark, sf001).medicion
+    once = rollups.hourly_by_day(m)
+    full = rollups.with_day(rollups.rollup(distinct_readings(m), "hour"))
+    assert once.schema.names == full.schema.names
+    assert once.exceptAll(full).count() == 0 and full.exceptAll(once).count() == 0
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
