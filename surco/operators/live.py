@@ -22,10 +22,14 @@ def latest_values(values: DataFrame) -> DataFrame:
 
     An aggregate that each task starts on its own rows, so a device with very many
     readings sends one row per task and key.  Applied to its own results it gives
-    the latest of them.
+    the latest of them.  Time and id are compared as one number, which Spark can
+    aggregate by hashing: a task then holds its devices and keys, not its sorted values.
     """
-    last = F.max_by(F.struct("valor", "fecha_hora", "id_medicion"), F.struct("fecha_hora", "id_medicion"))
-    return values.groupBy("id_dispositivo", "clave").agg(last.alias("_v")).select("id_dispositivo", "clave", "_v.*")
+    whole = lambda n: F.lit(n).cast("decimal(20,0)")
+    time = F.coalesce(F.unix_micros("fecha_hora"), F.lit(-(1 << 61))).cast("decimal(19,0)")
+    number = F.coalesce(F.col("id_medicion").cast("decimal(19,0)") + whole(str((1 << 63) + 1)), whole("0"))
+    keyed = values.withColumn("_when", (time * whole(str(1 << 65)) + number).cast("decimal(38,0)"))
+    return keyed.groupBy("id_dispositivo", "clave").agg(*[F.max_by(c, "_when").alias(c) for c in ("valor", "fecha_hora", "id_medicion")])
 
 
 def with_alarm_state(latest: DataFrame, devices: DataFrame, rules: DataFrame) -> DataFrame:

@@ -238,3 +238,16 @@ def test_live_values_in_any_order_and_after_a_restart(spark):
     everything = tables(spark, medicion=[r for rows in batches for r in rows], dispositivo=[device(1), device(2)], regla_alarma=rules)
     batch = live_values(everything)
     _same(got.select(*batch.columns), batch)
+
+
+def test_latest_values_are_hashed_and_order_by_time_then_id(spark):
+    from surco.operators.live import latest_values
+    rows = [(1, "a", 1, "1950-01-01 00:00:00", 5), (1, "a", 2, "1950-01-01 00:00:00.000001", -7), (1, "a", 3, None, 9),
+            (2, "a", 4, "2025-01-01 00:00:00", -2), (2, "a", 5, "2025-01-01 00:00:00", -1), (2, "a", 6, "2025-01-01 00:00:00", None),
+            (3, "a", 7, "2025-01-01 00:00:00", 2 ** 63 - 1), (3, "a", 8, "2025-01-01 00:00:00.000001", -2 ** 63), (4, "a", 9, None, None)]
+    values = spark.createDataFrame(rows, "id_dispositivo long, clave string, valor int, fecha_hora string, id_medicion long").selectExpr(
+        "id_dispositivo", "clave", "cast(valor as decimal(18,6)) valor", "cast(fecha_hora as timestamp) fecha_hora", "id_medicion")
+    latest = latest_values(values)
+    assert {(r.id_dispositivo, int(r.valor), r.id_medicion) for r in latest.collect()} == {(1, 2, -7), (2, 5, -1), (3, 8, -2 ** 63), (4, 9, None)}
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
